@@ -22,6 +22,7 @@ def build_session(master: str = "local[*]", app_name: str = "marketsignals",
     """Create (or fetch) a session with the settings the operators expect."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -95,3 +96,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was written by a job that committed (``_SUCCESS``)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a reused intermediate table to the checkpoint folder and cut its
+    lineage, so later stages read it instead of recomputing its plan, and a
+    lost executor does not send recovery back to the raw tables."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
