@@ -48,21 +48,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder).
 
     On a cluster this setting must name storage every executor can reach.
     Only a local session without the setting gets a fresh folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="marketsignals-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -104,3 +104,8 @@ def materialize(df: DataFrame) -> DataFrame:
     lost executor does not send recovery back to the raw tables."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path (other paths unchanged)."""
+    return path[len("file:"):] if path.startswith("file:") else path
