@@ -191,3 +191,52 @@ def compare_feature_sets(scores: DataFrame, margin: float = 1.05, base: str = "b
     return out.select("run_id", "base_pr_auc", "semantic_pr_auc",
                       F.when(F.col("base_pr_auc").isNotNull() & F.col("semantic_pr_auc").isNotNull(),
                              F.col("semantic_pr_auc") > margin * F.col("base_pr_auc")).alias("semantic_wins"))
+
+
+# ----------------------------------------------------- reference SQL (DuckDB) --
+# NaN is tested on the value's text: some stored NaN values escape DuckDB's isnan.
+_CLEAN_SCORES = """
+WITH s AS (
+  SELECT run_id, feature_set, label, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, series_id, day, feature_set ORDER BY score_id) AS rn
+    FROM stress_scores WHERE label IS NOT NULL AND score IS NOT NULL AND lower(CAST(score AS VARCHAR)) NOT LIKE '%nan%') WHERE rn = 1),
+c AS (SELECT run_id, feature_set, score, count(*) FILTER (WHERE label = 1) AS pos,
+             count(*) FILTER (WHERE label <> 1) AS neg FROM s GROUP BY ALL),
+k AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+             sum(pos) OVER (PARTITION BY run_id, feature_set) AS p_all,
+             sum(neg) OVER (PARTITION BY run_id, feature_set) AS n_all
+      FROM c WINDOW w AS (PARTITION BY run_id, feature_set ORDER BY score DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+pts AS (SELECT *, tp / (tp + fp) AS prec, CASE WHEN p_all > 0 THEN tp / p_all END AS rec,
+               CASE WHEN tp - pos + fp - neg = 0 THEN 1.0 ELSE (tp - pos) / (tp - pos + fp - neg) END AS prec0,
+               CASE WHEN p_all > 0 THEN (tp - pos) / p_all END AS rec0 FROM k)
+"""
+ROC_AUC_SQL = _CLEAN_SCORES + """
+SELECT run_id, feature_set,
+       CASE WHEN max(p_all) > 0 AND max(n_all) > 0
+            THEN sum(pos * (n_all - fp) + 0.5 * pos * neg) / (max(p_all) * max(n_all)) END AS auc,
+       CAST(max(p_all) AS BIGINT) AS n_pos, CAST(max(n_all) AS BIGINT) AS n_neg
+FROM pts GROUP BY ALL
+"""
+PR_AUC_SQL = _CLEAN_SCORES + """
+SELECT run_id, feature_set,
+       CASE WHEN max(p_all) > 0 THEN sum((rec - rec0) * (prec + prec0) / 2) END AS pr_auc
+FROM pts GROUP BY ALL
+"""
+BEST_F1_THRESHOLD_SQL = _CLEAN_SCORES + """
+SELECT run_id, feature_set, score AS threshold, f1, prec AS precision, rec AS recall FROM (
+  SELECT *, CASE WHEN coalesce(prec, 0) + coalesce(rec, 0) > 0
+                 THEN 2 * coalesce(prec, 0) * coalesce(rec, 0) / (coalesce(prec, 0) + coalesce(rec, 0))
+                 ELSE 0.0 END AS f1 FROM pts)
+QUALIFY row_number() OVER (PARTITION BY run_id, feature_set ORDER BY f1 DESC, score) = 1
+"""
+REGRESSION_METRICS_SQL = """
+WITH f AS (SELECT DISTINCT run_id, series_id, model, feature_set, origin_ts, horizon, y, yhat
+           FROM volume_forecasts WHERE y IS NOT NULL AND yhat IS NOT NULL AND lower(CAST(yhat AS VARCHAR)) NOT LIKE '%nan%' AND lower(CAST(y AS VARCHAR)) NOT LIKE '%nan%'),
+h AS (SELECT run_id, model, horizon, count(*) AS n, avg(abs(y - yhat)) AS mae_h, avg((y - yhat) * (y - yhat)) AS mse_h,
+             sum((y - yhat) * (y - yhat)) AS sse, var_pop(y) * count(y) AS sst FROM f GROUP BY ALL)
+SELECT run_id, model, avg(mae_h) AS mae, sqrt(avg(mse_h)) AS rmse,
+       avg(CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END) AS r2,
+       CAST(sum(n) AS BIGINT) AS n_rows
+FROM h GROUP BY ALL
+"""

@@ -47,6 +47,26 @@ def target_names(horizon: int = 48) -> list[str]:
     return [f"target_{h}" for h in range(1, horizon + 1)]
 
 
+# Reference SQL (DuckDB): current snapshots with the forecast series, NaN as missing.
+_CURRENT_Y = """
+WITH cur AS (
+  SELECT series_id, ts, CASE WHEN lower(CAST(log_total_volume_24h AS VARCHAR)) LIKE '%nan%' OR isinf(log_total_volume_24h) THEN NULL
+                             ELSE log_total_volume_24h END AS y
+  FROM market_metrics
+  QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY received_at DESC, snapshot_id DESC) = 1)
+"""
+LAG_FEATURES_SQL = _CURRENT_Y + "SELECT series_id, ts, " + ", ".join(
+    f"lag(y, {k}) OVER (PARTITION BY series_id ORDER BY ts) AS log_total_volume_24h_lag_{k}"
+    for k in (1, 3, 6, 12, 24, 48)) + " FROM cur"
+ROLLING_STATS_SQL = _CURRENT_Y + "SELECT series_id, ts, " + ", ".join(
+    f"avg(y) OVER (PARTITION BY series_id ORDER BY ts ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW) "
+    f"AS log_total_volume_24h_ma_{k}, stddev_samp(y) OVER (PARTITION BY series_id ORDER BY ts "
+    f"ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW) AS log_total_volume_24h_std_{k}"
+    for k in (6, 12, 24, 48)) + " FROM cur"
+HORIZON_TARGETS_SQL = _CURRENT_Y + "SELECT series_id, ts, " + ", ".join(
+    f"lead(y, {h}) OVER (PARTITION BY series_id ORDER BY ts) AS target_{h}" for h in range(1, 49)) + " FROM cur"
+
+
 # ------------------------------------------------------------- imputation --
 def median_impute(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = KEYS) -> DataFrame:
     """Replace NULL, NaN and +/-infinity by the series' exact median of the rest.

@@ -196,8 +196,10 @@ def feed_points(parsed: DataFrame, markers: bool = False) -> DataFrame:
         rows = parsed.select("payload_id", "series_id", "feed", "fetched_at", "reason", F.explode(
             F.when(F.col("reason").isNull(), F.col("points")).otherwise(blank)).alias("p"))
     else:
-        rows = (parsed.filter(F.col("reason").isNull())
-                .select("payload_id", "series_id", "feed", "fetched_at", "reason", F.explode("points").alias("p")))
+        # ``points`` is NULL for invalid payloads, so the explode drops them; a
+        # filter on ``reason`` here would be pushed below the spreading shuffle
+        # and parse every body a second time in the scan task.
+        rows = parsed.select("payload_id", "series_id", "feed", "fetched_at", "reason", F.explode("points").alias("p"))
     ms = F.col("p.e") * _epoch_ms_factor()
     day = F.expr("try_cast(floor(ms / 86400000) AS int)")
     out = (rows.select("payload_id", "series_id", "feed", "fetched_at", "reason",

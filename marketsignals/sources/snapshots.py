@@ -27,3 +27,14 @@ def current_snapshots(metrics: DataFrame, keys: tuple[str, ...] = ("series_id",
     rest = [c for c in SNAPSHOT_COLUMNS if c not in keys]
     latest = F.max_by(F.struct(*rest), F.struct("received_at", "snapshot_id"))
     return metrics.groupBy(*keys).agg(latest.alias("s")).select(*keys, *[F.col(f"s.{c}").alias(c) for c in rest])
+
+
+# Reference SQL (DuckDB) for the current snapshot table.
+CURRENT_SNAPSHOTS_SQL = """
+SELECT series_id, ts, snapshot_id, received_at, total_volume_24h, altcoin_volume_24h, total_market_cap,
+       altcoin_market_cap, btc_dominance, active_exchanges, active_market_pairs, active_cryptocurrencies, value,
+       log_total_volume_24h, log_total_cap, log_altcoin_cap, log_market_pairs, vol_mean_12, vol_std_12,
+       vol_mean_24, vol_std_24, alt_std_12, zscore_12
+FROM market_metrics
+QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY received_at DESC, snapshot_id DESC) = 1
+"""

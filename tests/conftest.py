@@ -34,4 +34,6 @@ def close(a, b, tol=1e-9):
         return a is None and b is None
     if isinstance(a, float) and math.isnan(a):
         return isinstance(b, float) and math.isnan(b)
+    if math.isinf(a) or math.isinf(b):
+        return a == b
     return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
