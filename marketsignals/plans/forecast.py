@@ -119,14 +119,16 @@ def forecast_table(snapshots: DataFrame, use_semantic: bool = True, horizon: int
     rows keeps n - 48 - H.  Positions and the split are taken after the drop.
     """
     keys = list(keys)
-    base = semantic_indicators(snapshots, keys) if use_semantic else snapshots
+    # Positions read their input twice, so each input is checkpointed once.
+    base = materialize(semantic_indicators(snapshots, keys)) if use_semantic else snapshots
     full = history_and_targets(base, horizon, keys, ts).drop("_pos", "_n")
     feats, targets = feature_names(use_semantic), target_names(horizon)
     required = list(dict.fromkeys([*MEASURE_COLUMNS, *feats, *targets]))
     ok = F.lit(True)
     for c in required:
         ok = ok & finite(F.col(c).cast("double")).isNotNull()
-    kept = full.filter(ok).select(*keys, ts, *[F.col(c).cast("double").alias(c) for c in feats], *targets)
+    kept = materialize(full.filter(ok).select(*keys, ts, *[F.col(c).cast("double").alias(c) for c in feats],
+                                              *targets))
     split = W.positions(kept, keys, ts)
     return split.withColumn("split", W.split_tag(F.col("_pos"), F.col("_n"))).select(
         *keys, ts, "split", *feats, *targets)

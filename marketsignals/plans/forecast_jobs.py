@@ -20,7 +20,7 @@ from marketsignals.models import store
 from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
 from marketsignals.plans import forecast as FC
-from marketsignals.session import read_table, work_dir
+from marketsignals.session import materialize, read_table, work_dir
 from marketsignals.sources.snapshots import SNAPSHOT_COLUMNS, current_snapshots
 
 KEYS = ["series_id", "ts"]
@@ -28,14 +28,15 @@ HORIZON = 48
 FEATURE_SETS = {"baseline": False, "semantic": True}
 # Budget of the registered model jobs (trees per forest, depth, search trials);
 # the library functions default to the full search.
-JOB_MAX_TREES = 20
-JOB_MAX_DEPTH = 8
+JOB_MAX_TREES = 10
+JOB_MAX_DEPTH = 5
 JOB_TRIALS = 3
 JOB_TRIAL_HORIZONS = (1, 12, 24, 48)
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_snapshots(read_table(spark, tables_dir, "market_metrics"))
+    """Current snapshots, checkpointed: every later stage reads them several times."""
+    return materialize(current_snapshots(read_table(spark, tables_dir, "market_metrics")))
 
 
 # ---------------------------------------------------------------- features --
