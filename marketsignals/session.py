@@ -35,15 +35,39 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings to an existing session."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by a local session's Python workers.
+
+    Pandas UDFs and ``applyInPandas`` functions are pickled by reference to
+    their module, so every Python worker must import ``marketsignals``.  A
+    local session started outside the package's folder gets the package's
+    folder on its workers' path.  Cluster runs ship the package with
+    ``--py-files`` (or an installed wheel), as any PySpark library does.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if _PACKAGE_PARENT not in paths:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([_PACKAGE_PARENT, *paths])
+    _SHIPPED.add(sc.applicationId)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a tables folder."""
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -142,3 +142,17 @@ def test_sequence_windows_pairs_previous_rows(spark):
     df = spark.createDataFrame(rows, "series_id string, ts timestamp, split string, f double, target_1 double")
     out = W.sequence_windows(df, ["f"], ["target_1"], 3).orderBy("ts").collect()
     assert [([v[0] for v in r.features], r.targets) for r in out] == [([0.0, 1.0, 2.0], [30.0]), ([1.0, 2.0, 3.0], [40.0])]
+
+
+def test_workers_can_import_the_package(spark, small_dir):
+    # A session started from any folder puts the package on its workers' path,
+    # so pandas UDFs defined in the package load in every Python worker.
+    import os
+
+    from marketsignals import session as S
+    S.read_table(spark, small_dir, "market_metrics")
+    paths = spark.sparkContext.environment["PYTHONPATH"].split(os.pathsep)
+    assert os.path.dirname(os.path.dirname(os.path.abspath(S.__file__))) in paths
+    # erfc(sqrt(chi2 / 2)) at chi2 = 3.841 is the 5% tail of one degree of freedom.
+    p = spark.range(1).select(E._erfc(F.sqrt(F.lit(3.841) / 2)).alias("p")).first()["p"]
+    assert abs(p - 0.05) < 1e-3
