@@ -28,8 +28,8 @@ HORIZON = 48
 FEATURE_SETS = {"baseline": False, "semantic": True}
 # Budget of the registered model jobs (trees per forest, depth, search trials);
 # the library functions default to the full search.
-JOB_MAX_TREES = 10
-JOB_MAX_DEPTH = 5
+JOB_MAX_TREES = 20
+JOB_MAX_DEPTH = 8
 JOB_TRIALS = 3
 JOB_TRIAL_HORIZONS = (1, 12, 24, 48)
 

@@ -192,14 +192,14 @@ def feed_points(parsed: DataFrame, markers: bool = False) -> DataFrame:
     """
     blank = F.array(F.struct(F.lit(None).cast("string").alias("measure"),
                              F.lit(None).cast("double").alias("e"), F.lit(None).cast("double").alias("v")))
-    if markers:
-        rows = parsed.select("payload_id", "series_id", "feed", "fetched_at", "reason", F.explode(
-            F.when(F.col("reason").isNull(), F.col("points")).otherwise(blank)).alias("p"))
-    else:
-        # ``points`` is NULL for invalid payloads, so the explode drops them; a
-        # filter on ``reason`` here would be pushed below the spreading shuffle
-        # and parse every body a second time in the scan task.
-        rows = parsed.select("payload_id", "series_id", "feed", "fetched_at", "reason", F.explode("points").alias("p"))
+    # explode_outer, not explode: for a plain explode Spark infers a
+    # ``size(points) > 0`` filter and pushes it, with the whole parse inlined,
+    # below the spreading shuffle into the narrow scan task, so every body
+    # would be parsed twice.  The NULL rows explode_outer adds for empty or
+    # invalid payloads fail ``usable`` below.
+    points = F.when(F.col("reason").isNull(), F.col("points")).otherwise(blank) if markers else F.col("points")
+    rows = parsed.select("payload_id", "series_id", "feed", "fetched_at", "reason",
+                         F.explode_outer(points).alias("p"))
     ms = F.col("p.e") * _epoch_ms_factor()
     day = F.expr("try_cast(floor(ms / 86400000) AS int)")
     out = (rows.select("payload_id", "series_id", "feed", "fetched_at", "reason",
