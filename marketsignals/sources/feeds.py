@@ -108,13 +108,17 @@ def _asset_points() -> str:
     return tagged
 
 
-def _matched_points() -> str:
+def _matched_pairs() -> str:
+    """Adjacent (price, volume) entries of ``tagged`` with the same epoch."""
     n = "greatest(size(tagged) - 1, 0)"
-    pairs = (f"filter(zip_with(slice(tagged, 1, {n}), slice(tagged, 2, {n}), "
-             "(a, b) -> IF(a.e = b.e AND a.t = 0 AND b.t = 1, "
-             "named_struct('e', a.e, 'price', a.v, 'volume', b.v), NULL)), m -> m IS NOT NULL)")
-    return (f"concat(transform({pairs}, m -> named_struct('measure', concat(feed, '_price'), 'e', m.e, 'v', m.price)), "
-            f"transform({pairs}, m -> named_struct('measure', concat(feed, '_volume'), 'e', m.e, 'v', m.volume)))")
+    return (f"filter(zip_with(slice(tagged, 1, {n}), slice(tagged, 2, {n}), "
+            "(a, b) -> IF(a.e = b.e AND a.t = 0 AND b.t = 1, "
+            "named_struct('e', a.e, 'price', a.v, 'volume', b.v), NULL)), m -> m IS NOT NULL)")
+
+
+def _matched_points() -> str:
+    return ("concat(transform(matched, m -> named_struct('measure', concat(feed, '_price'), 'e', m.e, 'v', m.price)), "
+            "transform(matched, m -> named_struct('measure', concat(feed, '_volume'), 'e', m.e, 'v', m.volume)))")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -154,6 +158,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     df = df.withColumn("reason", reason).withColumn(
         "tagged", F.when(F.col("feed").isin("btc", "eth") & F.col("reason").isNull(),
                          F.expr(_asset_points())))
+    # The matched pairs feed both the price and the volume points; one column
+    # keeps the match to one pass per body.
+    df = df.withColumn("matched", F.expr(_matched_pairs()))
     points = F.expr(f"""CASE
         WHEN reason IS NOT NULL THEN CAST(NULL AS array<{POINT}>)
         WHEN feed IN ('btc', 'eth') THEN {_matched_points()}
