@@ -46,6 +46,12 @@ def build_market_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["panel"])
 
 
+def panel_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a measure is missing from a series' current
+    points, with the feed to fetch again; each explains panel days lost."""
+    return IN.panel_gaps(feeds.daily_points(payloads(spark, tables_dir)))
+
+
 def ingest_feed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest job; returns the written table of current points."""
     paths = IN.ingest(spark, payloads(spark, tables_dir), work_dir(spark, "ingest"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsignals.session import committed
@@ -154,3 +154,47 @@ def upsert_market_panel(spark: SparkSession, payloads: DataFrame, store: str, cu
         market_panel(spark.read.parquet(f"{folder}/points")).write.mode("overwrite").parquet(f"{folder}/panel")
         done = i
     return spark.read.parquet(f"{folders[done]}/panel") if done >= 0 else None
+
+
+# ------------------------------------------------------------- gap report --
+GAP_COLUMNS = ["series_id", "feed", "measure", "gap_start", "gap_end", "missing_days"]
+
+
+def panel_gaps(points: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a measure has no current point.
+
+    A series' span runs from its first to its last day with any point.  The
+    panel keeps a day only when all ten measures are present, so every span
+    day missing from the panel lies in at least one run, and the run names
+    the feed to fetch again.  A measure the series never has is one run over
+    the whole span.  Returns ``GAP_COLUMNS``, one row per run.
+
+    Runs between present days come from ``lag`` within (series, measure),
+    a window bounded by the calendar; the ends come from a table of one row
+    per series and measure.  No day-by-measure grid is built.
+    """
+    # One shuffle by (series, measure), a key of at most one row per calendar
+    # day, serves both the window and the per-measure ends; the span is
+    # derived from the ends, so the points are computed once.
+    pts = (points.filter(F.col("measure").isNotNull()).select("series_id", "measure", "ts")
+           .repartition("series_id", "measure"))
+    ends = pts.groupBy("series_id", "measure").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    span = ends.groupBy("series_id").agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
+    w = Window.partitionBy("series_id", "measure").orderBy("ts")
+    prev = F.lag("ts").over(w)
+    inner = (pts.select("series_id", "measure", F.date_add(prev, 1).alias("gap_start"),
+                        F.date_sub("ts", 1).alias("gap_end"))
+             .filter(F.col("gap_start") <= F.col("gap_end")))
+    bounds = (span.select("series_id", "lo", "hi", F.explode(F.array(*[F.lit(m) for m in feeds.MEASURES]))
+                          .alias("measure"))
+              .join(ends, ["series_id", "measure"], "left"))
+    edge = bounds.select("series_id", "measure", F.explode(F.array(
+        F.struct(F.col("lo").alias("gap_start"),
+                 F.coalesce(F.date_sub("first", 1), F.col("hi")).alias("gap_end")),
+        F.struct(F.date_add("last", 1).alias("gap_start"), F.col("hi").alias("gap_end")))).alias("g"))
+    edge = (edge.select("series_id", "measure", "g.gap_start", "g.gap_end")
+            .filter(F.col("gap_start") <= F.col("gap_end")))
+    feed_of = F.create_map(*[F.lit(x) for kv in feeds.MEASURES.items() for x in kv])
+    return (inner.unionByName(edge)
+            .select("series_id", feed_of[F.col("measure")].alias("feed"), "measure", "gap_start", "gap_end",
+                    (F.datediff("gap_end", "gap_start") + 1).alias("missing_days")))

@@ -142,3 +142,62 @@ def test_upsert_equals_full_build_and_survives_restart(spark, data_dir, tmp_path
     final = ingest.upsert_market_panel(spark, pay, store, cut, batches=3)
     full = ingest.build_market_panel(pay)
     assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0
+
+
+def _brute_gaps(rows):
+    """Calendar brute force: every (series, measure, day) of the span without a point, cut into runs."""
+    present, span = {}, {}
+    for sid, m, ts in rows:
+        present.setdefault((sid, m), set()).add(ts)
+        lo, hi = span.get(sid, (ts, ts))
+        span[sid] = (min(lo, ts), max(hi, ts))
+    out = set()
+    for sid, (lo, hi) in span.items():
+        for m in feeds.MEASURES:
+            days, run = present.get((sid, m), set()), None
+            d = lo
+            while d <= hi + dt.timedelta(days=1):
+                missing = d <= hi and d not in days
+                if missing and run is None:
+                    run = d
+                if not missing and run is not None:
+                    end = d - dt.timedelta(days=1)
+                    out.add((sid, feeds.MEASURES[m], m, run, end, (end - run).days + 1))
+                    run = None
+                d += dt.timedelta(days=1)
+    return out
+
+
+def test_panel_gaps_match_calendar_brute_force(spark):
+    day = dt.date(2024, 1, 1)
+    rows = []
+    # Series a: every measure on days 0..9 except a hole in fees (3..4), a late
+    # start of eth_price (from day 2) and an early end of fng_value (to day 7).
+    for i in range(10):
+        for m in feeds.MEASURES:
+            if (m == "fees" and i in (3, 4)) or (m == "eth_price" and i < 2) or (m == "fng_value" and i > 7):
+                continue
+            rows.append(("a", m, day + dt.timedelta(days=i)))
+    # Series b: one day of one measure, so nine measures are absent over a one-day span.
+    rows.append(("b", "defi_tvl", day))
+    # Series c: a single measure on scattered days, holes of one and several days.
+    rows += [("c", "volume", day + dt.timedelta(days=i)) for i in (0, 2, 7, 8)]
+    df = spark.createDataFrame(rows, "series_id string, measure string, ts date").withColumn(
+        "value", F.lit(1.0))
+    got = {tuple(r) for r in ingest.panel_gaps(df).collect()}
+    assert got == _brute_gaps(rows)
+    assert ("a", "fees", "fees", day + dt.timedelta(days=3), day + dt.timedelta(days=4), 2) in got
+
+
+def test_panel_gaps_explain_every_lost_panel_day(spark, data_dir):
+    payloads = spark.read.parquet(f"{data_dir}/sf0.001/feed_payloads.parquet")
+    pts = feeds.daily_points(payloads).cache()
+    gaps = ingest.panel_gaps(pts)
+    panel = ingest.market_panel(pts)
+    span = pts.groupBy("series_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    calendar = span.select("series_id", F.explode(F.sequence("lo", "hi")).alias("ts"))
+    lost = calendar.join(panel, ["series_id", "ts"], "left_anti")
+    gap_days = gaps.select("series_id", F.explode(F.sequence("gap_start", "gap_end")).alias("ts")).distinct()
+    assert lost.count() > 0
+    assert lost.exceptAll(gap_days).count() == 0 and gap_days.exceptAll(lost).count() == 0
+    pts.unpersist()
