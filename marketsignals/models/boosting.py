@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketsignals.models.forest import assemble
+from marketsignals.models.partitions import sized_for_fit
 from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
 
@@ -125,7 +126,7 @@ def fit_stress_classifier(train: DataFrame, features: Sequence[str], params: dic
                           weighted: bool = True, keys: Sequence[str] = KEYS, **budget) -> GBTClassificationModel:
     """Boosted trees for next-day stress, positives weighted by the class ratio."""
     data = with_class_weight(train, label, keys) if weighted else train
-    data = assemble(data.withColumn(label, F.col(label).cast("double")), features)
+    data = sized_for_fit(assemble(data.withColumn(label, F.col(label).cast("double")), features))
     return gbt_for(params, label, "weight" if weighted else None, **budget).fit(data)
 
 

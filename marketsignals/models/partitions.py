@@ -1,0 +1,26 @@
+"""Partition sizing for MLlib tree fits."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+# Training rows per partition for tree fits: enough rows that each of the
+# fit's per-level jobs does real work per task, few enough that a partition's
+# binned rows stay far below executor memory.
+ROWS_PER_PARTITION = 500_000
+
+
+def sized_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Merge a training table's partitions down to what its row count needs.
+
+    A tree fit runs one or two jobs per tree level, each with one task per
+    input partition, so a small table spread over many partitions pays the
+    task overhead many times over.  The count is one pass over the input,
+    beside the many passes of the fit.  Partitions are only merged (no
+    shuffle); a large table keeps one partition per ``rows_per_partition``
+    rows or more.
+    """
+    want = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
