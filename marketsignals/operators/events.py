@@ -216,23 +216,28 @@ def fisher_exact_test(table: DataFrame, alpha: float = 0.05, keys: Sequence[str]
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = tuple(PANEL_MEASURES),
                        keys: Sequence[str] = KEYS) -> DataFrame:
     """Pearson r of every ordered column pair per series, over rows where both
-    are present; NULL with fewer than two rows or a zero variance."""
+    are present; NULL with fewer than two rows or a zero variance.
+
+    Each row is unpivoted into one ``(a, b, x, y)`` row per unordered pair
+    and aggregated by series and pair with four ``regr_*`` sums.  The partial
+    aggregation collapses the pairs of a partition before the shuffle, and
+    the plan keeps four aggregates instead of four per pair.
+    """
+    keys = list(keys)
     cols = list(cols)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.regr_sxy(y, x).alias(f"sxy_{tag}"), F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-                     F.regr_syy(y, x).alias(f"syy_{tag}"), F.regr_count(y, x).alias(f"n_{tag}")]
-            pairs.append((a, b, tag))
-    stats = df.groupBy(*keys).agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        sxx, syy, sxy, n = (F.col(f"{s}_{tag}") for s in ("sxx", "syy", "sxy", "n"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(ok, F.lit(1.0) if a == b else sxy / F.sqrt(sxx * syy))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return stats.select(*keys, F.explode(F.array(*entries)).alias("e")).select(*keys, "e.col_a", "e.col_b", "e.r")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y"))
+        for a, b in pairs])).alias("p")).select(*keys, "p.*")
+    stats = stacked.groupBy(*keys, "a", "b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_count("y", "x").alias("n"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ok, F.when(F.col("a") == F.col("b"), F.lit(1.0))
+               .otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    both = F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.alias("r")),
+                   F.when(F.col("a") != F.col("b"),
+                          F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), r.alias("r"))))
+    return (stats.select(*keys, F.explode(F.filter(both, lambda e: e.isNotNull())).alias("e"))
+            .select(*keys, "e.col_a", "e.col_b", "e.r"))

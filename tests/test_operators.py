@@ -156,3 +156,23 @@ def test_workers_can_import_the_package(spark, small_dir):
     # erfc(sqrt(chi2 / 2)) at chi2 = 3.841 is the 5% tail of one degree of freedom.
     p = spark.range(1).select(E._erfc(F.sqrt(F.lit(3.841) / 2)).alias("p")).first()["p"]
     assert abs(p - 0.05) < 1e-3
+
+
+def test_correlation_matches_pandas_pairwise(spark, small_dir):
+    from marketsignals.plans import ingest
+    panel = ingest.build_market_panel(spark.read.parquet(f"{small_dir}/feed_payloads.parquet"))
+    # Knock out some values so pairs see different complete rows.
+    panel = panel.withColumn("fees", F.when(F.dayofmonth("ts") % 5 == 0, None).otherwise(F.col("fees")))
+    cols = list(E.PANEL_MEASURES)
+    got = {(r.series_id, r.col_a, r.col_b): r.r for r in E.correlation_matrix(panel, cols).collect()}
+    pdf = panel.toPandas()
+    n = 0
+    for sid, g in pdf.groupby("series_id"):
+        want = g[cols].astype(float).corr(min_periods=2)
+        for a in cols:
+            for b in cols:
+                w = want.loc[a, b]
+                w = None if pd.isna(w) else float(w)
+                assert close(got[(sid, a, b)], w, 1e-6), (sid, a, b, got[(sid, a, b)], w)
+                n += 1
+    assert n == len(got)
