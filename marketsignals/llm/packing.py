@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import heapq
+import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +19,71 @@ from marketsignals.llm.text import slices, span_hashes, word_spans
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
 STEP_TOKENS = 1 << 18
-_TOKENIZE_BYTES = 1 << 23
+_TOKENIZE_BYTES = 1 << 22
+_MAX_WORDS = 1 << 20
+_BORDER = "\x01"
 
 PIECES = ("doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_tokens int, step_id long")
 
 
-def token_ids(texts: pa.Array, tokenizer) -> Iterator[np.ndarray]:
-    """Ids of each text, for a tokenizer whose tokens never reach over white space.
-
-    Every distinct word of a slice is tokenized once."""
-    for _, data, offsets in slices(texts, _TOKENIZE_BYTES):
-        starts, ends, firsts = word_spans(data, offsets)
-        _, seen, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        found = tokenizer.encode_batch([raw[a:b].decode() for a, b in zip(starts[seen], ends[seen])], add_special_tokens=False)
-        size = np.array([len(f.ids) for f in found], np.int64)
-        flat = np.array([i for f in found for i in f.ids], np.uint32)
-        begin = np.cumsum(size) - size
-        sizes = size[word]
-        upto = np.concatenate([[0], np.cumsum(sizes)])
-        ids = flat[np.repeat(begin[word] - upto[:-1], sizes) + np.arange(upto[-1])]
-        yield from (ids[upto[a]:upto[b]] for a, b in zip(firsts[:-1], firsts[1:]))
+class WordTokens:
+    """Ids of texts, for a tokenizer whose tokens never reach over white space.
+
+    Each distinct word is tokenized once and remembered by its hash, up to
+    ``_MAX_WORDS`` words; then the memory starts anew."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.border = self.tokenizer.encode(_BORDER, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _tokenize(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word; many words are tokenized as one text with borders between them."""
+        found = np.array(self.tokenizer.encode_batch_fast([f" {_BORDER} ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        borders = np.flatnonzero(found == self.border[0])
+        if len(self.border) > 1 or len(borders) != len(words) - 1:  # a word holds the border itself
+            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [part[k > 0:] for k, part in enumerate(np.split(found, borders))]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        new = [ids for at in range(0, len(words), 2000) for ids in self._tokenize(words[at:at + 2000])]
+        size = np.array([len(ids) for ids in new], np.int64)
+        begin = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, *new])
+        order = np.argsort(known := np.concatenate([self.words, hashes]))
+        self.words, self.begin, self.size = known[order], np.concatenate([self.begin, begin])[order], np.concatenate([self.size, size])[order]
+
+    def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for _, data, offsets in slices(texts, _TOKENIZE_BYTES):
+            starts, ends, firsts = word_spans(data, offsets)
+            words, seen, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+            if len(new := np.flatnonzero(~np.isin(words, self.words, assume_unique=True))):
+                raw = data.tobytes()
+                spans = [(starts[k], ends[k]) for k in seen[new]]
+                if len(self.words) + len(new) > _MAX_WORDS:
+                    self._forget()
+                    new, spans = np.arange(len(words)), [(starts[k], ends[k]) for k in seen]
+                self._learn(words[new], [raw[a:b].decode() for a, b in spans])
+            at = np.searchsorted(self.words, words)
+            sizes = self.size[at][word]
+            upto = np.concatenate([[0], np.cumsum(sizes)])
+            ids = self.ids[np.repeat(self.begin[at][word] - upto[:-1], sizes) + np.arange(upto[-1])]
+            yield from (ids[upto[a]:upto[b]] for a, b in zip(firsts[:-1], firsts[1:]))
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(definition: str) -> WordTokens:
+    """One memory of words per Python worker, which its tasks share."""
+    return WordTokens(definition)
 
 
 class Packer:
@@ -136,15 +181,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, t
     empty text is the end id alone; a null doc_id stays null; repeated rows are
     packed each.  Memory is bounded by an Arrow batch and the pieces that wait.
 
-    ``tokenizer_file`` must be readable on every executor.
+    ``tokenizer_file`` is read by the driver, and its content sent to the tasks.
     """
-    from tokenizers import Tokenizer
-
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
+        tokens = _word_tokens(definition)
         packer, base = Packer(tiers), TaskContext.get().partitionId() << 36
         sequence_id = step_id = base
 
@@ -166,10 +209,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, t
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), token_ids(batch.column(1), tokenizer)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokens.of(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id))
                 packer.add((doc_id, ids), len(ids))
-                if len(packer.done) >= 4096:
+                if len(packer.done) >= 1024:
                     yield from rows()
             packer.pack()
             yield from rows()
