@@ -84,8 +84,9 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
     Returns two tables.  Documents: doc_id, source_no, position (the words
     before the document in its source's sequence), source, size, source_size,
     target.  Pieces: doc_id, source_no, position, start and length in words,
-    out_shard, slot (place of the block among the source's draws), block: one
-    row per document and drawn block.  Documents without words have no pieces.
+    out_shard, slot (place of the block among the source's draws), round (how
+    often all blocks were used before), block: one row per document and drawn
+    block.  Documents without words have no pieces.
     Null sources form one source.  An empty input gives empty tables.  Only
     per-source totals reach the driver.
     """
@@ -113,12 +114,14 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
              .withColumn("slot", F.explode(F.sequence(F.col("first_draw"), F.expr("first_draw + draws - 1"))))
              .join(sources.select("source_no", "blocks", "step", "shift"), "source_no")
              .select("out_shard", "source_no", "slot",
+                     F.floor(F.col("slot") / F.col("blocks")).alias("round"),
                      F.expr("cast((cast(slot % blocks as decimal(19)) * step + shift) % blocks as long)").alias("block")))
     end = "position + size"
     parts = (placed.where("size > 0")
              .withColumn("block", F.explode(F.expr(f"sequence(position div {block_words}, ({end} - 1) div {block_words})")))
              .withColumn("start", F.expr(f"greatest(0, block * {block_words} - position)"))
              .withColumn("length", F.expr(f"least({end}, (block + 1) * {block_words}) - position - start")))
-    pieces = (parts.join(drawn, ["source_no", "block"])
-              .select("doc_id", "source_no", "position", "start", "length", "out_shard", "slot", "block"))
+    # The draws come from a short plan, so Spark takes them for a small table; they are as many as the blocks.
+    pieces = (parts.join(drawn.hint("merge"), ["source_no", "block"])
+              .select("doc_id", "source_no", "position", "start", "length", "out_shard", "slot", "round", "block"))
     return placed, pieces
