@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsignals.llm import language, mixing, packing, sharding
+from marketsignals.llm import fingerprints, language, mixing, near_text, near_vectors, packing, pages, quality, sharding, toxicity
 from marketsignals.session import read_table
 
 SHARDS = 24
+THRESHOLD = 0.7
 
 
 def _fold(folds: int) -> Column:
@@ -48,6 +49,42 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step_id"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, and its toxic passages."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = toxicity.fit(docs.select("doc_id", "text").where(_fold(3) != 1).join(labels.select("doc_id", "toxic"), "doc_id"))
+    return (docs.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity.score("text", model).alias("found"))
+            .select("doc_id", "held_out", "found.score", (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted"), "found.passages"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = quality.fit(docs, docs.select("doc_id", "text").where(_fold(4) != 2).join(labels.select("doc_id", "quality"), "doc_id"))
+    return (docs.select("doc_id", (_fold(4) == 2).alias("held_out"), quality.score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the second half replaced, and how alike they are."""
+    return fingerprints.fingerprint_edits(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of three words."""
+    return near_text.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(read_table(spark, tables_dir, "pages"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place in the shard of every document, and its shard if there were one more."""
     docs = read_table(spark, tables_dir, "documents").select(

@@ -31,13 +31,13 @@ def running_total(df: DataFrame, group: str, order: list[str], value: str | Colu
             .withColumn(name, F.col(name) + F.col("_start")).drop("_part", "_value", "_start"))
 
 
-def in_slices(df: DataFrame, key: str, circular: bool = False) -> DataFrame:
-    """Deal rows into slices of consecutive ``key`` values, sorted within each partition by (slice, key, guest).
+def in_slices(df: DataFrame, key: str, ties: str, circular: bool = False) -> DataFrame:
+    """Deal rows into slices of consecutive ``key`` values, sorted within each partition by slice, ``place``, ``key`` and ``ties``.
 
-    Each slice also gets the rows next to its two ends, marked ``guest``, so
-    that a pass over a partition sees every row's neighbours.  With
-    ``circular``, the first row also follows the last one.  Such a guest has
-    the ``place`` 1 (after the slice) or -1 (before it); other rows have 0.
+    Each slice also gets the rows next to its two ends, so that a pass over a
+    partition sees every row's neighbours.  Such a guest has the ``place`` -1
+    (before the slice) or 1 (after it); other rows have 0.  With ``circular``,
+    the first row also follows the last one.
     Only the first and last key of each slice reach the driver: at most
     ``MAX_SLICES`` pairs.  Rows with a null key are dropped."""
     keys = df.select(key).where(F.col(key).isNotNull())
@@ -61,4 +61,4 @@ def in_slices(df: DataFrame, key: str, circular: bool = False) -> DataFrame:
 
     return (df.where(F.col(key).isNotNull()).withColumn("_seat", F.explode(seats(key)))
             .withColumn("slice", F.floor(F.col("_seat") / 3)).withColumn("place", F.col("_seat") % 3 - 1).drop("_seat")
-            .repartition("slice").sortWithinPartitions("slice", "place", key))
+            .repartition("slice").sortWithinPartitions("slice", "place", key, ties))
