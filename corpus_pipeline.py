@@ -9,6 +9,10 @@ from marketsignals.session import read_table, work_dir
 
 STAGES = [
     ("language", stages.keep_known_languages),
+    ("toxicity", stages.drop_toxic),
+    ("near_duplicates", stages.drop_near_duplicates),
+    ("mixing", stages.mix_sources),
+    ("packing", stages.pack_sequences),
 ]
 
 
