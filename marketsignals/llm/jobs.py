@@ -52,7 +52,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is toxic, and its toxic passages."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    model = toxicity.fit(docs.select("doc_id", "text").where(_fold(3) != 1).join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.fit(docs, labels.where(_fold(3) != 1))
     return (docs.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity.score("text", model).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted"), "found.passages"))
 
@@ -60,7 +60,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    model = quality.fit(docs, docs.select("doc_id", "text").where(_fold(4) != 2).join(labels.select("doc_id", "quality"), "doc_id"))
+    model = quality.fit(docs, labels.where(_fold(4) != 2))
     return (docs.select("doc_id", (_fold(4) == 2).alias("held_out"), quality.score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 

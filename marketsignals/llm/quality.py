@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.llm.samples import bounded_sample
+from marketsignals.llm.samples import labelled_texts
 from marketsignals.llm.text import slices, span_hashes
 
 WORD_BITS = 13
@@ -136,8 +136,8 @@ def calibrate(out: np.ndarray, y: np.ndarray) -> float:
     return float(min(loss, key=loss.get)) if len(y) else 1.0
 
 
-def fit(docs: DataFrame, labelled: DataFrame, max_rows: int = FIT_ROWS) -> QualityModel:
-    """Learn word vectors from all of ``docs`` (text) and the network from ``labelled`` (doc_id, text, quality).
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> QualityModel:
+    """Learn word vectors from all of ``docs`` (doc_id, text) and the network from those with ``labels`` (doc_id, quality).
 
     Rows without a label teach nothing.  At most about ``max_rows`` labelled rows
     are used, chosen by a hash of doc_id; every fifth calibrates the
@@ -150,7 +150,7 @@ def fit(docs: DataFrame, labelled: DataFrame, max_rows: int = FIT_ROWS) -> Quali
             x = _pool(batch.column(0), words).astype("<f4")
             yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in x], pa.binary()), batch.column(1), batch.column(2)], ["x", "quality", "doc_id"])
 
-    rows = (bounded_sample(labelled.where("quality is not null"), "doc_id", max_rows)
+    rows = (labelled_texts(docs, labels, "quality", max_rows)
             .select("text", F.col("quality").cast("double").alias("quality"), F.col("doc_id").cast("long").alias("doc_id"))
             .mapInArrow(pool, "x binary, quality double, doc_id long").orderBy("doc_id", "x").toPandas())
     if rows.empty:

@@ -33,16 +33,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Drop documents that are toxic with a probability of ``TOXIC_ABOVE`` or more.
 
     Learned from the rows of the ``labels`` table whose documents are in ``docs``."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
     return (docs.withColumn("stage_score", toxicity.score("text", model)["score"])
             .where(F.col("stage_score") < TOXIC_ABOVE).drop("stage_score"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest doc_id."""
+    """Keep one document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Of rows that share a doc_id one stays.  Rows without a doc_id can't be
+    referred to by later stages and go."""
     dropped = near_text.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    return docs.where("doc_id is not null").join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, width: int) -> Iterato
         if last - first >= width:
             yield runs[first:last - width + 1]
         else:
-            run = words[first:first + 1].copy()
+            run = words[first:min(first + 1, last)].copy()
             for word in words[first + 1:last]:
                 run = mix(run * np.uint64(_BASE) + word)
             yield run

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.llm.samples import MAX_FIT_ROWS, bounded_sample
+from marketsignals.llm.samples import MAX_FIT_ROWS, labelled_texts
 from marketsignals.llm.text import slices, span_hashes, word_spans
 from marketsignals.session import materialize
 
@@ -113,8 +113,8 @@ def _passages(texts: pa.Array, units: np.ndarray, scores: np.ndarray, cost: floa
             yield int(end - first), segments(own[new], near[new] - first, cost)
 
 
-def fit(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic).
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
+    """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     Rows without a label teach nothing; copies of a text count once.  At most
     about ``max_rows`` rows are used, chosen by a hash of doc_id.
@@ -124,7 +124,7 @@ def fit(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
     prior that follows its overall share.  Repeats of a word within a text count
     once.  Only units with significant log-odds are kept.  A logistic curve over the labelled texts' evidence turns it into
     a probability."""
-    rows = materialize(bounded_sample(labelled.where("toxic is not null"), "doc_id", max_rows).select("text", "toxic").dropDuplicates(["text"]))
+    rows = labelled_texts(docs, labels, "toxic", max_rows, once=True).select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
