@@ -16,7 +16,9 @@ from marketsignals.session import materialize
 
 SIMILARITY = 0.95
 #: Vectors that serve as reference points: twice the root of the table's vectors, within these bounds.
-REFERENCES = (512, 1 << 15)
+REFERENCES = (512, 1 << 13)
+#: No two reference points are closer than this cosine, or those inside a dense group would describe its members by noise.
+APART = 0.8
 #: Reference points that describe a vector, and how many two vectors must share to be compared.
 NEAREST = 6
 SHARED = 2
@@ -24,6 +26,16 @@ SHARED = 2
 BLOCK = 1024
 
 
+def _spread_out(vectors: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` vectors that are apart from all chosen before."""
+    chosen = np.zeros((n, vectors.shape[1]))
+    k = 0
+    for v in vectors:
+        if k < n and (chosen[:k] @ v < APART).all():
+            chosen[k], k = v, k + 1
+    return chosen[:k]
+
+
 def _combination_keys(nearest: np.ndarray, references: int) -> np.ndarray:
     """A key for every choice of ``SHARED`` of each vector's nearest reference points."""
     ordered = np.sort(nearest, axis=1).astype(np.int64)
@@ -67,7 +79,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, references:
 
     Equal vectors count as one with a number of copies.  Each vector is
     described by its ``NEAREST`` nearest of ``references`` points (see
-    ``REFERENCES``), which are vectors of the table chosen by a hash.  Inverted
+    ``REFERENCES``), which are vectors of the table chosen by a hash, apart from each other.  Inverted
     lists bring together the vectors that share at least ``SHARED`` of them, and
     every such pair is verified by its cosine in double precision.  Links
     between vectors that share fewer are missed: at most one in a hundred at a
@@ -91,7 +103,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, references:
              .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     if references is None:
         references = min(REFERENCES[1], max(REFERENCES[0], int(2 * rows.count() ** 0.5)))
-    points = np.array([r["unit"] for r in nodes.select("unit").orderBy(F.xxhash64("unit")).limit(references).collect()])
+    points = _spread_out(np.array([r["unit"] for r in nodes.select("unit").orderBy(F.xxhash64("unit")).limit(2 * references).collect()]), references)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
