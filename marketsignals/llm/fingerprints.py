@@ -74,7 +74,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     follow one another in the order of their texts.  A single document follows
     itself.
     """
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    schema = pa.schema([
+        ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
+        ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []  # the last row of the batch before, which lacks its next document
@@ -85,13 +87,14 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             edited = [splice(a, b) for a, b in zip(texts, texts[1:])]
             own = [sketch(s) for s in shingle_sets(pa.array(texts, pa.large_string()), WIDTH)]
             changed = [sketch(s) for s in shingle_sets(pa.array(edited, pa.large_string()), WIDTH)]
-            out = [(row[0], len(row[1]), hashlib.sha256(e.encode()).hexdigest(), encode(f), encode(c), containment(f, c), containment(f, g))
+            out = [(row[0], len(row[1]), hashlib.sha256(e.encode()).hexdigest(), encode(f), encode(c),
+                    containment(f, c), containment(f, g))
                    for row, after, e, f, c, g in zip(rows, rows[1:], edited, own, changed, own[1:])
                    if row[3] == 0 and row[2] == after[2]]
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 7, kinds)], names)
+            columns = zip(*out) if out else [()] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return (in_slices(texts, "doc_id", ties="text", circular=True).select("doc_id", "text", "slice", "place")
-            .mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                                 "near_edited double, near_next double"))
+            .mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                                 "edited_fingerprint string, near_edited double, near_next double"))

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsignals.llm import fingerprints, language, mixing, near_text, near_vectors, packing, pages, quality, sharding, toxicity
+from marketsignals.llm import (fingerprints, language, mixing, near_text, near_vectors, packing, pages, quality,
+                               sharding, toxicity)
 from marketsignals.session import read_table
 
 SHARDS = 24
@@ -45,8 +46,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of up to 4096 tokens, with a checksum of each piece's ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return (packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
-            .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
-                    "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step_id"))
+            .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                    F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_tokens",
+                    "step_id"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     model = toxicity.fit(docs, labels.where(_fold(3) != 1))
     return (docs.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity.score("text", model).alias("found"))
-            .select("doc_id", "held_out", "found.score", (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted"), "found.passages"))
+            .select("doc_id", "held_out", "found.score",
+                    (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted"), "found.passages"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

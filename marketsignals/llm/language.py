@@ -51,7 +51,8 @@ def codewords(n: int, seed: int = 5) -> np.ndarray:
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of the 3 bytes around every letter, by slices of texts, and the first one of each text."""
     edge, after, glue = (pa.scalar(s, pa.large_string()) for s in (" ", "  ", ""))
-    padded = pc.binary_join_element_wise(edge, pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), after, glue)
+    lower = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    padded = pc.binary_join_element_wise(edge, lower, after, glue)
     for _, data, offsets in slices(padded, _SLICE):
         b = _LETTERS[data].astype(np.uint32)
         triple = b[:-2] << 16 | b[1:-1] << 8 | b[2:]
@@ -89,14 +90,16 @@ def fit(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> LanguageModel:
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     shares = np.full((len(languages), 1 << GRAM_BITS), 0.5)
-    shares[counts["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), counts["gram"].to_numpy(int)] += counts["n"].to_numpy(float)
+    row = counts["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int)
+    shares[row, counts["gram"].to_numpy(int)] += counts["n"].to_numpy(float)
     shares /= shares.sum(axis=1, keepdims=True)
     codes = codewords(len(languages)) if languages else np.zeros((0, 1), np.int8)
-    odds, weights = [], []
-    for bit in codes.T:
-        one, other = (shares[bit == side].mean(axis=0) if (bit == side).any() else np.full(1 << GRAM_BITS, 1.0) for side in (1, -1))
-        odds.append(np.log(one / other) if languages and (bit == -1).any() else np.zeros(1 << GRAM_BITS))
-        weights.append(float(((one - other) * odds[-1]).sum()))
+    odds, weights = [np.zeros(1 << GRAM_BITS)] * codes.shape[1], [0.0] * codes.shape[1]
+    for k, bit in enumerate(codes.T):
+        if (bit == 1).any() and (bit == -1).any():
+            one, other = shares[bit == 1].mean(axis=0), shares[bit == -1].mean(axis=0)
+            odds[k] = np.log(one / other)
+            weights[k] = float(((one - other) * odds[k]).sum())
     weights = np.array(weights) / (sum(weights) or 1)
     return LanguageModel(languages, codes, weights, np.array(odds, np.float32).T.copy())
 
@@ -106,8 +109,13 @@ def decode(margins: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.nd
     loss = np.logaddexp(0, -margins[:, None, :] * model.codes[None]) @ model.bit_weights * len(model.bit_weights)
     near = np.exp(loss.min(axis=1, keepdims=True) - loss)
     near /= near.sum(axis=1, keepdims=True)
-    top = np.sort(near, axis=1)[:, ::-1]
-    return near.argmax(axis=1), top[:, 0], (top[:, 0] - top[:, 1] < AMBIGUOUS_BELOW if near.shape[1] > 1 else np.zeros(len(near), bool))
+    top = np.sort(np.append(near, np.zeros((len(near), 1)), axis=1), axis=1)[:, ::-1]
+    return near.argmax(axis=1), top[:, 0], top[:, 0] - top[:, 1] < AMBIGUOUS_BELOW
+
+
+def _findings(langs, scores: np.ndarray, ambiguous: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(ambiguous)],
+                                      ["lang", "score", "ambiguous"])
 
 
 def identify(text: str | Column, model: LanguageModel) -> Column:
@@ -118,19 +126,19 @@ def identify(text: str | Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang string, score double, ambiguous boolean")
     def of(texts: pa.Array) -> pa.Array:
+        if not model.languages or not len(texts):
+            return _findings([UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool))
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         langs, scores, unsure = [], [], []
-        for grams, firsts in _grams(texts) if model.languages else ():
-            sums = np.concatenate([np.zeros((1, model.log_odds.shape[1])), np.cumsum(model.log_odds[grams], axis=0, dtype=np.float64)])
+        for grams, firsts in _grams(texts):
+            sums = np.zeros((len(grams) + 1, model.log_odds.shape[1]))
+            np.cumsum(model.log_odds[grams], axis=0, out=sums[1:])
             margins = (sums[firsts[1:]] - sums[firsts[:-1]]) / np.sqrt(np.maximum(1, np.diff(firsts)))[:, None]
             best, score, close = decode(margins, model)
             langs.append(best), scores.append(score), unsure.append(close)
-        if not langs:
-            return pa.StructArray.from_arrays([pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array([0.0] * len(texts), pa.float64()),
-                                               pa.array([False] * len(texts), pa.bool_())], ["lang", "score", "ambiguous"])
         names = np.array([*model.languages, UNDETERMINED], object)
         chosen = np.where(lettered, np.concatenate(langs), len(model.languages))
-        return pa.StructArray.from_arrays([pa.array(names[chosen], pa.string()), pa.array(np.where(lettered, np.concatenate(scores), 0.0)),
-                                           pa.array(np.concatenate(unsure) & lettered)], ["lang", "score", "ambiguous"])
+        return _findings(names[chosen], np.where(lettered, np.concatenate(scores), 0.0),
+                         np.concatenate(unsure) & lettered)
 
     return of.asNondeterministic()(text)

@@ -115,10 +115,10 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
              .join(sources.select("source_no", "blocks", "step", "shift"), "source_no")
              .select("out_shard", "source_no", "slot",
                      F.floor(F.col("slot") / F.col("blocks")).alias("round"),
-                     F.expr("cast((cast(slot % blocks as decimal(19)) * step + shift) % blocks as long)").alias("block")))
+                     F.expr("cast((cast(slot % blocks as decimal(19)) * step + shift) % blocks as long) as block")))
     end = "position + size"
     parts = (placed.where("size > 0")
-             .withColumn("block", F.explode(F.expr(f"sequence(position div {block_words}, ({end} - 1) div {block_words})")))
+             .selectExpr("*", f"explode(sequence(position div {block_words}, ({end} - 1) div {block_words})) as block")
              .withColumn("start", F.expr(f"greatest(0, block * {block_words} - position)"))
              .withColumn("length", F.expr(f"least({end}, (block + 1) * {block_words}) - position - start")))
     # The draws come from a short plan, so Spark takes them for a small table; they are as many as the blocks.

@@ -17,7 +17,7 @@ from marketsignals.session import materialize
 SIMILARITY = 0.95
 #: Vectors that serve as reference points: twice the root of the table's vectors, within these bounds.
 REFERENCES = (512, 1 << 13)
-#: No two reference points are closer than this cosine, or those inside a dense group would describe its members by noise.
+#: No two reference points are closer than this cosine, or those in a dense group would describe its members by noise.
 APART = 0.8
 #: Reference points that describe a vector, and how many two vectors must share to be compared.
 NEAREST = 6
@@ -39,8 +39,9 @@ def _spread_out(vectors: np.ndarray, n: int) -> np.ndarray:
 def _combination_keys(nearest: np.ndarray, references: int) -> np.ndarray:
     """A key for every choice of ``SHARED`` of each vector's nearest reference points."""
     ordered = np.sort(nearest, axis=1).astype(np.int64)
-    return np.stack([sum(ordered[:, c] * references ** k for k, c in enumerate(chosen))
-                     for chosen in combinations(range(nearest.shape[1]), SHARED)], axis=1)
+    keys = [sum(ordered[:, c] * references ** k for k, c in enumerate(chosen))
+            for chosen in combinations(range(nearest.shape[1]), SHARED)]
+    return np.stack(keys, axis=1) if keys else np.zeros((len(nearest), 0), np.int64)
 
 
 def _links(block: pd.DataFrame, other: bool, similarity: float, references: int) -> pd.DataFrame:
@@ -50,10 +51,13 @@ def _links(block: pd.DataFrame, other: bool, similarity: float, references: int)
     x = np.stack(block["unit"].to_numpy())
     i, j = np.nonzero(np.triu(x @ x.T >= similarity, 1))
     keys = _combination_keys(np.stack(block["nearest"].to_numpy()), references)
+    if not keys.shape[1]:
+        keys = np.zeros((len(block), 1), np.int64)
     if other:
         half = block["half"].to_numpy()
         i, j = i[half[i] != half[j]], j[half[i] != half[j]]
-    common = np.where((keys[i][:, :, None] == keys[j][:, None, :]).any(axis=2), keys[i], np.iinfo(np.int64).max).min(axis=1)
+    shared = (keys[i][:, :, None] == keys[j][:, None, :]).any(axis=2)
+    common = np.where(shared, keys[i], np.iinfo(np.int64).max).min(axis=1)
     first = common == block["key"].iloc[0]
     i, j = i[first], j[first]
     node, copies = block["node"].to_numpy(), block["copies"].to_numpy()
@@ -91,19 +95,24 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, references:
     Rows with a null vec_id are dropped.  Rows that share a vec_id are separate
     vectors, and their links join one component.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v")).where("vec_id is not null")
+    rows = (vectors.selectExpr("cast(vec_id as long) as vec_id", "cast(embedding as array<double>) as v")
+            .where("vec_id is not null"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    usable = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)) & (norm > 0) & (norm < float("inf"))
+    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.coalesce(finite, F.lit(False)) & (norm > 0) & (norm < float("inf"))
     unit = F.transform("v", lambda x: x / F.col("norm"))
-    rows = materialize(rows.withColumn("usable", usable).withColumn("norm", norm).withColumn("unit", F.when(F.col("usable"), unit)).select("vec_id", "unit"))
-    width = rows.where("unit is not null").groupBy(F.size("unit").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    rows = materialize(rows.withColumns({"usable": usable, "norm": norm})
+                       .select("vec_id", F.when(F.col("usable"), unit).alias("unit")))
+    width = (rows.where("unit is not null").groupBy(F.size("unit").alias("width")).count()
+             .orderBy(F.desc("count"), "width").first())
     if width is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return rows.selectExpr("vec_id", "0L as n_links", "vec_id as component_id", "true as kept")
     nodes = (rows.where(F.size("unit") == width["width"]).groupBy("unit")
              .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     if references is None:
         references = min(REFERENCES[1], max(REFERENCES[0], int(2 * rows.count() ** 0.5)))
-    points = _spread_out(np.array([r["unit"] for r in nodes.select("unit").orderBy(F.xxhash64("unit")).limit(2 * references).collect()]), references)
+    drawn = nodes.select("unit").orderBy(F.xxhash64("unit")).limit(2 * references).collect()
+    points = _spread_out(np.array([r["unit"] for r in drawn]), references)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,10 +120,12 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, references:
                 continue
             x = batch.column(0).flatten().to_numpy().reshape(len(batch), -1)
             nearest = np.argsort(-(x @ points.T), axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
-            keys = _combination_keys(nearest, references) if nearest.shape[1] >= SHARED else np.zeros((len(x), 1), np.int64)
-            columns = [batch.column(i) for i in range(3)] + [
-                pa.FixedSizeListArray.from_arrays(pa.array(a.ravel()), a.shape[1]).cast(pa.list_(kind)) for a, kind in ((nearest, pa.int32()), (keys, pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["unit", "node", "copies", "nearest", "keys"])
+            keys = _combination_keys(nearest, references)
+            if not keys.shape[1]:  # fewer reference points than must be shared: all vectors meet
+                keys = np.zeros((len(x), 1), np.int64)
+            lists = {name: pa.FixedSizeListArray.from_arrays(pa.array(a.ravel()), a.shape[1]).cast(pa.list_(kind))
+                     for name, a, kind in (("nearest", nearest, pa.int32()), ("keys", keys, pa.int64()))}
+            yield pa.record_batch({**dict(zip(("unit", "node", "copies"), batch.columns)), **lists})
 
     described = materialize(nodes.select("unit", "node", "copies").mapInArrow(
         describe, "unit array<double>, node long, copies long, nearest array<int>, keys array<long>"))
@@ -123,7 +134,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, references:
     # Keys that no other vector has are gone before the vectors themselves are shuffled.
     meeting = entries.join(lengths, "key").groupBy("node").agg(F.collect_list(F.struct("key", "length")).alias("lists"))
     blocks = F.ceil(F.col("length") / BLOCK).cast("int")
-    listed = (described.drop("keys").join(meeting, "node").withColumn("list", F.explode("lists")).select("*", "list.*").drop("list", "lists")
+    listed = (described.drop("keys").join(meeting, "node").select("*", F.inline("lists")).drop("lists")
               .withColumn("half", F.pmod(F.xxhash64("node"), blocks).cast("int"))
               .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .withColumn("low", F.least("half", "partner")).withColumn("high", F.greatest("half", "partner")))

@@ -21,10 +21,12 @@ def running_total(df: DataFrame, group: str, order: list[str], value: str | Colu
     which follow one another; a part's rows are sorted by ``order``.  Only part
     sums pass through one window per group, so a group of any share of the
     rows is spread over many tasks.  ``group`` must not be null."""
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts))).withColumn("_value", F.col(value) if isinstance(value, str) else value)
+    amount = F.col(value) if isinstance(value, str) else value
+    dealt = df.withColumns({"_part": F.pmod(F.xxhash64(*order), F.lit(parts)), "_value": amount})
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_sum").over(before.partitionBy(group)), F.lit(0))
     sums = (dealt.groupBy(group, "_part").agg(F.sum("_value").alias("_sum"))
-            .select(group, "_part", F.coalesce(F.sum("_sum").over(before.partitionBy(group)), F.lit(0)).alias("_start")))
+            .select(group, "_part", start.alias("_start")))
     inside = Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (dealt.withColumn(name, F.coalesce(F.sum("_value").over(inside), F.lit(0)))
             .join(sums, [group, "_part"])
@@ -32,7 +34,9 @@ def running_total(df: DataFrame, group: str, order: list[str], value: str | Colu
 
 
 def in_slices(df: DataFrame, key: str, ties: str, circular: bool = False) -> DataFrame:
-    """Deal rows into slices of consecutive ``key`` values, sorted within each partition by slice, ``place``, ``key`` and ``ties``.
+    """Deal rows into slices of consecutive ``key`` values.
+
+    Partitions are sorted by slice, ``place``, ``key`` and ``ties``.
 
     Each slice also gets the rows next to its two ends, so that a pass over a
     partition sees every row's neighbours.  Such a guest has the ``place`` -1

@@ -45,12 +45,15 @@ class WordTokens:
         self.words, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _tokenize(self, words: list[str]) -> list[np.ndarray]:
         """Ids of each word; many words are tokenized as one text with borders between them."""
-        found = np.array(self.tokenizer.encode_batch_fast([f" {_BORDER} ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        found = self._encode([f" {_BORDER} ".join(words)])[0]
         borders = np.flatnonzero(found == self.border[0])
         if len(self.border) > 1 or len(borders) != len(words) - 1:  # a word holds the border itself
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return self._encode(words)
         return [part[k > 0:] for k, part in enumerate(np.split(found, borders))]
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
@@ -58,8 +61,9 @@ class WordTokens:
         size = np.array([len(ids) for ids in new], np.int64)
         begin = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, *new])
-        order = np.argsort(known := np.concatenate([self.words, hashes]))
-        self.words, self.begin, self.size = known[order], np.concatenate([self.begin, begin])[order], np.concatenate([self.size, size])[order]
+        order = np.argsort(np.concatenate([self.words, hashes]))
+        self.words, self.begin, self.size = (
+            np.concatenate(pair)[order] for pair in ((self.words, hashes), (self.begin, begin), (self.size, size)))
 
     def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -200,7 +204,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, t
             for (size, pieces), group in zip(sequences, groups):
                 offset = 0
                 for (doc_id, ids), start, length in pieces:
-                    out.append((doc_id, start, ids[start:start + length].tobytes(), len(ids), sequence_id, offset, size, step_id + group))
+                    piece = ids[start:start + length].tobytes()
+                    out.append((doc_id, start, piece, len(ids), sequence_id, offset, size, step_id + group))
                     offset += length
                 sequence_id += 1
             step_id += max(groups) + 1

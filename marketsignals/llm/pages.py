@@ -27,17 +27,19 @@ PAGES_PER_BATCH = 1000
 #: Elements that never hold main text.
 ASIDE = {"nav", "footer", "aside", "form", "dialog"}
 MAIN = {"article", "main"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
-          "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
+          "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
+          "u", "var", "wbr"}
 SPACING = {"br", "td", "th"}
 #: Elements that end where the next of their kind begins.
 OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Words in an element's class, id or role that mark it as no main text.
-ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
-               "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation",
-               "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor",
-               "sponsored", "subscribe", "widget"}
+ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
+               "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login",
+               "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
+               "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
+               "widget"}
 
 
 def blocks(page: str) -> list[tuple[str, bool, bool]]:
@@ -160,8 +162,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     address = F.coalesce("url", F.lit(""))
     host = F.lower(F.regexp_extract(address, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract(address, r"^(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1)
-    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"),
-                         F.concat_ws("\u0001", host, path, F.lpad(F.coalesce(F.col("page_id").cast("string"), F.lit("")), 20, "0")).alias("address"))
+    last = F.lpad(F.coalesce(F.col("page_id").cast("string"), F.lit("")), 20, "0")
+    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
+                         F.coalesce("html", F.lit("")).alias("html"), host.alias("host"),
+                         F.concat_ws("\u0001", host, path, last).alias("address"))
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
     return (in_slices(keyed, "address", ties="html").select("page_id", "url", "html", "host", "slice", "place")
             .mapInArrow(extract, "page_id long, url string, text string, n_chars long"))

@@ -77,14 +77,16 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
                 pair[inner - 1] = False
                 for low in (0, 8):
                     part = hashes >> np.uint64(low)
-                    cell, sign = (part & np.uint64(DIMENSIONS - 1)).astype(np.int64), 1.0 - 2.0 * (part >> np.uint64(6) & np.uint64(1)).astype(float)
+                    cell = (part & np.uint64(DIMENSIONS - 1)).astype(np.int64)
+                    sign = 1.0 - 2.0 * (part >> np.uint64(6) & np.uint64(1)).astype(float)
                     for here, there in ((slice(None, -1), slice(1, None)), (slice(1, None), slice(None, -1))):
                         total += np.bincount((word[here] + cell[there])[pair], sign[there][pair], len(total))
         table = total.reshape(-1, DIMENSIONS)
         seen = np.flatnonzero(table.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(table[seen, k]) for k in range(DIMENSIONS))], ["word", *columns])
+        yield pa.record_batch({"word": pa.array(seen), **{c: pa.array(table[seen, k]) for k, c in enumerate(columns)}})
 
-    sums = (docs.select("text").where("text is not null").mapInArrow(add, f"word long, {', '.join(f'{c} double' for c in columns)}")
+    sums = (docs.select("text").where("text is not null")
+            .mapInArrow(add, ", ".join(["word long", *(f"{c} double" for c in columns)]))
             .groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).toPandas())
     vectors = np.zeros((1 << WORD_BITS, DIMENSIONS), np.float32)
     vectors[sums["word"].to_numpy(int)] = sums[columns].to_numpy()
@@ -113,7 +115,8 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 def train(x: np.ndarray, y: np.ndarray, epochs: int = 40, batch: int = 256, rate: float = 3e-3, seed: int = 3) -> tuple:
     """Weights of a two-layer network for 0/1 labels, by Adam on the log loss."""
     rng = np.random.default_rng(seed)
-    layers = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(())]
+    layers = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN),
+              rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(())]
     first, second, step = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers], 0
     for _ in range(epochs):
         order = rng.permutation(len(x))
@@ -126,7 +129,8 @@ def train(x: np.ndarray, y: np.ndarray, epochs: int = 40, batch: int = 256, rate
             for k, gradient in enumerate((xs.T @ back, back.sum(axis=0), hidden.T @ error, error.sum())):
                 first[k] = 0.9 * first[k] + 0.1 * gradient
                 second[k] = 0.999 * second[k] + 0.001 * gradient ** 2
-                layers[k] = layers[k] - rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
+                move = (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
+                layers[k] = layers[k] - rate * move
     return tuple(layers)
 
 
@@ -137,7 +141,7 @@ def calibrate(out: np.ndarray, y: np.ndarray) -> float:
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> QualityModel:
-    """Learn word vectors from all of ``docs`` (doc_id, text) and the network from those with ``labels`` (doc_id, quality).
+    """Learn word vectors from all of ``docs`` (doc_id, text) and the network from ``labels`` (doc_id, quality).
 
     Rows without a label teach nothing.  At most about ``max_rows`` labelled rows
     are used, chosen by a hash of doc_id; every fifth calibrates the
@@ -148,13 +152,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> Quality
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _pool(batch.column(0), words).astype("<f4")
-            yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in x], pa.binary()), batch.column(1), batch.column(2)], ["x", "quality", "doc_id"])
+            yield pa.record_batch({"x": pa.array([v.tobytes() for v in x], pa.binary()), "quality": batch.column(1),
+                                   "doc_id": batch.column(2)})
 
     rows = (labelled_texts(docs, labels, "quality", max_rows)
-            .select("text", F.col("quality").cast("double").alias("quality"), F.col("doc_id").cast("long").alias("doc_id"))
+            .selectExpr("text", "cast(quality as double) as quality", "cast(doc_id as long) as doc_id")
             .mapInArrow(pool, "x binary, quality double, doc_id long").orderBy("doc_id", "x").toPandas())
     if rows.empty:
-        return QualityModel(words, np.zeros(DIMENSIONS), np.ones(DIMENSIONS), (np.zeros((DIMENSIONS, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0), 1.0)
+        undecided = np.zeros((DIMENSIONS, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0
+        return QualityModel(words, np.zeros(DIMENSIONS), np.ones(DIMENSIONS), undecided, 1.0)
     x, y = np.frombuffer(b"".join(rows["x"]), "<f4").reshape(-1, DIMENSIONS).astype(float), rows["quality"].to_numpy()
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     x, held = (x - mean) / spread, np.arange(len(x)) % 5 == 4

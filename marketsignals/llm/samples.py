@@ -18,7 +18,8 @@ def bounded_sample(labelled: DataFrame, key: str, rows: int = MAX_FIT_ROWS) -> D
     return labelled.where(F.pmod(F.xxhash64(F.lit("fit"), key), F.lit(1 << 30)) < int(rows / n * (1 << 30)))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int = MAX_FIT_ROWS, once: bool = False) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int = MAX_FIT_ROWS,
+                   once: bool = False) -> DataFrame:
     """Texts of ``docs`` (doc_id, text) with their ``label`` from ``labels``: doc_id, text and label.
 
     Rows of ``labels`` without a label, and those beyond ``rows`` (see
@@ -29,5 +30,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int = M
     texts = docs.select("doc_id", "text")
     if once:
         first = F.min_by(F.struct("doc_id", label), "doc_id")
-        few = (texts.join(F.broadcast(few), "doc_id").groupBy(F.xxhash64("text"), F.length("text")).agg(first.alias("first")).select("first.*"))
+        few = (texts.join(F.broadcast(few), "doc_id").groupBy(F.xxhash64("text"), F.length("text"))
+               .agg(first.alias("first")).select("first.*"))
     return texts.join(F.broadcast(few), "doc_id")

@@ -13,8 +13,9 @@ RACKS_PER_REGION = 3
 
 def shard_tree(shards: int) -> list[dict]:
     """Shards 0 to ``shards`` - 1 of weight 1, filled rack by rack and region by region."""
-    return [{"shard": s, "rack": s // SHARDS_PER_RACK, "region": s // (SHARDS_PER_RACK * RACKS_PER_REGION), "weight": 1.0}
-            for s in range(shards)]
+    racks = [s // SHARDS_PER_RACK for s in range(shards)]
+    return [{"shard": s, "rack": rack, "region": rack // RACKS_PER_REGION, "weight": 1.0}
+            for s, rack in enumerate(racks)]
 
 
 def place(df: DataFrame, key: str, tree: list[dict], name: str = "shard") -> DataFrame:

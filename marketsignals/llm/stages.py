@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     The languages are learned from the documents' own ``lang`` column."""
     model = language.fit(docs)
     return (docs.withColumn("stage_found", language.identify("text", model))
-            .where((F.col("stage_found.lang") != language.UNDETERMINED) & ~F.col("stage_found.ambiguous")).drop("stage_found"))
+            .where((F.col("stage_found.lang") != language.UNDETERMINED) & ~F.col("stage_found.ambiguous"))
+            .drop("stage_found"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Of rows that share a doc_id one stays.  Rows without a doc_id can't be
     referred to by later stages and go."""
     dropped = near_text.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.where("doc_id is not null").join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    return (docs.where("doc_id is not null").join(dropped.distinct(), "doc_id", "left_anti")
+            .select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,11 +56,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     it; a pass that takes only some of its blocks returns it in as many pieces
     as they leave, each with the words of adjoining blocks."""
     placed, pieces = mixing.mix_sources(docs)
-    runs = (pieces.join(placed.select("source_no", "position", F.col("source").alias("stage_source"), "size").where("size > 0"), ["source_no", "position"])
-            .groupBy("doc_id", "stage_source", "size", "round")
+    sources = placed.select("source_no", F.col("source").alias("stage_source")).distinct()
+    runs = (pieces.join(F.broadcast(sources), "source_no")  # one row per source
+            .groupBy(F.col("doc_id").alias("stage_id"), "stage_source", "position", "round")
             .agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("parts"))
-            .groupBy("doc_id", "stage_source", "size").agg(F.collect_list("parts").alias("stage_rounds")))
-    taken = docs.join(runs.withColumnRenamed("size", "stage_size"), (docs["doc_id"] == runs["doc_id"]) & docs["source"].eqNullSafe(runs["stage_source"])).drop(runs["doc_id"])
+            .groupBy("stage_id", "stage_source", "position").agg(F.collect_list("parts").alias("stage_rounds")))
+    taken = docs.join(runs, (F.col("doc_id") == F.col("stage_id")) & F.col("source").eqNullSafe(F.col("stage_source")))
     return (taken.withColumn("text", F.explode(_cut("text", "stage_rounds")))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
@@ -83,8 +86,10 @@ def _cut(text: str, rounds: str) -> Column:
                         else:
                             spans.append([p["start"], p["start"] + p["length"]])
                     for start, end in spans:
-                        whole = start == 0 and end == b - a
-                        found.append(raw[offsets[k] if whole else starts[a + start]:offsets[k + 1] if whole else ends[a + end - 1]].decode())
+                        cut = slice(starts[a + start], ends[a + end - 1])
+                        if start == 0 and end == b - a:  # the whole text, with its white space at both ends
+                            cut = slice(offsets[k], offsets[k + 1])
+                        found.append(raw[cut].decode())
                 out.append(found)
         return pa.array(out, pa.list_(pa.string()))
 

@@ -95,7 +95,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """For each text the hashes of its runs of ``width`` words; a shorter text is one run, one without words has none."""
+    """For each text the hashes of its runs of ``width`` words.
+
+    A shorter text is one run, and one without words has none."""
     runs = words.copy()
     for k in range(1, width):
         runs[:-k or None] = mix(runs[:-k or None] * np.uint64(_BASE) + words[k:])

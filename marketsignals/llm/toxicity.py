@@ -98,7 +98,7 @@ def evidence(found: list[tuple[int, int, float]], tokens: int) -> float:
     return float(sum(max(0.0, s - np.log(tokens)) for _, _, s in found))
 
 
-def _passages(texts: pa.Array, units: np.ndarray, scores: np.ndarray, cost: float) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
+def _passages(texts: pa.Array, units: np.ndarray, scores: np.ndarray, cost: float) -> Iterator[tuple[int, list]]:
     """Number of words and the segments of each text."""
     maybe = np.zeros(1 << 16, bool)
     maybe[units & np.uint64(0xFFFF)] = True
@@ -122,8 +122,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> Tox
     The score of a word, or word beginning, is the log-odds of its share among
     the words of toxic texts against that in other texts, under a Dirichlet
     prior that follows its overall share.  Repeats of a word within a text count
-    once.  Only units with significant log-odds are kept.  A logistic curve over the labelled texts' evidence turns it into
-    a probability."""
+    once.  Only units with significant log-odds are kept.  A logistic curve over
+    the labelled texts' evidence turns it into a probability."""
     rows = labelled_texts(docs, labels, "toxic", max_rows, once=True).select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,16 +139,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> Tox
             flat = np.concatenate(seen)
             units, at = np.unique(flat, return_inverse=True)
             in_toxic = np.bincount(at, np.repeat(toxic, [len(s) for s in seen]), len(units)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(units.view(np.int64)), pa.array(in_toxic), pa.array(np.bincount(at, minlength=len(units)))],
-                                             ["unit", "toxic", "n"])
+            yield pa.record_batch({"unit": pa.array(units.view(np.int64)), "toxic": pa.array(in_toxic),
+                                   "n": pa.array(np.bincount(at, minlength=len(units)))})
 
-    counts = materialize(rows.mapInArrow(count, "unit long, toxic long, n long").groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
-    total = counts.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("toxic", "n")]
+    counts = materialize(rows.mapInArrow(count, "unit long, toxic long, n long").groupBy("unit").agg(*sums))
+    total = counts.agg(*sums).first()
     in_toxic, elsewhere = total["toxic"] + PRIOR, total["n"] - total["toxic"] + PRIOR
     prior = 0.5 + PRIOR * F.col("n") / max(1, total["n"])
     one, other = F.col("toxic") + prior, F.col("n") - F.col("toxic") + prior
-    counted = (counts.where("toxic > 1").withColumn("score", F.log(one / (in_toxic - one)) - F.log(other / (elsewhere - other)))
-               .where((F.col("score") > MIN_SCORE) & (F.col("score") > MIN_Z * F.sqrt(1 / one + 1 / other))).select("unit", "score", (F.col("score") * other / elsewhere).alias("chance")).toPandas())
+    log_odds = F.log(one / (in_toxic - one)) - F.log(other / (elsewhere - other))
+    telling = (log_odds > MIN_SCORE) & (log_odds > MIN_Z * F.sqrt(1 / one + 1 / other))
+    counted = (counts.where("toxic > 1").where(telling)
+               .select("unit", log_odds.alias("score"), (log_odds * other / elsewhere).alias("chance")).toPandas())
     units = counted["unit"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(units)
     units, scores = units[order], counted["score"].to_numpy(float)[order]
@@ -160,12 +163,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> Tox
             found = [round(evidence(s, n), 1) for n, s in _passages(batch.column(0), units, scores, cost)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], ["evidence", "toxic"])
 
-    bins = rows.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(weigh, "evidence double, toxic int").groupBy("evidence", "toxic").count().toPandas()
+    bins = (rows.selectExpr("text", "cast(toxic as int) as toxic").mapInArrow(weigh, "evidence double, toxic int")
+            .groupBy("evidence", "toxic").count().toPandas())
     return ToxicityModel(units, scores, cost, *_logistic(bins))
 
 
 def _logistic(bins: pd.DataFrame) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through counted (evidence, toxic) pairs, by Newton's method with a weak prior."""
+    """Slope and offset of the logistic curve through counted (evidence, toxic) pairs.
+
+    Newton's method, with a weak prior towards 0."""
     x = np.stack([bins["evidence"].to_numpy(float), np.ones(len(bins))], axis=1)
     y, n = bins["toxic"].to_numpy(float), bins["count"].to_numpy(float)
     w = np.array([0.0, -1.0])
@@ -188,6 +194,7 @@ def score(text: str | Column, model: ToxicityModel) -> Column:
         x = np.array([evidence(s, n) for n, s in found])
         passages = [[{"first": a, "last": b, "score": s} for a, b, s in segs] for _, segs in found]
         kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("score", pa.float64())]))
-        return pa.StructArray.from_arrays([pa.array(1 / (1 + np.exp(-(model.slope * x + model.offset)))), pa.array(passages, kind)], ["score", "passages"])
+        chance = 1 / (1 + np.exp(-(model.slope * x + model.offset)))
+        return pa.StructArray.from_arrays([pa.array(chance), pa.array(passages, kind)], ["score", "passages"])
 
     return of.asNondeterministic()(text)

@@ -23,7 +23,8 @@ def brute_components(texts, width, percent):
         w = (value or "").lower().split()
         sets[key] = {tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
     low = {k: k for k in texts}
-    links = [(a, b) for a in texts for b in texts if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and sets[b]]
+    links = [(a,
+              b) for a in texts for b in texts if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and sets[b]]
     for _ in texts:
         for a, b in links:
             low[a] = low[b] = min(low[a], low[b])
@@ -41,7 +42,8 @@ def test_near_duplicates_match_all_pairs(spark):
     for k in range(60, 80, 2):
         texts[k] = words(rng, 30)
         texts[k + 1] = texts[k] + " " + words(rng, rng.randint(0, 6))
-    rows = near_text.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), width=3, percent=85).collect()
+    rows = near_text.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), width=3,
+                                     percent=85).collect()
     low, sizes = brute_components(texts, 3, 85)
     assert {r.doc_id: r.component_id for r in rows} == low
     assert {r.doc_id: r.n_shingles for r in rows} == sizes
@@ -56,8 +58,11 @@ def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     x = [rng.normal(size=16) for _ in range(60)]
     x += [x[0] + rng.normal(size=16) * 0.05 for _ in range(40)] + [x[1]] * 5 + [x[2] * 3]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(200, None), (201, [0.0] * 16), (202, [float("nan")] * 16), (203, [None] * 16), (204, [1.0])]
-    got = {r.vec_id: r for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), references=32).collect()}
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(200, None), (201, [0.0] * 16), (202, [float("nan")] * 16),
+                                                         (203, [None] * 16), (204, [1.0])]
+    got = {r.vec_id: r for r in near_vectors.near_vectors(spark.createDataFrame(rows,
+                                                                                "vec_id long, embedding array<double>"),
+                                                                                references=32).collect()}
     unit = np.array(x) / np.linalg.norm(x, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
     assert [got[i].n_links for i in range(len(x))] == (linked.sum(axis=1) - 1).tolist()
@@ -77,8 +82,11 @@ def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     letters = {"xx": "abcde", "yy": "klmno", "zz": "uvwäö"}  # made-up languages
     rows = [(i, words(rng, 1 + i % 30, letters[lang]), lang) for i, lang in enumerate(["xx", "yy", "zz"] * 60)]
-    df = spark.createDataFrame(rows + [(900, None, "xx"), (901, "12 !?", "yy"), (902, words(rng, 9, "klmno"), None)], "doc_id long, text string, lang string")
-    got = {r.doc_id: r.found for r in df.select("doc_id", language.identify("text", language.fit(df.where("doc_id % 2 = 0"))).alias("found")).collect()}
+    df = spark.createDataFrame(rows + [(900, None, "xx"), (901, "12 !?", "yy"), (902, words(rng, 9, "klmno"), None)],
+                               "doc_id long, text string, lang string")
+    got = {r.doc_id: r.found for r in df.select("doc_id",
+                                                language.identify("text", language.fit(df.where("doc_id % 2 = 0")))
+                                                .alias("found")).collect()}
     assert sum(got[i].lang == lang for i, _, lang in rows) > 175 and got[902].lang == "yy"
     assert [got[i].lang for i in (900, 901)] == ["und", "und"] and all(0 <= f.score <= 1 for f in got.values())
     nothing = language.fit(df.where("false"))
@@ -118,7 +126,8 @@ def test_toxic_texts_are_found_in_texts_not_learned_from(spark):
 
 def test_quality_is_learned_and_calibrated(spark):
     rng = random.Random(3)
-    rows = [(i, " ".join(w + "###" * (i % 2) for w in words(rng, rng.randint(1, 40)).split()), 1 - i % 2) for i in range(600)]
+    rows = [(i, " ".join(w + "###" * (i % 2) for w in words(rng, rng.randint(1, 40)).split()),
+             1 - i % 2) for i in range(600)]
     df = spark.createDataFrame(rows + [(900, None, None), (901, "", 1)], "doc_id long, text string, quality int")
     model = quality.fit(df, df.where("doc_id % 3 > 0"))
     got = {r.doc_id: r.s for r in df.select("doc_id", quality.score("text", model).alias("s")).collect()}
@@ -134,11 +143,14 @@ def test_targets_share_all_words_and_respect_the_limit():
 
 def test_mix_takes_the_targets_and_repeats_itself(spark):
     rng = random.Random(5)
-    rows = [(i, words(rng, rng.randint(0, 50)) if i % 9 else None, "hot" if i % 3 else rng.choice(["a", "b", None])) for i in range(300)]
+    rows = [(i, words(rng, rng.randint(0, 50)) if i % 9 else None,
+             "hot" if i % 3 else rng.choice(["a", "b", None])) for i in range(300)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
     docs, pieces = mixing.mix_sources(df, block_words=8, shard_blocks=100)
     found = pieces.collect()
-    assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.mix_sources(df.repartition(2), block_words=8, shard_blocks=100)[1].collect()))
+    assert sorted(map(tuple, found)) == sorted(map(tuple,
+                                                   mixing.mix_sources(df.repartition(2), block_words=8,
+                                                                      shard_blocks=100)[1].collect()))
     size = {i: len((t or "").split()) for i, t, _ in rows}
     source, taken, used = {i: s for i, _, s in rows}, Counter(), defaultdict(Counter)
     for p in found:
@@ -179,7 +191,8 @@ def test_packed_sequences_give_back_all_ids(spark, tokenizer_file):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file)
     texts = {1: "It's a test", 2: None, 3: "", 4: "x Ä \x01 <|endoftext|> \x01", 5: "word 12 " * 900}
-    rows = packing.pack_documents(spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(2), tokenizer_file).collect()
+    rows = packing.pack_documents(spark.createDataFrame([*texts.items()], "doc_id long, text string")
+                                  .repartition(2), tokenizer_file).collect()
     for i, text in texts.items():
         ids = b"".join(r.ids for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i)
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
@@ -192,7 +205,8 @@ def test_packed_sequences_give_back_all_ids(spark, tokenizer_file):
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     df = spark.range(4000).union(spark.createDataFrame([(None,)] * 2, "id long"))
     for n in (1, 5, 24):
-        placed = sharding.place(sharding.place(df, "id", sharding.shard_tree(n)), "id", sharding.shard_tree(n + 1), "grown").collect()
+        placed = sharding.place(sharding.place(df, "id", sharding.shard_tree(n)), "id", sharding.shard_tree(n + 1),
+                                "grown").collect()
         assert all(r.shard == r.grown or r.grown == n for r in placed) and {r.shard for r in placed} == set(range(n))
     sizes = Counter(r.shard for r in placed)
     assert max(sizes.values()) < 2 * min(sizes.values())
@@ -225,8 +239,10 @@ def test_pages_without_an_article_lose_lines_that_neighbours_share(spark):
     rows = [(1, "http://h.example/a/1", page("First text with more words than the lines that are shared by all pages")),
             (2, "http://h.example/a/2?q=1", page("Second text, it also has more words than the lines that are shared")),
             (3, "http://other.example/a", page("Lonely")), (4, None, None),
-            (5, "http://h.example/b", "<p>A copy of a longer text</p>"), (6, "http://h.example/b", "<p>A copy of a longer text</p>")]
-    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+            (5, "http://h.example/b", "<p>A copy of a longer text</p>"),
+            (6, "http://h.example/b", "<p>A copy of a longer text</p>")]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows,
+                                                                               "page_id long, url string, html string")).collect()}
     assert got[1].startswith("First text") and "\n" not in got[1] and "\n" not in got[2]
     assert got[3].count("\n") == 2 and got[4] == "" and got[5] == got[6] == "A copy of a longer text"
 
@@ -239,9 +255,11 @@ def test_common_lines_keep_their_order():
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     rng = random.Random(7)
     rows = [(i, words(rng, 80), "en", f"s{i % 3}", None) for i in range(90)]
-    rows += [(100, None, "en", "s1", 0), (101, "...", None, None, 3), (102, rows[0][1], "en", "s1", 1), (102, rows[0][1], "en", "s1", 1)]
+    rows += [(100, None, "en", "s1", 0), (101, "...", None, None, 3), (102, rows[0][1], "en", "s1", 1),
+             (102, rows[0][1], "en", "s1", 1)]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 as stage_found", "2 as size")
-    spark.createDataFrame([(i, 0) for i in range(50)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(i, 0) for i in range(50)],
+                          "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     for stage in (stages.keep_known_languages, stages.drop_toxic, stages.drop_near_duplicates, stages.mix_sources):
         kept = stage(spark, docs, str(tmp_path))
         if stage is not stages.keep_known_languages:

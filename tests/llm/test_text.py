@@ -32,7 +32,8 @@ def test_shingles_of_short_texts_are_the_whole_text():
     assert a.tolist() == b.tolist() != c.tolist() and len(a) == 1 and len(d) == 0
 
 
-@pytest.mark.parametrize("links", [[], [(1, 2)], [(i, i + 1) for i in range(40)], [(0, i) for i in range(1, 60)] + [(70, 71), (71, 71), (None, 3)]])
+@pytest.mark.parametrize("links", [[], [(1, 2)], [(i, i + 1) for i in range(40)],
+                                   [(0, i) for i in range(1, 60)] + [(70, 71), (71, 71), (None, 3)]])
 def test_components_match_union_find(spark, links):
     got = {r[0]: r[1] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     low = {x: x for pair in links for x in pair if None not in pair}
