@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.llm.samples import MAX_FIT_ROWS, bounded_sample
-from marketsignals.llm.text import slices
+from marketsignals.llm.text import lower_parts, slices
 
 UNDETERMINED = "und"
 GRAM_BITS = 15
 AMBIGUOUS_BELOW = 0.05
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 # Lower-case letters and all bytes of non-ASCII characters keep their value; the rest is a word border.
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123], _LETTERS[128:] = np.arange(97, 123), np.arange(128, 256)
@@ -51,9 +51,8 @@ def codewords(n: int, seed: int = 5) -> np.ndarray:
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of the 3 bytes around every letter, by slices of texts, and the first one of each text."""
     edge, after, glue = (pa.scalar(s, pa.large_string()) for s in (" ", "  ", ""))
-    lower = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    padded = pc.binary_join_element_wise(edge, lower, after, glue)
-    for _, data, offsets in slices(padded, _SLICE):
+    padded = (pc.binary_join_element_wise(edge, part, after, glue) for part in lower_parts(texts))
+    for _, data, offsets in chain.from_iterable(slices(part, _SLICE) for part in padded):
         b = _LETTERS[data].astype(np.uint32)
         triple = b[:-2] << 16 | b[1:-1] << 8 | b[2:]
         # Grams that start at a text's last two bytes reach into the next text; both are borders.

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,8 @@ NEAREST = 6
 SHARED = 2
 #: Vectors of an inverted list that one task compares with as many others.
 BLOCK = 1024
+#: What tells the parts of the inverted lists apart: the list and the two blocks that are compared.
+PART = ["key", "low", "high"]
 
 
 def _spread_out(vectors: np.ndarray, n: int) -> np.ndarray:
@@ -44,23 +45,21 @@ def _combination_keys(nearest: np.ndarray, references: int) -> np.ndarray:
     return np.stack(keys, axis=1) if keys else np.zeros((len(nearest), 0), np.int64)
 
 
-def _links(block: pd.DataFrame, other: bool, similarity: float, references: int) -> pd.DataFrame:
-    """Links found in one inverted list: per vector their number (with copies) and a vector that it is connected to.
+def _links(block: dict[str, np.ndarray], similarity: float, references: int) -> tuple[np.ndarray, ...] | None:
+    """Links found in one part of an inverted list: vectors, their number of links (with copies) and a connected vector.
 
     Two vectors may meet in several lists; the list of their smallest common key counts the link."""
-    x = np.stack(block["unit"].to_numpy())
-    i, j = np.nonzero(np.triu(x @ x.T >= similarity, 1))
-    keys = _combination_keys(np.stack(block["nearest"].to_numpy()), references)
-    if not keys.shape[1]:
-        keys = np.zeros((len(block), 1), np.int64)
-    if other:
-        half = block["half"].to_numpy()
-        i, j = i[half[i] != half[j]], j[half[i] != half[j]]
-    shared = (keys[i][:, :, None] == keys[j][:, None, :]).any(axis=2)
-    common = np.where(shared, keys[i], np.iinfo(np.int64).max).min(axis=1)
-    first = common == block["key"].iloc[0]
-    i, j = i[first], j[first]
-    node, copies = block["node"].to_numpy(), block["copies"].to_numpy()
+    i, j = np.nonzero(np.triu(block["unit"] @ block["unit"].T >= similarity, 1))
+    if block["low"][0] != block["high"][0]:  # two halves that are compared with each other only
+        i, j = (side[block["half"][i] != block["half"][j]] for side in (i, j))
+    if not len(i):
+        return None
+    keys = _combination_keys(block["nearest"], references)
+    if keys.shape[1]:
+        shared = (keys[i][:, :, None] == keys[j][:, None, :]).any(axis=2)
+        first = np.where(shared, keys[i], np.iinfo(np.int64).max).min(axis=1) == block["key"][0]
+        i, j = i[first], j[first]
+    node, copies = block["node"], block["copies"]
     links = np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))
     root = np.arange(len(node))
     while True:
@@ -72,7 +71,33 @@ def _links(block: pd.DataFrame, other: bool, similarity: float, references: int)
             break
         root = low
     found = links > 0
-    return pd.DataFrame({"node": node[found], "links": links[found].astype(np.int64), "peer": node[root[found]]})
+    return node[found], links[found].astype(np.int64), node[root[found]]
+
+
+def _numpy(rows: pa.Table) -> dict[str, np.ndarray]:
+    """Columns as arrays; a column of lists of one length becomes a matrix."""
+    return {name: column.combine_chunks().flatten().to_numpy().reshape(len(rows), -1) if pa.types.is_list(column.type)
+            else column.to_numpy() for name, column in zip(rows.column_names, rows.columns)}
+
+
+def _compare(batches: Iterator[pa.RecordBatch], similarity: float, references: int) -> Iterator[pa.RecordBatch]:
+    """Find the links in lists that follow one another, sorted by key, low and high."""
+    held = None  # the last part of a list so far, which may go on in the next batch
+    for batch in chain(batches, [None]):
+        parts = [b for b in (held, batch) if b is not None and len(b)]
+        if not parts:
+            continue
+        rows = pa.Table.from_batches(parts)
+        columns = _numpy(rows)
+        place = np.stack([columns[c] for c in PART])
+        starts = np.flatnonzero(np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0)))
+        ends = np.append(starts[1:], len(rows))
+        if batch is not None:
+            held = rows.slice(starts[-1]).combine_chunks().to_batches()[0]
+            starts, ends = starts[:-1], ends[:-1]
+        found = [_links({n: c[a:b] for n, c in columns.items()}, similarity, references) for a, b in zip(starts, ends)]
+        if found := [f for f in found if f]:
+            yield pa.record_batch({n: np.concatenate(c) for n, c in zip(("node", "links", "peer"), zip(*found))})
 
 
 def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, references: int | None = None) -> DataFrame:
@@ -139,10 +164,10 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, references:
               .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .withColumn("low", F.least("half", "partner")).withColumn("high", F.greatest("half", "partner")))
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        return _links(block, bool(block["low"].iloc[0] != block["high"].iloc[0]), similarity, references)
-
-    found = materialize(listed.groupBy("key", "low", "high").applyInPandas(compare, "node long, links long, peer long"))
+    found = materialize(listed.select("unit", "node", "copies", "nearest", "half", *PART)
+                        .repartition(*PART).sortWithinPartitions(*PART)
+                        .mapInArrow(lambda batches: _compare(batches, similarity, references),
+                                    "node long, links long, peer long"))
     groups = connected_components(found.select("node", "peer"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = nodes.join(counts, "node", "left").join(groups, "node", "left")

@@ -19,8 +19,8 @@ from marketsignals.llm.text import slices, span_hashes, word_spans
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
 STEP_TOKENS = 1 << 18
-_TOKENIZE_BYTES = 1 << 22
-_MAX_WORDS = 1 << 20
+_BATCH_ROWS = 1000
+_MAX_WORDS = 1 << 19
 _BORDER = "\x01"
 
 PIECES = ("doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -67,7 +67,7 @@ class WordTokens:
 
     def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        for _, data, offsets in slices(texts, _TOKENIZE_BYTES):
+        for _, data, offsets in slices(texts):
             starts, ends, firsts = word_spans(data, offsets)
             words, seen, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
             if len(new := np.flatnonzero(~np.isin(words, self.words, assume_unique=True))):
@@ -213,7 +213,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, t
             names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step_id"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
-        for batch in batches:
+        for batch in (b.slice(at, _BATCH_ROWS) for b in batches for at in range(0, len(b), _BATCH_ROWS)):
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokens.of(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id))
                 packer.add((doc_id, ids), len(ids))

@@ -17,7 +17,7 @@ WORD_BITS = 13
 DIMENSIONS = 32
 HIDDEN = 32
 FIT_ROWS = 40_000
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 _KIND = np.full(256, 3, np.uint8)  # punctuation
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
 _KIND[65:91] = _KIND[97:123] = _KIND[128:] = 1

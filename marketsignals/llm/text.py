@@ -48,6 +48,12 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _TABLES["up"], _TABLES["down"]
 
 
+def lower_parts(texts: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
+    """The texts in lower case, a few hundred at a time, so that copies of them stay small; a null text is empty."""
+    for at in range(0, len(texts), rows):
+        yield pc.utf8_lower(pc.fill_null(texts.slice(at, rows).cast(pa.large_string()), ""))
+
+
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a string column; a null text is empty."""
     column = pc.fill_null(texts, "").cast(pa.large_string())

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.llm.samples import MAX_FIT_ROWS, labelled_texts
-from marketsignals.llm.text import slices, span_hashes, word_spans
+from marketsignals.llm.text import lower_parts, slices, span_hashes, word_spans
 from marketsignals.session import materialize
 
 #: Bytes of the word beginnings that are counted besides whole words, to catch inflected forms.
@@ -24,6 +24,7 @@ MIN_Z = 2.5
 MIN_SCORE = 1.5
 #: Share of toxic tokens in a toxic passage; other tokens lower the score of a segment that spans them.
 DENSITY = 0.01
+_SLICE = 1 << 20
 _TRIM = np.zeros(256, bool)
 _TRIM[[ord(c) for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
 
@@ -44,7 +45,7 @@ def _units(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each slice: hashes of every word and its beginnings (words x units), and each text's first word.
 
     Punctuation around a word is not part of it."""
-    for _, data, offsets in slices(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))):
+    for _, data, offsets in chain.from_iterable(slices(part, _SLICE) for part in lower_parts(texts)):
         starts, ends, firsts = word_spans(data, offsets)
         for _ in range(3):
             if len(starts):
