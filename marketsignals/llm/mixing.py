@@ -112,7 +112,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
     drawn = (spark.createDataFrame(shards, "out_shard int, source_no int, first_draw long, draws long")
              .repartition(F.col("out_shard"), F.col("source_no"))
              .withColumn("slot", F.explode(F.sequence(F.col("first_draw"), F.expr("first_draw + draws - 1"))))
-             .join(sources.select("source_no", "blocks", "step", "shift"), "source_no")
+             .join(F.broadcast(sources.select("source_no", "blocks", "step", "shift")), "source_no")  # a row per source
              .select("out_shard", "source_no", "slot",
                      F.floor(F.col("slot") / F.col("blocks")).alias("round"),
                      F.expr("cast((cast(slot % blocks as decimal(19)) * step + shift) % blocks as long) as block")))
