@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketsignals.models.forest import assemble
-from marketsignals.models.partitions import sized_for_fit
 from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
 
@@ -102,17 +101,13 @@ def oversample_minority(train: DataFrame, features: Sequence[str], label: str =
 
 
 # ----------------------------------------------------------------- boosting --
-def gbt_for(params: dict, label: str = "target", weight: str | None = "weight", seed: int = SEED,
-            max_iter: int | None = None) -> GBTClassifier:
+def gbt_for(params: dict, label: str = "target", weight: str | None = "weight", seed: int = SEED) -> GBTClassifier:
     """MLlib boosted trees for a parameter dict in the search-grid vocabulary.
 
     ``gamma`` is on a different scale from MLlib's minimum information gain
     and is not used; column sampling per tree becomes sampling per node.
     """
-    iters = int(params.get("n_estimators") or 100)
-    if max_iter:
-        iters = min(iters, max_iter)
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, seed=seed, maxIter=iters,
+    gbt = GBTClassifier(featuresCol="features", labelCol=label, seed=seed, maxIter=int(params.get("n_estimators") or 100),
                         maxDepth=int(params.get("max_depth") or 5), stepSize=float(params.get("learning_rate") or 0.1),
                         subsamplingRate=float(params.get("subsample") or 1.0),
                         featureSubsetStrategy=str(params.get("colsample_bytree") or "all"),
@@ -123,11 +118,15 @@ def gbt_for(params: dict, label: str = "target", weight: str | None = "weight",
 
 
 def fit_stress_classifier(train: DataFrame, features: Sequence[str], params: dict, label: str = "target",
-                          weighted: bool = True, keys: Sequence[str] = KEYS, **budget) -> GBTClassificationModel:
-    """Boosted trees for next-day stress, positives weighted by the class ratio."""
+                          weighted: bool = True, keys: Sequence[str] = KEYS,
+                          partitions: int | None = None) -> GBTClassificationModel:
+    """Boosted trees for next-day stress, positives weighted by the class ratio.
+
+    ``partitions`` merges a small table's partitions before the fit, which runs
+    a job per tree level with one task per partition."""
     data = with_class_weight(train, label, keys) if weighted else train
-    data = sized_for_fit(assemble(data.withColumn(label, F.col(label).cast("double")), features))
-    return gbt_for(params, label, "weight" if weighted else None, **budget).fit(data)
+    data = assemble(data.withColumn(label, F.col(label).cast("double")), features)
+    return gbt_for(params, label, "weight" if weighted else None).fit(data.coalesce(partitions) if partitions else data)
 
 
 def score_classifier(model: GBTClassificationModel, df: DataFrame, features: Sequence[str],
@@ -157,7 +156,7 @@ def sample_grid(n: int, seed: int = SEED, grid: dict = BOOST_GRID) -> list[dict]
 
 def tune_classifier(table: DataFrame, features: Sequence[str], n_iter: int = 25, folds: int = 5,
                     label: str = "target", seed: int = SEED, keys: Sequence[str] = KEYS, ts: str = "ts",
-                    balance: str = "weight", **budget):
+                    balance: str = "weight", partitions: int | None = None):
     """Random search scored by mean ROC AUC over expanding time folds.
 
     Each fold trains on all rows before its test block (oversampled inside
@@ -177,9 +176,9 @@ def tune_classifier(table: DataFrame, features: Sequence[str], n_iter: int = 25,
                 te = folded.filter((F.col("fold") == f) & (F.col("role") == "test"))
                 if balance == "smote":
                     tr = oversample_minority(tr, features, label, seed=seed, keys=keys).drop("synthetic")
-                    model = fit_stress_classifier(tr, features, cfg, label, weighted=False, keys=keys, **budget)
+                    model = fit_stress_classifier(tr, features, cfg, label, weighted=False, keys=keys, partitions=partitions)
                 else:
-                    model = fit_stress_classifier(tr, features, cfg, label, keys=keys, **budget)
+                    model = fit_stress_classifier(tr, features, cfg, label, keys=keys, partitions=partitions)
                 sc = score_classifier(model, te, features, keep=(*keys, ts, label)).select(
                     F.lit("cv").alias("run_id"), F.lit("cv").alias("feature_set"),
                     F.col(label).alias("label"), F.col("probability").alias("score"))
@@ -197,7 +196,7 @@ def tune_classifier(table: DataFrame, features: Sequence[str], n_iter: int = 25,
     scored = [r for r in rows if r[-2] is not None]
     best = max(scored, key=lambda r: (r[-2], -r[0])) if scored else rows[0]
     best_cfg = dict(zip(BOOST_GRID, best[1:1 + len(BOOST_GRID)]))
-    model = fit_stress_classifier(table, features, best_cfg, label, keys=keys, **budget)
+    model = fit_stress_classifier(table, features, best_cfg, label, keys=keys, partitions=partitions)
     return trials, model, best_cfg
 
 

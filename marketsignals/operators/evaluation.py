@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsignals.functions.columns import div
@@ -146,11 +146,11 @@ def best_f1_threshold(scores: DataFrame, group: Sequence[str] = SCORE_GROUP) ->
     return pts.groupBy(*group).agg(best.alias("b")).select(*group, "b.threshold", "b.f1", "b.precision", "b.recall")
 
 
-def classification_report(scores: DataFrame, threshold: float | None = None,
+def classification_report(scores: DataFrame, threshold: float | Column | None = None,
                           group: Sequence[str] = SCORE_GROUP) -> DataFrame:
     """Per class precision, recall, F1 and support; macro and weighted
     averages; accuracy.  score > 0.5 is positive by default, score >= t with
-    a threshold.  0 on a division by zero."""
+    a threshold, which may be a column.  0 on a division by zero."""
     group = list(group)
     pred = (F.col("score") > 0.5) if threshold is None else (F.col("score") >= threshold)
     y = F.col("label") == 1
@@ -179,6 +179,19 @@ def classification_report(scores: DataFrame, threshold: float | None = None,
                                                     F.col("support").cast("long").alias("support"))
 
 
+def holdout_threshold_report(scores: DataFrame) -> DataFrame:
+    """Report every feature set's validation and test scores at the threshold
+    with the highest F1 on its validation scores, over all runs and series.
+
+    Feature sets without a positive validation row are left out."""
+    validation = scores.filter(F.col("split") == "validation")
+    known = validation.groupBy("feature_set").agg(F.count_if(F.col("label") == 1).alias("n")).filter("n > 0").select("feature_set")
+    chosen = best_f1_threshold(validation, ["feature_set"]).join(known, "feature_set").select("feature_set", "threshold")
+    held = scores.filter(F.col("split").isin("validation", "test")).join(chosen, "feature_set")
+    return (classification_report(held, F.col("threshold"), ["feature_set", "split", "threshold"])
+            .select("feature_set", "split", "cls", "threshold", "precision", "recall", "f1", "support"))
+
+
 def compare_feature_sets(scores: DataFrame, margin: float = 1.05, base: str = "base",
                          semantic: str = "semantic") -> DataFrame:
     """Per run: semantic wins when its PR AUC is strictly above margin x base."""

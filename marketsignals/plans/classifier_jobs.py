@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsignals.models import boosting as B
+from marketsignals.models import store
 from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
 from marketsignals.plans import daily_jobs as DJ
@@ -15,9 +16,8 @@ from marketsignals.plans import features as FT
 from marketsignals.session import materialize, read_table, work_dir
 
 KEYS = ["series_id", "ts"]
-# Budget of the registered jobs: boosting rounds per fit and search draws.
-JOB_MAX_ITER = 20
-JOB_SEARCH_DRAWS = 3
+#: Partitions of the training table in a fit; a fit runs a job per tree level and round with a task for each.
+FIT_PARTITIONS = 1
 FEATURE_SETS = {"base": FT.BASE_FEATURES, "semantic": FT.BASE_FEATURES + FT.SEMANTIC_FEATURES}
 PARAM_SET = {"base": "baseline", "semantic": "semantic"}
 
@@ -42,73 +42,104 @@ def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.oversample_minority(train, FT.BASE_FEATURES).select("series_id", "synthetic", "target", "btc_return_1d")
 
 
-def _fit(spark, tables_dir, table, feature_set="base"):
-    train = table.filter(F.col("split") != "test")
-    return B.fit_stress_classifier(train, FEATURE_SETS[feature_set], xgb_params(spark, tables_dir, feature_set),
-                                   max_iter=JOB_MAX_ITER)
+def _fit(spark, tables_dir, train, feature_set="base"):
+    return B.fit_stress_classifier(train, FEATURE_SETS[feature_set], xgb_params(spark, tables_dir, feature_set), partitions=FIT_PARTITIONS)
 
 
 def fit_stress_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the train rows; class-1 probabilities of the test rows."""
     t = split_table(spark, tables_dir)
-    model = _fit(spark, tables_dir, t)
-    return B.score_classifier(model, t.filter(F.col("split") == "test"), FT.BASE_FEATURES,
-                              keep=(*KEYS, "target"))
+    model = _fit(spark, tables_dir, t.filter(F.col("split") != "test"))
+    return B.score_classifier(model, t.filter(F.col("split") == "test"), FT.BASE_FEATURES, keep=(*KEYS, "target"))
 
 
-def tune_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_classifier(spark: SparkSession, tables_dir: str, n_iter: int = 25) -> DataFrame:
     """Search trials (mean fold ROC AUC) on the train rows of the base set."""
     t = split_table(spark, tables_dir)
-    trials, _, _ = B.tune_classifier(t.filter(F.col("split") != "test"), FT.BASE_FEATURES,
-                                     n_iter=JOB_SEARCH_DRAWS, max_iter=JOB_MAX_ITER)
-    return trials
+    return B.tune_classifier(t.filter(F.col("split") != "test"), FT.BASE_FEATURES, n_iter=n_iter, partitions=FIT_PARTITIONS)[0]
 
 
-def score_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit, store and reload the classifier, then score every feature row."""
-    from pyspark.ml.classification import GBTClassificationModel
+def save_classifier(spark: SparkSession, path: str, params: DataFrame, models: dict, thresholds: dict) -> DataFrame:
+    """Store classifiers by feature set with their alarm thresholds in one bundle; returns the manifest."""
+    return store.save_model_bundle(spark, path, params, {
+        (PARAM_SET[fs], "xgb"): {"models": {1: model}, "features": FEATURE_SETS[fs], "threshold": thresholds.get(fs)}
+        for fs, model in models.items()}, {})
+
+
+def load_classifier(spark: SparkSession, path: str, feature_set: str) -> tuple:
+    """(model, features, threshold) of a stored classifier."""
+    entry = store.load_model_bundle(spark, path)["models"][(PARAM_SET[feature_set], "xgb")]
+    return entry["models"][1], entry["features"], entry["threshold"]
 
-    t = split_table(spark, tables_dir)
-    path = work_dir(spark, "classifier")
-    _fit(spark, tables_dir, t).write().overwrite().save(path)
-    model = GBTClassificationModel.load(path)
-    return B.score_classifier(model, t, FT.BASE_FEATURES)
+
+def score_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the classifier, store it in a bundle, load it and score every feature row."""
+    t, path = split_table(spark, tables_dir), work_dir(spark, "classifier")
+    model = _fit(spark, tables_dir, t.filter(F.col("split") != "test"))
+    save_classifier(spark, path, read_table(spark, tables_dir, "model_params"), {"base": model}, {})
+    model, features, _ = load_classifier(spark, path, "base")
+    return B.score_classifier(model, t, features)
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = split_table(spark, tables_dir)
-    path = work_dir(spark, "classifier")
-    _fit(spark, tables_dir, t, "semantic").write().overwrite().save(path)
-    out = B.split_counts(path, spark, FEATURE_SETS["semantic"])
-    return FT.public(out.withColumn("feature", F.when(F.col("feature") == "sem_eth_volatility_30d",
-                                                      F.lit("ETH_Volatility_30d")).otherwise(F.col("feature"))))
+    """The 25 features that the semantic classifier's trees split on most often."""
+    t, path = split_table(spark, tables_dir), work_dir(spark, "classifier")
+    _fit(spark, tables_dir, t.filter(F.col("split") != "test"), "semantic").write().overwrite().save(path)
+    return B.split_counts(path, spark, FEATURE_SETS["semantic"])
+
 
+def _thresholded(model, t: DataFrame, feature_set: str) -> tuple[DataFrame, float | None]:
+    """Scores of the validation and test rows, and the threshold with the highest F1 on the validation rows."""
+    scores = materialize(B.score_classifier(model, t.filter(F.col("split") != "train"), FEATURE_SETS[feature_set], keep=(*KEYS, "split", "target"))
+                         .select(F.lit("experiment").alias("run_id"), F.lit(feature_set).alias("feature_set"), *KEYS, "split",
+                                 F.col("target").alias("label"), F.col("probability").alias("score")))
+    best = EV.best_f1_threshold(scores.filter(F.col("split") == "validation")).first()
+    return scores, best and best["threshold"]
 
-def stress_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def stress_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each series' next day is a pure-stress day, from its newest panel day.
+
+    The semantic classifier and its threshold are fitted on the labelled past,
+    stored, and loaded from the bundle.  A series whose newest day lacks a
+    feature is left out."""
+    t, path = split_table(spark, tables_dir), work_dir(spark, "stress-outlook")
+    model = _fit(spark, tables_dir, t.filter(F.col("split") == "train"), "semantic")
+    save_classifier(spark, path, read_table(spark, tables_dir, "model_params"), {"semantic": model}, {"semantic": _thresholded(model, t, "semantic")[1]})
+    return outlook(DJ.labelled(spark, tables_dir), *load_classifier(spark, path, "semantic"))
+
+
+def outlook(labelled: DataFrame, model, features: list[str], threshold: float | None) -> DataFrame:
+    """Score the newest day of every series of a labelled panel that has all features."""
+    newest = labelled.groupBy("series_id").agg(F.max("ts").alias("ts"))
+    days = FT.daily_features(labelled).join(newest, KEYS, "left_semi").na.drop(subset=features)
+    return B.score_classifier(model, days, features, threshold)
+
+
+def stress_experiment(spark: SparkSession, tables_dir: str, n_iter: int = 25) -> DataFrame:
     """Base against semantic classifier.
 
-    Per feature set: tuned parameters, class weights, fit on train; the F1
-    threshold is chosen on the validation rows and applied to the test rows;
-    PR and ROC AUC of the test scores; split counts; models stored.  Returns
-    one row per feature set with the verdict of the comparison.
+    Per feature set: search the parameters on the train rows with class
+    weights and refit the best; choose the F1 threshold on the validation rows
+    and apply it to the test rows; PR and ROC AUC and the classification
+    report of the test scores.  Trials, scores, reports and the bundle are
+    written.  Returns one row per feature set with the verdict.
     """
-    t = split_table(spark, tables_dir)
-    out_dir = work_dir(spark, "stress-experiment")
-    scores = []
-    for fs, feats in FEATURE_SETS.items():
-        model = B.fit_stress_classifier(t.filter(F.col("split") == "train"), feats, xgb_params(spark, tables_dir, fs),
-                                        max_iter=JOB_MAX_ITER)
-        model.write().overwrite().save(f"{out_dir}/models/{fs}")
-        sc = B.score_classifier(model, t.filter(F.col("split") != "train"), feats, keep=(*KEYS, "split", "target"))
-        scores.append(sc.select(F.lit("experiment").alias("run_id"), F.lit(fs).alias("feature_set"), *KEYS, "split",
-                                F.col("target").alias("label"), F.col("probability").alias("score")))
-    allsc = scores[0].unionByName(scores[1])
-    allsc.write.mode("overwrite").parquet(f"{out_dir}/scores")
-    allsc = spark.read.parquet(f"{out_dir}/scores")
-    val, test = allsc.filter(F.col("split") == "validation"), allsc.filter(F.col("split") == "test")
-    thr = EV.best_f1_threshold(val).select("feature_set", F.col("threshold").alias("val_threshold"))
-    verdict = EV.compare_feature_sets(test).select("run_id", "semantic_wins")
-    summary = (EV.roc_auc(test).join(EV.pr_auc(test), ["run_id", "feature_set"])
-               .join(thr, "feature_set", "left").join(verdict, "run_id", "left"))
-    summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
-    return spark.read.parquet(f"{out_dir}/summary")
+    t, out_dir = split_table(spark, tables_dir), work_dir(spark, "stress-experiment")
+    models, thresholds, scores, params = {}, {}, [], []
+    for fs, features in FEATURE_SETS.items():
+        trials, models[fs], best = B.tune_classifier(t.filter(F.col("split") == "train"), features, n_iter=n_iter, partitions=FIT_PARTITIONS)
+        trials.write.mode("overwrite").parquet(f"{out_dir}/trials/{fs}")
+        found, thresholds[fs] = _thresholded(models[fs], t, fs)
+        scores.append(found)
+        params.append((PARAM_SET[fs], "xgb", best))
+    save_classifier(spark, f"{out_dir}/bundle", spark.createDataFrame(
+        params, "feature_set string, model string, params struct<n_estimators:int,max_depth:int,learning_rate:double,"
+                "subsample:double,colsample_bytree:double,gamma:double>"), models, thresholds)
+    scored = scores[0].unionByName(scores[1])
+    scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
+    EV.holdout_threshold_report(scored).write.mode("overwrite").parquet(f"{out_dir}/reports")
+    test = scored.filter(F.col("split") == "test")
+    chosen = spark.createDataFrame(list(thresholds.items()), "feature_set string, threshold double")
+    return (EV.roc_auc(test).join(EV.pr_auc(test), ["run_id", "feature_set"]).join(chosen, "feature_set", "left")
+            .join(EV.compare_feature_sets(test).select("run_id", "semantic_wins"), "run_id", "left"))

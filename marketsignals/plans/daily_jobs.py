@@ -17,7 +17,7 @@ from marketsignals.operators import windows as W
 from marketsignals.plans import features as FT
 from marketsignals.plans import ingest as IN
 from marketsignals.plans import study as ST
-from marketsignals.session import read_table, work_dir
+from marketsignals.session import materialize, read_table, work_dir
 from marketsignals.sources import feeds
 
 KEYS = ["series_id", "ts"]
@@ -49,7 +49,7 @@ def build_market_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def panel_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of days on which a measure is missing from a series' current
     points, with the feed to fetch again; each explains panel days lost."""
-    return IN.panel_gaps(feeds.daily_points(payloads(spark, tables_dir)))
+    return IN.panel_gaps(materialize(feeds.daily_points(payloads(spark, tables_dir))))
 
 
 def ingest_feed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,17 +223,16 @@ def daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the feature table keyed by series and day; returns it."""
     out = work_dir(spark, "daily-features")
     feature_table(spark, tables_dir).write.mode("overwrite").parquet(out)
-    return FT.public(spark.read.parquet(out))
+    return spark.read.parquet(out)
 
 
-def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The panel rows with no missing value (all columns)."""
-    p = panel(spark, tables_dir)
-    return p.na.drop()
+def drop_incomplete(spark: SparkSession, tables_dir: str, subset: list[str] | None = None) -> DataFrame:
+    """The panel rows with no missing value in ``subset`` (all columns by default)."""
+    return panel(spark, tables_dir).na.drop(subset=subset)
 
 
 def select_feature_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FT.public(FT.select_feature_set(feature_table(spark, tables_dir), use_semantic=True))
+    return FT.select_feature_set(feature_table(spark, tables_dir), use_semantic=True)
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,12 +26,10 @@ BASE_FEATURES = [
     "tvl_change_1d", "tvl_change_7d", "tvl_change_30d", "tvl_momentum_signal", "fees_ma_7d",
     "fees_spike_signal", "fng_value",
 ]
-# Column names ignore case in Spark, so the semantic copy of
-# eth_volatility_30d is held as sem_eth_volatility_30d and takes its public
-# name ETH_Volatility_30d only in a result (``public``).
+# sem_eth_volatility_30d is a copy of eth_volatility_30d; Spark's column names
+# ignore case, so it can't be told apart by its capitals.
 SEMANTIC_FEATURES = ["MarketConcentration_Proxy", "sem_eth_volatility_30d", "LiquidationPressureIndex",
                      "SentimentMomentum_7d", "Capital_Efficiency"]
-PUBLIC_NAMES = {"sem_eth_volatility_30d": "ETH_Volatility_30d"}
 FEATURE_TABLE_COLUMNS = ["series_id", "ts", *BASE_FEATURES, *SEMANTIC_FEATURES,
                          "btc_circulating_supply", "panic_in_next_days", "target"]
 
@@ -91,11 +89,6 @@ def daily_feature_table(labelled: DataFrame, keys: Sequence[str] = KEYS, ts: str
     return kept.select(*keys, ts, *FEATURE_TABLE_COLUMNS[2:])
 
 
-def public(df: DataFrame) -> DataFrame:
-    """Give internal column names their published spelling (for results only)."""
-    return df.select(*[F.col(c).alias(PUBLIC_NAMES.get(c, c)) for c in df.columns])
-
-
 def select_feature_set(table: DataFrame, use_semantic: bool = False, keys: Sequence[str] = KEYS,
                        ts: str = "ts", label: str = "target") -> DataFrame:
     """Keys, the ordered base features (plus semantic ones), then the label.

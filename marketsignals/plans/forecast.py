@@ -110,14 +110,11 @@ def history_and_targets(df: DataFrame, horizon: int = 48, keys: Sequence[str] =
     return W.own_rows(h.select("*", *cols)).drop("_y")
 
 
-def forecast_table(snapshots: DataFrame, use_semantic: bool = True, horizon: int = 48,
-                   keys: Sequence[str] = KEYS, ts: str = "ts") -> DataFrame:
-    """Unscaled training table: keys, ts, split, features, targets.
-
-    A row is kept only when every snapshot measure, feature and target is
-    present (NaN and infinity count as missing), so a complete series of n
-    rows keeps n - 48 - H.  Positions and the split are taken after the drop.
-    """
+def feature_rows(snapshots: DataFrame, use_semantic: bool = True, horizon: int = 0,
+                 keys: Sequence[str] = KEYS, ts: str = "ts") -> DataFrame:
+    """Rows on which every snapshot measure and feature, and each target up to
+    ``horizon``, is present (NaN and infinity count as missing).  Without a
+    horizon no future value is needed, so a series' newest rows are included."""
     keys = list(keys)
     # Positions read their input twice, so each input is checkpointed once.
     base = materialize(semantic_indicators(snapshots, keys)) if use_semantic else snapshots
@@ -127,8 +124,18 @@ def forecast_table(snapshots: DataFrame, use_semantic: bool = True, horizon: int
     ok = F.lit(True)
     for c in required:
         ok = ok & finite(F.col(c).cast("double")).isNotNull()
-    kept = materialize(full.filter(ok).select(*keys, ts, *[F.col(c).cast("double").alias(c) for c in feats],
-                                              *targets))
+    return full.filter(ok).select(*keys, ts, *[F.col(c).cast("double").alias(c) for c in feats], *targets)
+
+
+def forecast_table(snapshots: DataFrame, use_semantic: bool = True, horizon: int = 48,
+                   keys: Sequence[str] = KEYS, ts: str = "ts") -> DataFrame:
+    """Unscaled training table: keys, ts, split, features, targets.
+
+    A complete series of n rows keeps n - 48 - H (see ``feature_rows``).
+    Positions and the split are taken after the drop.
+    """
+    keys, feats, targets = list(keys), feature_names(use_semantic), target_names(horizon)
+    kept = materialize(feature_rows(snapshots, use_semantic, horizon, keys, ts))
     split = W.positions(kept, keys, ts)
     return split.withColumn("split", W.split_tag(F.col("_pos"), F.col("_n"))).select(
         *keys, ts, "split", *feats, *targets)
@@ -159,10 +166,11 @@ def standard_stats(table: DataFrame, cols: Sequence[str], keys: Sequence[str] =
     fit rows, in long form ``keys, column, center, scale``."""
     keys = list(keys)
     fit = table.filter(F.col("split").isin(list(fit_splits)))
-    vals = Q.long_values(fit, keys, cols)
-    st = vals.groupBy(*keys, "column").agg(F.avg("v").alias("center"), F.stddev_pop("v").alias("sd"))
-    return st.select(*keys, "column", "center",
-                     F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd")).alias("scale"))
+    wide = fit.groupBy(*keys).agg(*[f(finite(F.col(c).cast("double"))).alias(f"{c}_{n}") for c in cols
+                                    for n, f in (("mean", F.avg), ("sd", F.stddev_pop))])
+    st = wide.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"{c}_mean").alias("center"), F.col(f"{c}_sd").alias("sd")) for c in cols])).alias("c"))
+    return st.select(*keys, "c.column", "c.center", F.when(F.col("c.sd") == 0, F.lit(1.0)).otherwise(F.col("c.sd")).alias("scale"))
 
 
 def apply_scaling(table: DataFrame, stats: DataFrame, cols: Sequence[str], keys: Sequence[str] = KEYS) -> DataFrame:

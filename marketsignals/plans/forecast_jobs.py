@@ -1,13 +1,14 @@
 """Forecast jobs over a folder of tables (``market_metrics``, ``model_params``).
 
-Each job takes a session and a tables folder and returns a lazy DataFrame;
-jobs that write tables or models write them under a fresh folder of the
-session's checkpoint root.
+Each job takes a session and a tables folder.  Tables that a job reuses, and
+tables and models that it writes, go to a fresh folder of the session's
+checkpoint root.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,19 @@ from pyspark.sql import types as T
 from marketsignals.functions.indicators import SEMANTIC_INDICATORS
 from marketsignals.models import forest as RF
 from marketsignals.models import store
+from marketsignals.models.sequences import network_function
 from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
 from marketsignals.plans import forecast as FC
 from marketsignals.session import materialize, read_table, work_dir
 from marketsignals.sources.snapshots import SNAPSHOT_COLUMNS, current_snapshots
+from marketsignals.sources.snapshots import restated_metrics as restate
 
 KEYS = ["series_id", "ts"]
 HORIZON = 48
 FEATURE_SETS = {"baseline": False, "semantic": True}
-# Budget of the registered model jobs (trees per forest, depth, search trials);
-# the library functions default to the full search.
-JOB_MAX_TREES = 20
-JOB_MAX_DEPTH = 8
-JOB_TRIALS = 3
-JOB_TRIAL_HORIZONS = (1, 12, 24, 48)
+#: Partitions of the training table in a forest fit; a fit runs a job per tree level with a task for each.
+FIT_PARTITIONS = 4
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,10 +42,17 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_metric_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the current snapshot table; returns it."""
     out = work_dir(spark, "current-snapshots")
-    snapshots(spark, tables_dir).write.mode("overwrite").parquet(out)
+    current_snapshots(read_table(spark, tables_dir, "market_metrics")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*SNAPSHOT_COLUMNS)
 
 
+def restated_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the snapshot table with logs and trailing statistics that follow the revised volumes; returns it."""
+    out = work_dir(spark, "restated-metrics")
+    restate(snapshots(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def semantic_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.semantic_indicators(snapshots(spark, tables_dir)).select(*KEYS, *SEMANTIC_INDICATORS)
 
@@ -93,18 +99,12 @@ def sequence_windows(spark: SparkSession, tables_dir: str, length: int = 24) ->
 
 
 def inverse_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scaled test targets with a persistence forecast (the scaled current
-    log volume), returned to log-volume units."""
-    snap = snapshots(spark, tables_dir)
-    table = FC.forecast_table(snap, use_semantic=False)
-    tstats = FC.standard_stats(table, FC.target_names(HORIZON))
-    scaled = FC.apply_scaling(table, tstats, FC.target_names(HORIZON))
-    hs = FC.horizon_stats(tstats)
-    cur = table.select(*KEYS, F.col(f"{FC.TARGET}_lag_1").alias("_last"))
-    y = FC.long_targets(scaled.filter(F.col("split") == "test"), HORIZON)
-    naive = y.join(cur, KEYS).join(hs, ["series_id", "horizon"]) \
-        .select(*KEYS, "horizon", "y", ((F.col("_last") - F.col("mean")) / F.col("std")).alias("yhat"))
-    return FC.inverse_scale(naive, hs).select(*KEYS, "horizon", "y", "yhat")
+    """Scaled targets of all rows with the forecast 0, a series' mean, returned to log-volume units."""
+    table = materialize(FC.forecast_table(snapshots(spark, tables_dir), use_semantic=False))
+    targets = FC.target_names(HORIZON)
+    stats = FC.standard_stats(table, targets)
+    forecasts = FC.long_targets(FC.apply_scaling(table, stats, targets), HORIZON).withColumn("yhat", F.lit(0.0))
+    return FC.inverse_scale(forecasts, FC.horizon_stats(stats)).select(*KEYS, "horizon", "y", "yhat")
 
 
 # ---------------------------------------------------------- sequence models --
@@ -146,6 +146,60 @@ def score_sequences_job(spark: SparkSession, tables_dir: str, length: int = 24)
     return score_sequences(windows, window_mean_model(col), length, len(feats))
 
 
+def _networks(spark: SparkSession, tables_dir: str) -> list[dict]:
+    """The stored networks: a fixed table of one row per feature set and model."""
+    return [r.asDict() for r in read_table(spark, tables_dir, "sequence_networks").orderBy("network_id").collect()]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def sequence_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every stored network on all test windows; the forecasts are written for the leaderboard."""
+    snap, scored, path = snapshots(spark, tables_dir), [], work_dir(spark, "sequence-forecasts")
+    tables = {fs: FC.scaled_training_table(snap, sem) for fs, sem in FEATURE_SETS.items()}
+    for n in _networks(spark, tables_dir):
+        scaled, _, tstats = tables[n["feature_set"]]
+        features = FC.feature_names(FEATURE_SETS[n["feature_set"]])
+        windows = W.sequence_windows(scaled.filter(F.col("split") == "test"), features, FC.target_names(HORIZON), n["sequence_length"])
+        found = score_sequences(windows, network_function(n), n["sequence_length"], len(features))
+        scored.append(FC.inverse_scale(found, FC.horizon_stats(tstats)).select(
+            F.lit(n["network_id"]).alias("network_id"), F.lit(n["feature_set"]).alias("feature_set"), F.lit(n["model"]).alias("model"),
+            "series_id", F.col("ts").alias("origin_ts"), "horizon", "y", "yhat"))
+    _union(scored).write.mode("overwrite").parquet(path)
+    return EV.regression_metrics(spark.read.parquet(path), ["network_id", "feature_set", "model"])
+
+
+def volume_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next 48 log volumes of every series from its newest snapshots, by each stored network.
+
+    A network reads the ``sequence_length`` complete rows before the newest
+    one.  Scaling uses the statistics fitted on the series' training rows."""
+    snap, out = snapshots(spark, tables_dir), []
+    ready = {}
+    for fs, sem in FEATURE_SETS.items():
+        features, (_, fstats, tstats) = FC.feature_names(sem), FC.scaled_training_table(snap, sem)
+        longest = max((n["sequence_length"] for n in _networks(spark, tables_dir) if n["feature_set"] == fs), default=0)
+        newest = (W.positions(materialize(FC.feature_rows(snap, sem)), ["series_id"])
+                  .withColumn("age", F.col("_n") - 1 - F.col("_pos")).filter(F.col("age") <= longest))
+        ready[fs] = materialize(FC.apply_scaling(newest, fstats, features)), features, tstats
+    for n in _networks(spark, tables_dir):
+        rows, features, tstats = ready[n["feature_set"]]
+        length = n["sequence_length"]
+        step = F.struct((-F.col("age")).alias("at"), F.array(*features).alias("x"))
+        windows = (rows.filter(F.col("age") <= length).groupBy("series_id")
+                   .agg(F.max("ts").alias("ts"), F.array_sort(F.collect_list(F.when(F.col("age") > 0, step))).alias("steps"))
+                   .filter(F.size("steps") == length)
+                   .select("series_id", "ts", F.transform("steps", lambda s: s["x"]).alias("features"),
+                           F.array_repeat(F.lit(None).cast("double"), HORIZON).alias("targets")))
+        found = score_sequences(windows, network_function(n), length, len(features))
+        out.append(FC.inverse_scale(found, FC.horizon_stats(tstats), cols=("yhat",)).filter(F.col("yhat").isNotNull()).select(
+            F.lit(n["network_id"]).alias("network_id"), F.lit(n["feature_set"]).alias("feature_set"), F.lit(n["model"]).alias("model"),
+            *KEYS, "horizon", "yhat"))
+    return _union(out)
+
+
 # ------------------------------------------------------------------ forests --
 def _rf_params(spark: SparkSession, tables_dir: str, feature_set: str) -> dict:
     row = (read_table(spark, tables_dir, "model_params")
@@ -157,28 +211,19 @@ def fit_horizon_forest(spark: SparkSession, tables_dir: str, feature_set: str =
     """Forests for horizons 1..48 on the train + validation rows with the
     tuned parameters; predictions for every test row in log-volume units."""
     scaled, _, tstats = FC.scaled_training_table(snapshots(spark, tables_dir), FEATURE_SETS[feature_set])
-    scaled = scaled.persist()
+    scaled = materialize(scaled)
     feats = FC.feature_names(FEATURE_SETS[feature_set])
     models = RF.fit_horizon_forests(scaled.filter(F.col("split") != "test"), feats, range(1, HORIZON + 1),
-                                    _rf_params(spark, tables_dir, feature_set),
-                                    max_trees=JOB_MAX_TREES, max_depth=JOB_MAX_DEPTH)
-    test = scaled.filter(F.col("split") == "test")
-    pred = RF.predict_horizons(models, test, feats).join(FC.long_targets(test, HORIZON), [*KEYS, "horizon"])
-    out = FC.inverse_scale(pred, FC.horizon_stats(tstats)).select(*KEYS, "horizon", "y", "yhat")
-    path = work_dir(spark, "forest-predictions")
-    out.write.mode("overwrite").parquet(path)
-    scaled.unpersist()
-    return spark.read.parquet(path)
-
-
-def tune_forecaster(spark: SparkSession, tables_dir: str, feature_set: str = "baseline") -> DataFrame:
+                                    _rf_params(spark, tables_dir, feature_set), partitions=FIT_PARTITIONS)
+    pred = RF.predict_horizons(models, scaled.filter(F.col("split") == "test"), feats)
+    return FC.inverse_scale(pred, FC.horizon_stats(tstats)).select(*KEYS, "horizon", "y", "yhat")
+
+
+def tune_forecaster(spark: SparkSession, tables_dir: str, feature_set: str = "baseline", n_trials: int = 30) -> DataFrame:
+    """The full search: a forest per horizon for each of ``n_trials`` configurations."""
     scaled, _, _ = FC.scaled_training_table(snapshots(spark, tables_dir), FEATURE_SETS[feature_set])
-    scaled = scaled.persist()
-    try:
-        return RF.tune_forecaster(scaled, FC.feature_names(FEATURE_SETS[feature_set]), JOB_TRIAL_HORIZONS,
-                                  n_trials=JOB_TRIALS, max_trees=JOB_MAX_TREES, max_depth=JOB_MAX_DEPTH)
-    finally:
-        scaled.unpersist()
+    return RF.tune_forecaster(materialize(scaled), FC.feature_names(FEATURE_SETS[feature_set]), range(1, HORIZON + 1),
+                              n_trials=n_trials, partitions=FIT_PARTITIONS)
 
 
 # ------------------------------------------------------------------ bundles --
@@ -188,11 +233,10 @@ def _train_all(spark: SparkSession, tables_dir: str, horizons: Sequence[int]):
     fitted, stats, tables = {}, {}, {}
     for fs, sem in FEATURE_SETS.items():
         scaled, fstats, tstats = FC.scaled_training_table(snap, sem)
-        scaled = scaled.persist()
+        scaled = materialize(scaled)
         feats = FC.feature_names(sem)
         models = RF.fit_horizon_forests(scaled.filter(F.col("split") != "test"), feats, horizons,
-                                        _rf_params(spark, tables_dir, fs),
-                                        max_trees=JOB_MAX_TREES, max_depth=JOB_MAX_DEPTH)
+                                        _rf_params(spark, tables_dir, fs), partitions=FIT_PARTITIONS)
         fitted[(fs, "rf")] = {"models": models, "features": feats}
         stats[fs] = {"features": fstats, "targets": tstats}
         tables[fs] = scaled
@@ -200,78 +244,57 @@ def _train_all(spark: SparkSession, tables_dir: str, horizons: Sequence[int]):
 
 
 def save_model_bundle(spark: SparkSession, tables_dir: str, horizons: Sequence[int] = range(1, HORIZON + 1)) -> DataFrame:
-    fitted, stats, tables = _train_all(spark, tables_dir, horizons)
-    try:
-        manifest = store.save_model_bundle(spark, work_dir(spark, "bundle"), read_table(spark, tables_dir, "model_params"),
-                                           fitted, stats)
-    finally:
-        for t in tables.values():
-            t.unpersist()
-    return store.manifest_rows(manifest)
-
-
-def score_with_bundle(spark: SparkSession, bundle: dict, snap: DataFrame, split: str | None = "test") -> DataFrame:
-    """Predictions of every stored model on a snapshot table, log-volume units:
-    ``model, series_id, ts, horizon, yhat`` (model is ``<model>/<feature set>``)."""
+    """Fit and store the forecasters of both feature sets with their statistics and parameters; returns the manifest."""
+    fitted, stats, _ = _train_all(spark, tables_dir, horizons)
+    return store.manifest_rows(store.save_model_bundle(
+        spark, work_dir(spark, "bundle"), read_table(spark, tables_dir, "model_params"), fitted, stats))
+
+
+def score_with_bundle(bundle: dict, snap: DataFrame) -> DataFrame:
+    """Forecasts of every stored forest for each snapshot with complete features,
+    the newest included, in log-volume units: ``model, series_id, ts, horizon,
+    yhat`` (model is ``<model>/<feature set>``)."""
     outs = []
     for (fs, model), entry in bundle["models"].items():
-        sem = FEATURE_SETS[fs]
-        table = FC.forecast_table(snap, sem, max(entry["models"]))
-        if split:
-            table = table.filter(F.col("split") == split)
         st = bundle["stats"][fs]
-        scaled = FC.apply_scaling(table, st["features"], entry["features"])
+        scaled = FC.apply_scaling(FC.feature_rows(snap, FEATURE_SETS[fs]), st["features"], entry["features"])
         pred = RF.predict_horizons(entry["models"], scaled, entry["features"])
         pred = FC.inverse_scale(pred, FC.horizon_stats(st["targets"]), cols=("yhat",))
         outs.append(pred.select(F.lit(f"{model}/{fs}").alias("model"), *KEYS, "horizon", "yhat"))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+    return _union(outs)
 
 
 def load_model_bundle(spark: SparkSession, tables_dir: str, horizons: Sequence[int] = range(1, HORIZON + 1)) -> DataFrame:
-    """Save a bundle, reload it following its manifest and score the test rows."""
-    fitted, stats, tables = _train_all(spark, tables_dir, horizons)
+    """Save a bundle, load it again by its manifest and forecast every current snapshot."""
+    fitted, stats, _ = _train_all(spark, tables_dir, horizons)
     path = work_dir(spark, "bundle")
-    try:
-        store.save_model_bundle(spark, path, read_table(spark, tables_dir, "model_params"), fitted, stats)
-    finally:
-        for t in tables.values():
-            t.unpersist()
-    bundle = store.load_model_bundle(spark, path)
-    out = work_dir(spark, "bundle-scores")
-    score_with_bundle(spark, bundle, snapshots(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    store.save_model_bundle(spark, path, read_table(spark, tables_dir, "model_params"), fitted, stats)
+    return score_with_bundle(store.load_model_bundle(spark, path), snapshots(spark, tables_dir))
 
 
-def forecast_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Baseline against semantic forest: fit on train + validation with the
-    tuned parameters, score the test rows in log-volume units, rank by MAE,
-    and save the bundle.  Returns the leaderboard.
+def forecast_experiment(spark: SparkSession, tables_dir: str, n_trials: int = 30) -> DataFrame:
+    """Baseline against semantic forest: search the parameters, fit on train +
+    validation rows, score the test rows in log-volume units, rank by MAE, and
+    save the bundle.  Returns the leaderboard.
 
-    Sequence models are scored through ``score_sequences`` with a supplied
-    model; they are not trained here, so the leaderboard holds the forests.
+    The stored LSTM and GRU networks are ranked by ``sequence_model_scores``.
     """
-    horizons = range(1, HORIZON + 1)
-    fitted, stats, tables = _train_all(spark, tables_dir, horizons)
-    preds = []
-    try:
-        for (fs, model), entry in fitted.items():
-            test = tables[fs].filter(F.col("split") == "test")
-            p = RF.predict_horizons(entry["models"], test, entry["features"]).join(
-                FC.long_targets(test, HORIZON), [*KEYS, "horizon"])
-            p = FC.inverse_scale(p, FC.horizon_stats(stats[fs]["targets"]))
-            preds.append(p.select(F.lit("exp").alias("run_id"), F.lit(model).alias("model"),
-                                  F.lit(fs).alias("feature_set"), *KEYS, "horizon", "y", "yhat"))
-        allp = preds[0]
-        for p in preds[1:]:
-            allp = allp.unionByName(p)
-        path = work_dir(spark, "forecast-experiment")
-        allp.write.mode("overwrite").parquet(f"{path}/predictions")
-        store.save_model_bundle(spark, f"{path}/bundle", read_table(spark, tables_dir, "model_params"), fitted, stats)
-    finally:
-        for t in tables.values():
-            t.unpersist()
-    pred = spark.read.parquet(f"{path}/predictions")
-    return EV.model_leaderboard(pred)
+    snap, path = snapshots(spark, tables_dir), work_dir(spark, "forecast-experiment")
+    fitted, stats, preds, best = {}, {}, [], []
+    for fs, sem in FEATURE_SETS.items():
+        scaled, fstats, tstats = FC.scaled_training_table(snap, sem)
+        scaled, feats, horizons = materialize(scaled), FC.feature_names(sem), range(1, HORIZON + 1)
+        trials = RF.tune_forecaster(scaled, feats, horizons, n_trials=n_trials, partitions=FIT_PARTITIONS)
+        trials.write.mode("overwrite").parquet(f"{path}/trials/{fs}")
+        params = trials.filter("objective is not null").orderBy("objective", "trial_number").first().asDict()
+        models = RF.fit_horizon_forests(scaled.filter(F.col("split") != "test"), feats, horizons, params, partitions=FIT_PARTITIONS)
+        fitted[(fs, "rf")], stats[fs] = {"models": models, "features": feats}, {"features": fstats, "targets": tstats}
+        best.append((fs, "rf", {k: params[k] for k in RF.FOREST_SPACE}))
+        found = FC.inverse_scale(RF.predict_horizons(models, scaled.filter(F.col("split") == "test"), feats), FC.horizon_stats(tstats))
+        preds.append(found.select(F.lit("exp").alias("run_id"), F.lit("rf").alias("model"), F.lit(fs).alias("feature_set"),
+                                  *KEYS, "horizon", "y", "yhat"))
+    _union(preds).write.mode("overwrite").parquet(f"{path}/predictions")
+    params = spark.createDataFrame(best, "feature_set string, model string, params struct<n_estimators:int,max_depth:int,"
+                                         "min_samples_split:int,min_samples_leaf:int,max_features:string>")
+    store.save_model_bundle(spark, f"{path}/bundle", params, fitted, stats)
+    return EV.model_leaderboard(spark.read.parquet(f"{path}/predictions"))

@@ -15,10 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketsignals.session import committed
+from marketsignals.session import path_exists
 from marketsignals.sources import feeds
 
 PANEL_COLUMNS = ["series_id", "ts", *feeds.MEASURES]
+PANEL_SCHEMA = ", ".join(["series_id string", "ts date", *(f"{m} {'int' if m == 'fng_value' else 'double'}"
+                                                            for m in feeds.MEASURES)])
 
 
 def market_panel(points: DataFrame) -> DataFrame:
@@ -95,65 +97,79 @@ def merge_points(state: DataFrame | None, batch_points: DataFrame) -> DataFrame:
     return feeds.current_points(pts).select(*STATE_COLUMNS)
 
 
-def fetch_batches(payloads: DataFrame, cut, batches: int) -> list[DataFrame]:
-    """Downloads fetched at or before ``cut``, then later ones in ``batches``
-    slices of fetched_at order (edges from a quantile sketch; one small row)."""
-    fetched = F.unix_micros(F.col("fetched_at"))
-    cut_us = F.unix_micros(F.lit(cut).cast("timestamp"))
-    later = payloads.filter(fetched > cut_us)
-    edges = []
-    if batches > 1:
-        probs = [i / batches for i in range(1, batches)]
-        row = later.select(F.percentile_approx(fetched, probs, 10_000).alias("e")).first()
-        edges = sorted(set(row["e"] or []))
-    out = [payloads.filter(fetched <= cut_us)]
-    lo = None
-    for e in edges:
-        cond = fetched <= F.lit(e)
-        out.append(later.filter(cond if lo is None else cond & (fetched > F.lit(lo))))
-        lo = e
-    out.append(later if lo is None else later.filter(fetched > F.lit(lo)))
-    return out
-
-
-def upsert_market_panel(spark: SparkSession, payloads: DataFrame, store: str, cut,
+def _after(us: int | None, upto: int | None = None):
+    """``fetched_at`` within (us, upto] microseconds, as plain comparisons that reach the Parquet scan."""
+    cond = F.lit(True)
+    if us is not None:
+        cond = cond & (F.col("fetched_at") > F.timestamp_micros(F.lit(us)))
+    if upto is not None:
+        cond = cond & (F.col("fetched_at") <= F.timestamp_micros(F.lit(upto)))
+    return cond
+
+
+def last_fetched(spark: SparkSession, store: str) -> tuple[int, int | None]:
+    """(number of the next batch, latest fetch time merged so far) of a stored panel."""
+    path = f"{store.rstrip('/')}/progress"
+    if not path_exists(spark, path):
+        return 0, None
+    row = spark.read.parquet(path).agg(F.max("batch").alias("batch"), F.max("upto").alias("upto")).first()
+    return (0, None) if row["batch"] is None else (row["batch"] + 1, row["upto"])
+
+
+def merge_batch(spark: SparkSession, payloads: DataFrame, store: str, batch: int, upto: int) -> None:
+    """Merge one batch of downloads into the stored points, quarantine and panel.
+
+    Only the months that the batch has points of are read and rewritten.  Each
+    step can be repeated with the same result, and the progress row comes
+    last, so a stopped batch is simply merged again."""
+    root = store.rstrip("/")
+    work = f"{root}/batches/{batch}"
+    staged(payloads).withColumn("month", F.year("ts") * 100 + F.month("ts")).write.mode("overwrite").parquet(f"{work}/staged")
+    st = spark.read.parquet(f"{work}/staged")
+    new = st.filter(F.col("measure").isNotNull())
+    months = [r["month"] for r in new.select("month").distinct().collect()]  # bounded by the calendar
+    held = spark.read.parquet(f"{root}/points").filter(F.col("month").isin(months)) if path_exists(spark, f"{root}/points") else None
+    (merge_points(held, new).withColumn("month", F.year("ts") * 100 + F.month("ts"))
+     .write.mode("overwrite").partitionBy("month").parquet(f"{work}/points"))
+    if months:
+        merged = spark.read.parquet(f"{work}/points")
+        replace = {"partitionOverwriteMode": "dynamic"}
+        merged.write.mode("overwrite").options(**replace).partitionBy("month").parquet(f"{root}/points")
+        (market_panel(merged).withColumn("month", F.year("ts") * 100 + F.month("ts"))
+         .write.mode("overwrite").options(**replace).partitionBy("month").parquet(f"{root}/panel"))
+    (st.filter(F.col("measure").isNull())
+     .select(F.col("source_payload_id").alias("payload_id"), "series_id", "feed", "fetched_at", "reason")
+     .write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch}"))
+    spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").parquet(f"{root}/progress/batch={batch}")
+
+
+def upsert_market_panel(spark: SparkSession, payloads: DataFrame, store: str, cut=None,
                         batches: int = 4, stop_after: int | None = None) -> DataFrame:
-    """Build the stored panel from downloads fetched at or before ``cut``, then
-    merge later downloads batch by batch in fetched_at order.
-
-    The store holds one folder per batch, ``b00000``, ``b00001``, ...; each
-    holds the point state, the accumulated quarantine and the panel after that
-    batch.  A batch counts as done once its panel is committed, which is the
-    last write of the batch, and a restart resumes after the last done batch.
-    A stop mid-batch leaves only an uncommitted folder that the rerun
-    overwrites.  ``stop_after`` ends the run after that batch index, to
-    exercise a restart.  Returns the latest panel.
+    """Merge the downloads fetched since the last run into the stored panel.
+
+    Every merged batch records its latest fetch time, and a run takes the
+    downloads after the latest one recorded, in up to ``batches`` batches of
+    fetch order.  A new store is first built from the downloads fetched at or
+    before the timestamp ``cut``, if given.  ``stop_after`` ends the run after
+    so many batches.  Returns the panel.
     """
-    slices = fetch_batches(payloads, cut, batches)
-    folders = [f"{store.rstrip('/')}/b{i:05d}" for i in range(len(slices))]
-    done = -1
-    for i, folder in enumerate(folders):
-        if committed(spark, f"{folder}/panel"):
-            done = i
-    for i, batch in enumerate(slices):
-        if i <= done:
-            continue
-        if stop_after is not None and i > stop_after:
-            break
-        folder, prev = folders[i], (folders[i - 1] if i > 0 else None)
-        staged(batch).write.mode("overwrite").parquet(f"{folder}/staged")
-        st = spark.read.parquet(f"{folder}/staged")
-        state = spark.read.parquet(f"{prev}/points") if prev else None
-        merge_points(state, st.filter(F.col("measure").isNotNull())) \
-            .write.mode("overwrite").parquet(f"{folder}/points")
-        bad = st.filter(F.col("measure").isNull()).select(
-            F.col("source_payload_id").alias("payload_id"), "series_id", "feed", "fetched_at", "reason")
-        if prev:
-            bad = bad.unionByName(spark.read.parquet(f"{prev}/quarantine")).dropDuplicates(["payload_id"])
-        bad.write.mode("overwrite").parquet(f"{folder}/quarantine")
-        market_panel(spark.read.parquet(f"{folder}/points")).write.mode("overwrite").parquet(f"{folder}/panel")
-        done = i
-    return spark.read.parquet(f"{folders[done]}/panel") if done >= 0 else None
+    number, since = last_fetched(spark, store)
+    fetched = F.unix_micros("fetched_at")
+    edges = []
+    if since is None and cut is not None:
+        first = payloads.filter(F.col("fetched_at") <= F.lit(cut)).select(F.max(fetched)).first()[0]
+        edges = [first] if first is not None else []
+    open_since = edges[-1] if edges else since
+    later = payloads.filter(_after(open_since)).select(
+        F.percentile_approx(fetched, [i / batches for i in range(1, batches)] or [1.0], 10_000).alias("e"), F.max(fetched).alias("last")).first()
+    edges += sorted({*(later["e"] or []), later["last"]} - {None})
+    for upto in edges[:stop_after]:
+        merge_batch(spark, payloads.filter(_after(since, upto)), store, number, upto)
+        number, since = number + 1, upto
+    panel = f"{store.rstrip('/')}/panel"
+    # Until a day is complete the stored panel has no file to take a schema from.
+    return (spark.read.schema(PANEL_SCHEMA).parquet(panel).select(*PANEL_COLUMNS) if path_exists(spark, panel)
+            else spark.createDataFrame([], PANEL_SCHEMA))
 
 
 # ------------------------------------------------------------- gap report --
@@ -171,11 +187,11 @@ def panel_gaps(points: DataFrame) -> DataFrame:
 
     Runs between present days come from ``lag`` within (series, measure),
     a window bounded by the calendar; the ends come from a table of one row
-    per series and measure.  No day-by-measure grid is built.
+    per series and measure.  No day-by-measure grid is built.  ``points`` is
+    read twice, so it should be a stored table.
     """
     # One shuffle by (series, measure), a key of at most one row per calendar
-    # day, serves both the window and the per-measure ends; the span is
-    # derived from the ends, so the points are computed once.
+    # day, serves both the window and the per-measure ends.
     pts = (points.filter(F.col("measure").isNotNull()).select("series_id", "measure", "ts")
            .repartition("series_id", "measure"))
     ends = pts.groupBy("series_id", "measure").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))

@@ -118,11 +118,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder was written by a job that committed (``_SUCCESS``)."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a reused intermediate table to the checkpoint folder and cut its
     lineage, so later stages read it instead of recomputing its plan, and a
@@ -138,8 +133,3 @@ def materialize(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
-
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain local path (other paths unchanged)."""
-    return path[len("file:"):] if path.startswith("file:") else path

@@ -31,37 +31,20 @@ from pyspark.sql import types as T
 from marketsignals.session import spread
 
 # ---------------------------------------------------------------- schemas --
-# Numbers are read as text so that a numeric string and a bare number parse
-# alike; they are converted with try_cast, which gives NULL for junk.
-PAIRS = T.ArrayType(T.ArrayType(T.StringType()))
-CORRUPT = "_corrupt_record"
-
-
-def _obj(*fields: T.StructField) -> T.StructType:
-    return T.StructType([*fields, T.StructField(CORRUPT, T.StringType())])
-
-
-ASSET_SCHEMA = _obj(T.StructField("prices", PAIRS), T.StructField("total_volumes", PAIRS))
-MARKET_SCHEMA = _obj(T.StructField("market_cap_chart", T.StructType([
-    T.StructField("market_cap", PAIRS), T.StructField("volume", PAIRS)])))
-PAIR_SCHEMA = _obj(T.StructField("totalDataChart", PAIRS))
-SENTIMENT_SCHEMA = _obj(T.StructField("data", T.ArrayType(T.StructType([
-    T.StructField("value", T.StringType()), T.StructField("timestamp", T.StringType())]))))
-SUPPLY_SCHEMA = T.ArrayType(T.StructType([
-    T.StructField("date", T.StringType()),
-    T.StructField("totalCirculatingUSD", T.StructType([T.StructField("peggedUSD", T.StringType())]))]))
-RECORD_SCHEMA = T.ArrayType(T.StructType([
-    T.StructField("date", T.StringType()), T.StructField("tvl", T.StringType())]))
-
-# feed -> (parsed column, read schema, required top-level fields, epoch unit in ms)
+# Array elements are read as text, so an odd element drops only itself, and a
+# numeric string and a bare number parse alike; numbers are converted with
+# try_cast, which gives NULL for junk.
+# feed -> (parsed column, type of the document, required top-level fields, epoch unit in ms)
+ASSET = "struct<prices:array<string>,total_volumes:array<string>>"
 FEEDS = {
-    "btc": ("d_asset", ASSET_SCHEMA, ("prices", "total_volumes"), 1),
-    "eth": ("d_asset", ASSET_SCHEMA, ("prices", "total_volumes"), 1),
-    "market_volume": ("d_market", MARKET_SCHEMA, ("market_cap_chart",), 1),
-    "fees": ("d_pairs", PAIR_SCHEMA, ("totalDataChart",), 1000),
-    "fng": ("d_sentiment", SENTIMENT_SCHEMA, ("data",), 1000),
-    "stablecoins": ("d_supply", SUPPLY_SCHEMA, (), 1000),
-    "defi_tvl": ("d_record", RECORD_SCHEMA, (), 1000),
+    "btc": ("d_asset", ASSET, ("prices", "total_volumes"), 1),
+    "eth": ("d_asset", ASSET, ("prices", "total_volumes"), 1),
+    "market_volume": ("d_market", "struct<market_cap_chart:struct<market_cap:array<string>,volume:array<string>>>",
+                      ("market_cap_chart",), 1),
+    "fees": ("d_pairs", "struct<totalDataChart:array<string>>", ("totalDataChart",), 1000),
+    "fng": ("d_sentiment", "struct<data:array<string>>", ("data",), 1000),
+    "stablecoins": ("d_supply", "array<string>", (), 1000),
+    "defi_tvl": ("d_record", "array<string>", (), 1000),
 }
 
 # The ten daily measures and the feed each comes from, in panel order.
@@ -84,13 +67,24 @@ def _num(x: str) -> str:
     return f"try_cast({x} AS double)"
 
 
+def _pairs(arr: str) -> str:
+    """['[epoch, value]', ...] -> [[epoch, value], ...]; any other element has fewer than two entries."""
+    return f"transform(coalesce({arr}, array()), p -> split(replace(substring(p, 2, length(p) - 2), '\"', ''), ','))"
+
+
 def _pair_points(arr: str, measure: str) -> str:
     """[[epoch, value], ...] -> array of points (entries too short give NULL)."""
-    return (f"transform(coalesce({arr}, array()), p -> IF(size(p) >= 2, "
+    return (f"transform({_pairs(arr)}, p -> IF(size(p) >= 2, "
             f"named_struct('measure', '{measure}', 'e', {_num('p[0]')}, 'v', {_num('p[1]')}), "
             f"CAST(NULL AS {POINT})))")
 
 
+def _record_points(arr: str, measure: str, fields: str, epoch: str, value: str) -> str:
+    """['{...}', ...] -> array of points; each record is parsed with ``fields``."""
+    return (f"transform(transform(coalesce({arr}, array()), t -> from_json(t, '{fields}')), r -> named_struct("
+            f"'measure', '{measure}', 'e', {_num('r.' + epoch)}, 'v', {_num('r.' + value)}))")
+
+
 def _asset_points() -> str:
     """Prices and volumes matched on the exact epoch, without a join.
 
@@ -99,10 +93,10 @@ def _asset_points() -> str:
     same epoch.  One pass over the sorted array, so O(n log n) per body.
     """
     tagged = ("array_sort(concat("
-              "filter(transform(coalesce(d_asset.prices, array()), p -> IF(size(p) >= 2, "
+              f"filter(transform({_pairs('d_asset.prices')}, p -> IF(size(p) >= 2, "
               f"named_struct('e', {_num('p[0]')}, 't', 0, 'v', {_num('p[1]')}), NULL)), "
               "x -> x.e IS NOT NULL AND x.v IS NOT NULL), "
-              "filter(transform(coalesce(d_asset.total_volumes, array()), p -> IF(size(p) >= 2, "
+              f"filter(transform({_pairs('d_asset.total_volumes')}, p -> IF(size(p) >= 2, "
               f"named_struct('e', {_num('p[0]')}, 't', 1, 'v', {_num('p[1]')}), NULL)), "
               "x -> x.e IS NOT NULL AND x.v IS NOT NULL)))")
     return tagged
@@ -129,30 +123,27 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ``(measure, e, v)`` with ``e`` the raw epoch.
     """
     parsed_cols = {}
-    for feed, (name, schema, _, _) in FEEDS.items():
+    for feed, (name, _, _, _) in FEEDS.items():
         parsed_cols.setdefault(name, []).append(feed)
     df = spread(payloads.select("payload_id", "series_id", "feed", "fetched_at", "body"))
-    # One parsed column per schema; CASE keeps it to one parse per row.
-    schema_of = {FEEDS[f][0]: FEEDS[f][1] for f in FEEDS}
+    # One parsed column per schema; CASE keeps it to one parse per row.  The
+    # body is read as the only element of an array, so text after the document
+    # makes it invalid.
+    type_of = {name: kind for name, kind, _, _ in FEEDS.values()}
     df = df.select("payload_id", "series_id", "feed", "fetched_at", "body", *[
-        F.when(F.col("feed").isin(feeds),
-               F.from_json("body", schema_of[name], {"columnNameOfCorruptRecord": CORRUPT}
-                           if isinstance(schema_of[name], T.StructType) else {})).alias(name)
-        for name, feeds in parsed_cols.items()])
+        F.when(F.col("feed").isin(feeds), F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{type_of[name]}>"))
+        .alias(name) for name, feeds in parsed_cols.items()])
+    df = df.withColumns({name: F.when(F.size(name) == 1, F.col(name)[0]) for name in parsed_cols})
 
     reason = F.lit("unknown feed")
-    for feed, (name, schema, fields, _) in reversed(list(FEEDS.items())):
-        d = F.col(name)
-        if isinstance(schema, T.StructType):
-            r = F.when(d.isNull() | d[CORRUPT].isNotNull(),
-                       F.when(F.ltrim("body").startswith("["), F.lit("not a JSON object"))
-                       .otherwise(F.lit("not valid JSON")))
+    for feed, (name, kind, fields, _) in reversed(list(FEEDS.items())):
+        d, is_array = F.col(name), F.coalesce(F.ltrim("body").startswith("["), F.lit(False))
+        if fields:
+            r = F.when(d.isNull(), F.when(is_array, F.lit("not a JSON object")).otherwise(F.lit("not valid JSON")))
             for field in fields:
                 r = r.when(d[field].isNull(), F.lit(f"missing field {field}"))
         else:
-            r = (F.when(~F.coalesce(F.ltrim("body").startswith("["), F.lit(False)),
-                        F.lit("not a JSON array"))
-                 .when(d.isNull(), F.lit("not valid JSON")))
+            r = F.when(~is_array, F.lit("not a JSON array")).when(d.isNull(), F.lit("not valid JSON"))
         reason = F.when(F.col("feed") == feed, r).otherwise(reason)
 
     df = df.withColumn("reason", reason).withColumn(
@@ -168,13 +159,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             {_pair_points('d_market.market_cap_chart.market_cap', 'market_cap')},
             {_pair_points('d_market.market_cap_chart.volume', 'volume')})
         WHEN feed = 'fees' THEN {_pair_points('d_pairs.totalDataChart', 'fees')}
-        WHEN feed = 'fng' THEN transform(coalesce(d_sentiment.data, array()), r -> named_struct(
-            'measure', 'fng_value', 'e', {_num('r.timestamp')}, 'v', {_num('r.value')}))
-        WHEN feed = 'stablecoins' THEN transform(d_supply, r -> named_struct(
-            'measure', 'stablecoins_supply', 'e', {_num('r.date')},
-            'v', {_num('r.totalCirculatingUSD.peggedUSD')}))
-        WHEN feed = 'defi_tvl' THEN transform(d_record, r -> named_struct(
-            'measure', 'defi_tvl', 'e', {_num('r.date')}, 'v', {_num('r.tvl')}))
+        WHEN feed = 'fng' THEN {_record_points('d_sentiment.data', 'fng_value', 'value string, timestamp string', 'timestamp', 'value')}
+        WHEN feed = 'stablecoins' THEN {_record_points(
+            'd_supply', 'stablecoins_supply', 'date string, totalCirculatingUSD struct<peggedUSD:string>', 'date', 'totalCirculatingUSD.peggedUSD')}
+        WHEN feed = 'defi_tvl' THEN {_record_points('d_record', 'defi_tvl', 'date string, tvl string', 'date', 'tvl')}
     END""")
     return df.select("payload_id", "series_id", "feed", "fetched_at", "reason", points.alias("points"))
 

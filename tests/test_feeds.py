@@ -45,7 +45,8 @@ def brute_points(rows):
                     vols.setdefault(_num(p[0]), _num(p[1]))
             for p in doc["prices"]:
                 if p and len(p) >= 2 and _num(p[0]) in vols and _num(p[1]) is not None:
-                    pts += [(f"{feed}_price", _num(p[0]), _num(p[1]), 1), (f"{feed}_volume", _num(p[0]), vols[_num(p[0])], 1)]
+                    pts += [(f"{feed}_price", _num(p[0]), _num(p[1]), 1),
+                            (f"{feed}_volume", _num(p[0]), vols[_num(p[0])], 1)]
         elif feed == "market_volume":
             for m in ("market_cap", "volume"):
                 pts += [(m, _num(p[0]), _num(p[1]), 1) for p in doc["market_cap_chart"].get(m) or [] if len(p) >= 2]
@@ -54,7 +55,8 @@ def brute_points(rows):
         elif feed == "fng":
             pts += [("fng_value", _num(r.get("timestamp")), _num(r.get("value")), 1000) for r in doc["data"]]
         elif feed == "stablecoins":
-            pts += [("stablecoins_supply", _num(r.get("date")), _num((r.get("totalCirculatingUSD") or {}).get("peggedUSD")), 1000)
+            pts += [("stablecoins_supply", _num(r.get("date")),
+                     _num((r.get("totalCirculatingUSD") or {}).get("peggedUSD")), 1000)
                     for r in doc]
         else:
             pts += [("defi_tvl", _num(r.get("date")), _num(r.get("tvl")), 1000) for r in doc]
@@ -144,6 +146,40 @@ def test_upsert_equals_full_build_and_survives_restart(spark, data_dir, tmp_path
     assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0
 
 
+def test_upsert_merges_downloads_of_a_later_run(spark, data_dir, tmp_path):
+    pay = spark.read.parquet(f"{data_dir}/sf0.01/feed_payloads.parquet")
+    known = pay.filter(F.col("fetched_at") <= dt.datetime(2024, 3, 1))
+    store = str(tmp_path / "store")
+    before = ingest.upsert_market_panel(spark, known, store, batches=2).count()
+    assert before == ingest.build_market_panel(known).count()
+    final, full = ingest.upsert_market_panel(spark, pay, store, batches=2), ingest.build_market_panel(pay)
+    assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0 and full.count() > before
+    # A batch that is merged again, as after a stop before its progress was recorded, changes nothing.
+    number, upto = ingest.last_fetched(spark, store)
+    ingest.merge_batch(spark, pay, store, number, upto)
+    assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0
+    bad = spark.read.parquet(f"{store}/quarantine").select("payload_id").distinct().count()
+    assert bad == feeds.quarantine(feeds.parse_payloads(pay)).count()
+
+
+def test_upsert_filter_reaches_the_scan(spark, data_dir, capsys):
+    spark.read.parquet(f"{data_dir}/sf0.001/feed_payloads.parquet").filter(ingest._after(5,
+                                                                                         10**15)).explain("formatted")
+    assert "GreaterThan(fetched_at" in capsys.readouterr().out
+
+
+def test_odd_elements_and_text_after_the_document(spark):
+    bodies = {  # deliberately corrupted documents, made up for the test
+        1: '{"totalDataChart":[[1704067200,5.5],null,7,"x",[1704153600],[[1704153600,1],2],[1704240000,"6"]]}',
+        2: '{"totalDataChart":[[1704067200,9]]} <html>', 3: '{"totalDataChart":[]},{"totalDataChart":[]}',
+        4: '{"totalDataChart":5}'}
+    pay = spark.createDataFrame([(i, "s", "fees", dt.datetime(2024, 2, i), b) for i, b in bodies.items()],
+                                "payload_id long, series_id string, feed string, fetched_at timestamp, body string")
+    points = {(r.ts.day, r.value) for r in feeds.daily_points(pay).collect()}
+    assert points == {(1, 5.5), (3, 6.0)}
+    assert {r.payload_id for r in feeds.quarantine(feeds.parse_payloads(pay)).collect()} == {2, 3, 4}
+
+
 def _brute_gaps(rows):
     """Calendar brute force: every (series, measure, day) of the span without a point, cut into runs."""
     present, span = {}, {}

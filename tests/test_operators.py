@@ -84,11 +84,11 @@ def test_correlation_pairwise_complete(spark):
     assert r[("x", "z")] is None and r[("x", "x")] == 1.0
 
 
-@pytest.mark.parametrize("method,accuracy", [("in_memory", 10_000), ("bracket", 10_000), ("bracket", 20)])
-def test_group_quantiles_match_pandas(spark, method, accuracy):
+@pytest.mark.parametrize("accuracy", [10_000, 20])
+def test_group_quantiles_match_pandas(spark, accuracy):
     rng = random.Random(7)
     rows = []
-    for g, n in (("big", 3000), ("small", 7), ("ties", 200)):
+    for g, n in (("big", 3000), ("small", 7), ("ties", 2000)):
         for i in range(n):
             v = float(rng.randint(0, 5)) if g == "ties" else rng.gauss(0, 1)
             rows.append((g, v if i % 17 else None))
@@ -96,11 +96,11 @@ def test_group_quantiles_match_pandas(spark, method, accuracy):
     rows.append(("nan", float("nan")))
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    got = {(r.g, r.prob): r.q for r in Q.group_quantiles(df, ["g"], ["x"], probs, method, accuracy).collect()}
+    got = {(r.g, r.prob): r.q for r in Q.group_quantiles(df, ["g"], ["x"], probs, accuracy).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "x"]).replace([np.inf, -np.inf], np.nan).dropna()
+    assert {q for (g, _), q in got.items() if g == "nan"} == {None} and len(got) == 4 * len(probs)
     for (g, p), q in got.items():
-        assert close(q, float(pdf[pdf.g == g].x.quantile(p)), 1e-12), (g, p)
-    assert ("nan", 0.5) not in got and len(got) == 3 * len(probs)
+        assert g == "nan" or close(q, float(pdf[pdf.g == g].x.quantile(p)), 1e-12), (g, p)
 
 
 def test_blocked_windows_match_plain_windows(spark):
