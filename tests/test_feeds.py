@@ -157,6 +157,7 @@ def test_upsert_merges_downloads_of_a_later_run(spark, data_dir, tmp_path):
     # A batch that is merged again, as after a stop before its progress was recorded, changes nothing.
     number, upto = ingest.last_fetched(spark, store)
     ingest.merge_batch(spark, pay, store, number, upto)
+    final = ingest.upsert_market_panel(spark, pay, store)
     assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0
     bad = spark.read.parquet(f"{store}/quarantine").select("payload_id").distinct().count()
     assert bad == feeds.quarantine(feeds.parse_payloads(pay)).count()
