@@ -50,6 +50,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_copies_within_a_template_family_are_found(spark):
+    rng = random.Random(8)
+    template, texts = words(rng, 270).split(), {}
+    for k in range(0, 400, 2):  # each is too far from all others but its own copy
+        text = template + words(rng, 30).split()
+        texts[k] = " ".join(text)
+        text[rng.randrange(300)] = "changed"
+        texts[k + 1] = " ".join(text)
+    for k in range(400, 440):  # one more with many copies
+        text[rng.randrange(300)] = words(rng, 1)
+        texts[k] = " ".join(text)
+        text = texts[399].split()
+    rows = near_text.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), width=3,
+                                     percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == brute_components(texts, 3, 85)[0]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_text.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
