@@ -67,6 +67,15 @@ def test_near_copies_within_a_template_family_are_found(spark):
     assert {r.doc_id: r.component_id for r in rows} == brute_components(texts, 3, 85)[0]
 
 
+def test_pairs_at_the_limit_are_all_linked(spark):
+    rows = []
+    for k in range(0, 8000, 2):  # 80 shared words of 100
+        text = [f"w{k}x{i}" for i in range(100)]
+        rows += [(k, " ".join(text[:90])), (k + 1, " ".join(text[:80] + text[90:]))]
+    found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=80)
+    assert found.where("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_text.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
