@@ -110,8 +110,7 @@ def _passages(texts: pa.Array, units: np.ndarray, scores: np.ndarray, cost: floa
         near, own = near[own > 0], own[own > 0]
         cuts = np.searchsorted(near, firsts)
         for a, b, first, end in zip(cuts[:-1], cuts[1:], firsts[:-1], firsts[1:]):
-            new = a + _first_uses(hashes[near[a:b], 0])
-            yield int(end - first), segments(own[new], near[new] - first, cost)
+            yield int(end - first), segments(own[a:b], near[a:b] - first, cost)
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
@@ -123,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> Tox
     The score of a word, or word beginning, is the log-odds of its share among
     the words of toxic texts against that in other texts, under a Dirichlet
     prior that follows its overall share.  Repeats of a word within a text count
-    once.  Only units with significant log-odds are kept.  A logistic curve over
+    once here, but each adds to the text's passages.  Only units with significant log-odds are kept.  A logistic curve over
     the labelled texts' evidence turns it into a probability."""
     rows = labelled_texts(docs, labels, "toxic", max_rows, once=True).select("text", "toxic")
 

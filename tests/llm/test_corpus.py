@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketsignals.llm import language, mixing, near_text, near_vectors, packing, pages, quality, sharding, stages, toxicity
@@ -150,6 +151,17 @@ def test_toxic_texts_are_found_in_texts_not_learned_from(spark):
     assert toxicity.fit(df, df.where("false")).units.size == 0
 
 
+def test_every_toxic_passage_is_found():
+    hashes, _ = next(toxicity._units(pa.array(["zork zark zirk"])))  # made-up insults
+    units = np.sort(hashes[:, 0])
+    passage, calm = ["zork", "zark", "zirk"] * 2, ["calm"] * 500
+    scattered = ["zork", *calm, "zark", *calm, "zirk", *calm]
+    texts = pa.array([" ".join(t) for t in (passage + calm + passage, scattered + passage, scattered)])
+    (_, twice), (n, late), (m, never) = toxicity._passages(texts, units, np.full(3, 4.0), 0.1)
+    assert twice == [(0, 5, 24.0), (506, 511, 24.0)]
+    assert late[-1] == (1503, 1508, 24.0) and toxicity.evidence(late, n) > 10 > toxicity.evidence(never, m) == 0
+
+
 def test_quality_is_learned_and_calibrated(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(w + "###" * (i % 2) for w in words(rng, rng.randint(1, 40)).split()),
