@@ -34,20 +34,38 @@ SPACING = {"br", "td", "th"}
 #: Elements that end where the next of their kind begins.
 OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in an element's class, id or role that mark it as no main text.
+#: Names in an element's class, id or role that mark it as no main text.
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login",
                "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
                "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
                "widget"}
+#: Words that such a name may have besides; any other makes it a remark on a layout, as in "no-comments".
+PART_NAMES = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "form", "inner",
+              "item", "items", "links", "list", "posts", "section", "slot", "unit", "wrap", "wrapper"}
+
+
+def _named_aside(attributes: str) -> bool:
+    """Whether one of the names in an element's class, id or role marks it as no main text."""
+    for name in " ".join(_ATTRIBUTES.findall(attributes)).lower().replace('"', " ").replace("'", " ").split():
+        words = set(_NAME.findall(name))
+        if words & ASIDE_NAMES and words <= ASIDE_NAMES | PART_NAMES:
+            return True
+    return False
 
 
 def blocks(page: str) -> list[tuple[str, bool, bool]]:
     """The text blocks of a page in order: (text, in an article, in an element that holds no main text).
 
     Scripts, styles, comments and markup are gone, character references are
-    decoded, and white space is one space."""
+    decoded, and white space is one space.
+
+    An article inside an element that is marked as no main text counts as
+    marked too, unless it is the page's main one: no article stands outside,
+    and it is longer than all unmarked text."""
     found: list[tuple[str, bool, bool]] = []
+    wrapped: list[int] = []  # blocks of articles inside marked elements
+    outer: tuple[int, int, str] | None = None  # the state around such an article
     parts: list[str] = []
     main, aside, aside_tag, at = 0, 0, "", 0
 
@@ -55,7 +73,9 @@ def blocks(page: str) -> list[tuple[str, bool, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append((text, main > 0, aside > 0))
+            if outer and not aside:
+                wrapped.append(len(found))
+            found.append((text, main > 0, aside > 0 or outer is not None))
 
     for token in _TOKEN.finditer(page):
         parts.append(page[at:token.start()])
@@ -66,22 +86,30 @@ def blocks(page: str) -> list[tuple[str, bool, bool]]:
         if aside and not token[2] and tag == aside_tag and tag in OPEN_ENDED:
             close()
             aside = 0
-        names = set(_NAME.findall(" ".join(_ATTRIBUTES.findall(token[4])).lower())) if token[4] and not aside else set()
-        marked = tag in ASIDE or tag == "header" and not main or bool(names & ASIDE_NAMES)
+        named = bool(token[4]) and (not aside or tag in MAIN) and _named_aside(token[4])
+        marked = tag in ASIDE or tag == "header" and not main or named
         if tag in SPACING:
             parts.append(" ")
         elif tag not in INLINE or aside and tag == aside_tag or marked and not token[2]:
             close()
         if tag in VOID or token[4].endswith("/"):
             continue
-        if aside:
+        if aside and tag in MAIN and not (token[2] or outer or named):
+            outer, main, aside = (main, aside, aside_tag), 1, 0
+        elif aside:
             aside += (-1 if token[2] else 1) if tag == aside_tag else 0
         elif not token[2] and marked and tag not in ("html", "body", *MAIN):
             aside, aside_tag = 1, tag
         elif tag in MAIN:
             main = max(0, main + (-1 if token[2] else 1))
+            if outer and not main:
+                (main, aside, aside_tag), outer = outer, None
     parts.append(page[at:])
     close()
+    if wrapped and not any(main and not aside for _, main, aside in found):
+        if sum(len(found[i][0]) for i in wrapped) > sum(len(text) for text, _, aside in found if not aside):
+            for i in wrapped:
+                found[i] = (found[i][0], True, False)
     return found
 
 

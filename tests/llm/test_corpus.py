@@ -271,6 +271,18 @@ def test_article_text_without_its_surroundings():
     assert pages.blocks("") == [] and pages.blocks("a < b") == [("a < b", False, False)]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='site-content right-sidebar'><article><p>Long text</article></div>",
+    "<div class='post no-comments'><p>Long text</p></div>",
+    "<div id=sidebar><div>Menu</div><article><p>Long text<div class=share-buttons>Post it</div></article>More</div>",
+    "<form><main>Long text</main></form><p>Short</p>",
+    "<div>Long text</div><div class=related><article>Teaser</article></div>",
+    "<article>Long text</article><ol class=comment-list><li><article>A comment longer than it</article></ol>",
+    "<p>Long text</p><div class=comments><article class=comment-body>A comment longer than it</article></div>"])
+def test_names_of_a_wrapper_do_not_hide_the_article(page):
+    assert pages.main_text(pages.blocks(page), []) == "Long text"
+
+
 def test_pages_without_an_article_lose_lines_that_neighbours_share(spark):
     def page(text):
         return f"<div>Shop now</div><p>{text}</p><p>All rights reserved, made up</p>"
