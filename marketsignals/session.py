@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days, runtime re-planning, skew splitting.
@@ -119,17 +118,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a reused intermediate table to the checkpoint folder and cut its
-    lineage, so later stages read it instead of recomputing its plan, and a
-    lost executor does not send recovery back to the raw tables.
-
-    The input is persisted (memory, spilling to disk) for the duration of the
-    checkpoint: an eager checkpoint runs one job to count and a second to
-    write the files, and without the cache the second job would recompute
-    the whole plan."""
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    """Write a reused intermediate table to the checkpoint folder and read it
+    from there, so later stages don't recompute its plan, and a lost executor
+    does not send recovery back to the raw tables.
+
+    The table is stored once, as Parquet: later stages read only the columns
+    they need, and Spark knows its size when it chooses how to join it."""
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
