@@ -12,9 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsignals.llm import (fingerprints, language, mixing, near_text, near_vectors, packing, pages, quality,
-                               sharding, toxicity)
-from marketsignals.session import read_table
+from marketsignals.llm import (fingerprints, hard_negatives, language, lexical, mixing, near_text, near_vectors,
+                               packing, pages, quality, sharding, toxicity, warc)
+from marketsignals.session import read_table, work_dir
 
 SHARDS = 24
 THRESHOLD = 0.7
@@ -97,3 +97,25 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (sharding.place(sharding.number_rows(placed, "shard", ["doc_id", "text_crc32", "size"]),
                            "doc_id", sharding.shard_tree(SHARDS + 1), "grown_shard")
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives that hold each payload once, and list the records read back from them."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    return warc.resolve_revisits(warc.read_archives(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five nearest of the same label.
+
+    A seventh of the rows count under the next label, as if mislabelled."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(read_table(spark, tables_dir, "embeddings").withColumn("label", moved),
+                               F.col("vec_id") % 100 == 0)

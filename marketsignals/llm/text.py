@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 1
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that separate words, and those that separate terms: ASCII other than letters and digits.
+WORD_GAPS = np.zeros(256, bool)
+WORD_GAPS[[9, 10, 11, 12, 13, 32]] = True
+TERM_GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -82,10 +84,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = WORD_GAPS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the index of its first word (one more at the end)."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~_SPACE[data]
+    solid[1:-1] = ~gaps[data]
     starts, ends = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
     edges = offsets[:-1][np.diff(offsets) > 0]
     starts[edges] = solid[edges + 1]
@@ -94,9 +97,31 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words with A-Z in lower case, and each text's first word."""
-    starts, ends, firsts = word_spans(data, offsets)
+def _parts(data: np.ndarray, gaps: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut a long text between words into parts of about ``SLICE_BYTES`` (one word may exceed it)."""
+    start = 0
+    while start < len(data):
+        end = min(start + SLICE_BYTES, len(data))
+        while end < len(data) and not (gap := gaps[data[end:end + SLICE_BYTES]]).any():
+            end += len(gap)
+        if end < len(data):
+            end += int(gap.argmax())
+        yield data[start:end]
+        start = end
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                gaps: np.ndarray = WORD_GAPS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with A-Z in lower case, and each text's first word.
+
+    A text longer than a slice is hashed part by part."""
+    if len(offsets) == 2 and len(data) > SLICE_BYTES:
+        found = []
+        for part in _parts(data, gaps):
+            starts, ends, _ = word_spans(part, np.array([0, len(part)]), gaps)
+            found.append(span_hashes(_LOWER[part], starts, ends))
+        return np.concatenate(found), np.array([0, sum(map(len, found))])
+    starts, ends, firsts = word_spans(data, offsets, gaps)
     return span_hashes(_LOWER[data], starts, ends), firsts
 
 
