@@ -30,6 +30,17 @@ def clean_forecasts(df: DataFrame, id_col: str = "forecast_id") -> DataFrame:
     return df.filter(ok).dropDuplicates(cols) if id_col in df.columns else df.filter(ok)
 
 
+def forecast_skill(df: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Mean absolute error of forecasts against that of a naive one, per group and horizon.
+
+    ``skill`` is the share of the naive error that the forecasts save: above 0
+    they are better.  NULL if the naive forecasts are all right."""
+    return df.groupBy(*groups, "horizon").agg(
+        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"), F.avg(F.abs(F.col("y") - F.col("naive"))).alias("naive_mae"),
+        F.count(F.lit(1)).alias("n_rows")).select(
+        *groups, "horizon", "mae", "naive_mae", (1 - F.try_divide("mae", "naive_mae")).alias("skill"), "n_rows")
+
+
 def regression_metrics(df: DataFrame, group: Sequence[str] = ("run_id", "model")) -> DataFrame:
     """MAE and MSE per horizon, R^2 = 1 - SSE/SST per horizon, then averaged
     over the horizons present; RMSE = sqrt(mean MSE).  A constant target gives

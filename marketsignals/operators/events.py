@@ -135,6 +135,43 @@ def overlap_summary(labelled: DataFrame, keys: Sequence[str] = KEYS) -> DataFram
         .withColumn("overlap_pct", div(100.0 * F.col("shared_days"), F.col("stress_days"))))
 
 
+#: The 95 % point of the chi-square distribution with one degree of freedom.
+CHI_SQUARE_95 = 3.841459
+
+
+def lead_profile(labelled: DataFrame, leads: int = 30, keys: Sequence[str] = KEYS, ts: str = "ts") -> DataFrame:
+    """Whether a pure-stress day warns of a panic day 1 to ``leads`` rows later, over all series together.
+
+    Each series gives a 2x2 table per lead.  Their Mantel-Haenszel odds ratio
+    and chi-square compare days within a series only, so series that panic more
+    often than others don't look like a warning.  Leads without pairs have
+    counts of 0."""
+    w = Window.partitionBy(*keys).orderBy(ts)
+    panic, stress = (F.coalesce(F.col(c) == 1, F.lit(False)) for c in ("is_panic_day", "is_pure_stress_day"))
+    rows = labelled.select(*keys, ts, panic.alias("panic"), stress.alias("stress"))
+    later = [F.struct(F.lit(d).alias("lead"), F.lead("panic", d).over(w).alias("panic")) for d in range(1, leads + 1)]
+    pairs = (rows.select(*keys, "stress", F.array(*later).alias("later")).select(*keys, "stress", F.inline("later"))
+             .filter("panic is not null"))
+    a, b, c, e, n = map(F.col, "abcen")
+    tables = pairs.groupBy(*keys, "lead").agg(
+        F.count_if(F.expr("stress and panic")).cast("double").alias("a"), F.count_if(F.expr("stress and not panic")).cast("double").alias("b"),
+        F.count_if(F.expr("not stress and panic")).cast("double").alias("c"),
+        F.count_if(F.expr("not stress and not panic")).cast("double").alias("e")).withColumn("n", a + b + c + e)
+    excess = a - (a + b) * (a + c) / n
+    spread = F.when(n > 1, (a + b) * (c + e) * (a + c) * (b + e) / (n * n * (n - 1)))
+    sums = tables.groupBy("lead").agg(
+        F.sum(a + b).alias("n_stress"), F.sum(a).alias("stress_panic"), F.sum(c + e).alias("n_other"), F.sum(c).alias("other_panic"),
+        F.sum(a * e / n).alias("_for"), F.sum(b * c / n).alias("_against"),
+        F.sum(F.when(n > 1, excess)).alias("_excess"), F.sum(spread).alias("_spread"))
+    chi2 = F.try_divide(F.pow(F.greatest(F.abs("_excess") - 0.5, F.lit(0.0)), F.lit(2)), F.col("_spread"))
+    every = labelled.sparkSession.range(1, leads + 1).select(F.col("id").cast("int").alias("lead"))
+    counts = [F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name)
+              for name in ("n_stress", "stress_panic", "n_other", "other_panic")]
+    return every.join(sums, "lead", "left").select(
+        "lead", *counts, F.try_divide("_for", "_against").alias("odds_ratio"), chi2.alias("chi2"),
+        ((F.col("_excess") > 0) & (chi2 > CHI_SQUARE_95)).alias("warns"))
+
+
 def contingency_table(labelled: DataFrame, row: str = "is_pure_stress_day", col: str = "panic_in_next_days",
                       keys: Sequence[str] = KEYS) -> DataFrame:
     """2x2 counts n00, n01, n10, n11 of (row, col) over rows where both are known."""

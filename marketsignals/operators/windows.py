@@ -257,6 +257,13 @@ def expanding_folds(df: DataFrame, folds: int = 5, keys: Sequence[str] = KEYS, t
             .drop("_pos", "_n", "_s"))
 
 
+def previous_times(df: DataFrame, keys: Sequence[str] = KEYS, ts: str = "ts", name: str = "seen_ts",
+                   block_rows: int = 100_000) -> DataFrame:
+    """Keys and time of each row, with the time of the row before it in its series."""
+    h = halo_blocks(positions(df.select(*keys, ts), keys, ts), back=1, ahead=0, block_rows=block_rows)
+    return own_rows(h.withColumn(name, F.lag(ts).over(block_window(keys)))).select(*keys, ts, name)
+
+
 def sequence_windows(df: DataFrame, features: Sequence[str], targets: Sequence[str], length: int,
                      keys: Sequence[str] = KEYS, ts: str = "ts", split: str = "split",
                      block_rows: int = 100_000) -> DataFrame:

@@ -37,9 +37,10 @@ def xgb_params(spark: SparkSession, tables_dir: str, feature_set: str) -> dict:
 
 
 def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The train rows with their 28 base features, and synthetic rows that balance each series' classes."""
     t = split_table(spark, tables_dir)
     train = t.filter(F.col("split") != "test")
-    return B.oversample_minority(train, FT.BASE_FEATURES).select("series_id", "synthetic", "target", "btc_return_1d")
+    return B.oversample_minority(train, FT.BASE_FEATURES)
 
 
 def _fit(spark, tables_dir, train, feature_set="base"):

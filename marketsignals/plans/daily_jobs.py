@@ -141,6 +141,11 @@ def overlap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.overlap_summary(labelled(spark, tables_dir))
 
 
+def stress_lead_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days ahead DeFi stress warns of a market panic."""
+    return E.lead_profile(labelled(spark, tables_dir))
+
+
 def contingency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.contingency_table(labelled(spark, tables_dir))
 
@@ -239,5 +244,10 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.class_balance(feature_table(spark, tables_dir))
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and feature, how far the newest fifth of days has moved from the rest."""
+    return FT.feature_drift(feature_table(spark, tables_dir))
+
+
 def expanding_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.expanding_folds(feature_table(spark, tables_dir)).select(*KEYS, "fold", "role")

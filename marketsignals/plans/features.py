@@ -100,6 +100,30 @@ def select_feature_set(table: DataFrame, use_semantic: bool = False, keys: Seque
     return table.select(*keys, ts, *[c for c in names if c in present], label)
 
 
+def feature_drift(table: DataFrame, keys: Sequence[str] = KEYS, ts: str = "ts", test: float = 0.2) -> DataFrame:
+    """How far each feature's newest days have moved from those a model is trained on.
+
+    ``ks`` is the largest difference between the two splits' cumulative shares
+    (Kolmogorov-Smirnov): 0 if both are distributed alike, 1 if they don't
+    overlap.  Series with an empty split are left out."""
+    names = [*BASE_FEATURES, *SEMANTIC_FEATURES]
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in names])
+    split = W.chronological_split(table, keys, ts, test=test, validation=None)
+    rows = split.select(*keys, (F.col("split") == "train").alias("train"), F.inline(cells))
+    group = [*keys, "feature"]
+    medians = rows.groupBy(*group).agg(
+        F.median(F.when(F.col("train"), F.col("value"))).alias("train_median"),
+        F.median(F.when(~F.col("train"), F.col("value"))).alias("test_median"),
+        F.count_if("train").alias("n_train"), F.count_if(~F.col("train")).alias("n_test"))
+    upto = Window.partitionBy(*group).orderBy("value")
+    curve = (rows.groupBy(*group, "value").agg(F.count_if("train").alias("train"), F.count_if(~F.col("train")).alias("test"))
+             .select(*group, F.sum("train").over(upto).alias("train"), F.sum("test").over(upto).alias("test")))
+    share = F.abs(F.try_divide("train", "n_train") - F.try_divide("test", "n_test"))
+    return (curve.join(medians.filter("n_train > 0 and n_test > 0"), group)
+            .groupBy(*group, "train_median", "test_median", "n_train", "n_test").agg(F.max(share).alias("ks"))
+            .select(*group, "ks", "train_median", "test_median", "n_train", "n_test"))
+
+
 def class_balance(table: DataFrame, keys: Sequence[str] = KEYS, ts: str = "ts", label: str = "target",
                   test: float = 0.2) -> DataFrame:
     """Rows per class in each series' chronological train and test splits.

@@ -195,8 +195,8 @@ def scaled_training_table(snapshots: DataFrame, use_semantic: bool = True, horiz
     """(scaled table, feature statistics, target statistics)."""
     table = materialize(forecast_table(snapshots, use_semantic, horizon, keys, ts))
     feats, targets = feature_names(use_semantic), target_names(horizon)
-    fstats = robust_stats(table, feats, keys)
-    tstats = standard_stats(table, targets, keys)
+    fstats = materialize(robust_stats(table, feats, keys))
+    tstats = materialize(standard_stats(table, targets, keys))
     scaled = apply_scaling(apply_scaling(table, fstats, feats, keys), tstats, targets, keys)
     return scaled, fstats, tstats
 

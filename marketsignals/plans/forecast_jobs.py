@@ -84,13 +84,15 @@ def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def robust_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled, _, _ = FC.scaled_training_table(snapshots(spark, tables_dir), use_semantic=True)
-    return scaled.select(*KEYS, "log_total_cap")
+    """The feature ``log_total_cap`` in scaled units."""
+    table = materialize(FC.forecast_table(snapshots(spark, tables_dir), use_semantic=True))
+    return FC.apply_scaling(table, FC.robust_stats(table, ["log_total_cap"]), ["log_total_cap"]).select(*KEYS, "log_total_cap")
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled, _, _ = FC.scaled_training_table(snapshots(spark, tables_dir), use_semantic=True)
-    return scaled.select(*KEYS, "target_1")
+    """The target one step ahead in scaled units."""
+    table = materialize(FC.forecast_table(snapshots(spark, tables_dir), use_semantic=True))
+    return FC.apply_scaling(table, FC.standard_stats(table, ["target_1"]), ["target_1"]).select(*KEYS, "target_1")
 
 
 def sequence_windows(spark: SparkSession, tables_dir: str, length: int = 24) -> DataFrame:
@@ -155,20 +157,39 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _network_forecasts(spark: SparkSession, tables_dir: str, snap: DataFrame) -> DataFrame:
+    """Write the forecasts of every stored network for all test windows, as rows that a leaderboard can rank.
+
+    ``seen_ts`` is the time of the window's last row, the newest that the network sees."""
+    scored, path = [], work_dir(spark, "sequence-forecasts")
+    networks = _networks(spark, tables_dir)
+    for fs in sorted({n["feature_set"] for n in networks}):
+        features = FC.feature_names(FEATURE_SETS[fs])
+        scaled, _, tstats = FC.scaled_training_table(snap, FEATURE_SETS[fs])
+        test = materialize(scaled.filter(F.col("split") == "test"))
+        previous = W.previous_times(test)
+        for n in (n for n in networks if n["feature_set"] == fs):
+            windows = W.sequence_windows(test, features, FC.target_names(HORIZON), n["sequence_length"])
+            found = score_sequences(windows, network_function(n), n["sequence_length"], len(features))
+            scored.append(FC.inverse_scale(found, FC.horizon_stats(tstats)).join(previous, KEYS).select(
+                F.lit(n["network_id"]).alias("network_id"), F.lit(fs).alias("feature_set"), F.lit(n["model"]).alias("model"),
+                "series_id", F.col("ts").alias("origin_ts"), "seen_ts", "horizon", "y", "yhat"))
+    _union(scored).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def sequence_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every stored network on all test windows; the forecasts are written for the leaderboard."""
-    snap, scored, path = snapshots(spark, tables_dir), [], work_dir(spark, "sequence-forecasts")
-    tables = {fs: FC.scaled_training_table(snap, sem) for fs, sem in FEATURE_SETS.items()}
-    for n in _networks(spark, tables_dir):
-        scaled, _, tstats = tables[n["feature_set"]]
-        features = FC.feature_names(FEATURE_SETS[n["feature_set"]])
-        windows = W.sequence_windows(scaled.filter(F.col("split") == "test"), features, FC.target_names(HORIZON), n["sequence_length"])
-        found = score_sequences(windows, network_function(n), n["sequence_length"], len(features))
-        scored.append(FC.inverse_scale(found, FC.horizon_stats(tstats)).select(
-            F.lit(n["network_id"]).alias("network_id"), F.lit(n["feature_set"]).alias("feature_set"), F.lit(n["model"]).alias("model"),
-            "series_id", F.col("ts").alias("origin_ts"), "horizon", "y", "yhat"))
-    _union(scored).write.mode("overwrite").parquet(path)
-    return EV.regression_metrics(spark.read.parquet(path), ["network_id", "feature_set", "model"])
+    return EV.regression_metrics(_network_forecasts(spark, tables_dir, snapshots(spark, tables_dir)),
+                                 ["network_id", "feature_set", "model"])
+
+
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each stored network beats, step by step, the assumption that volume stays as it was last seen."""
+    snap = snapshots(spark, tables_dir)
+    seen = snap.select("series_id", F.col("ts").alias("seen_ts"), F.col(FC.TARGET).alias("naive"))
+    return EV.forecast_skill(_network_forecasts(spark, tables_dir, snap).join(seen, ["series_id", "seen_ts"]),
+                             ["network_id", "feature_set", "model"])
 
 
 def volume_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,10 +14,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketsignals.session import path_exists
 from marketsignals.sources import feeds
 
+BAD_RECORD = "_bad_record"
 PANEL_COLUMNS = ["series_id", "ts", *feeds.MEASURES]
 PANEL_SCHEMA = ", ".join(["series_id string", "ts date", *(f"{m} {'int' if m == 'fng_value' else 'double'}"
                                                             for m in feeds.MEASURES)])
@@ -65,14 +67,35 @@ def ingest(spark: SparkSession, payloads: DataFrame, out_dir: str) -> dict[str,
     return paths
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+#: Text of any content survives: values are quoted, and quotes doubled.  A null is a character that no text holds,
+#: which keeps it apart from an empty text.
+CSV_FORMAT = {"header": True, "escape": '"', "nullValue": "\0", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+#: Rows of a CSV file; a file whose texts may hold line breaks is read by one task.
+CSV_FILE_ROWS = 1_000_000
 
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV folder with a header and an explicit schema."""
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a CSV folder with a header row in each file."""
+    (df.write.mode(mode).options(**CSV_FORMAT).option("quoteAll", True)
+     .option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, out_dir: str) -> DataFrame:
+    """Read a CSV folder with a header and an explicit schema; bad records go to ``<out_dir>/quarantine``.
+
+    A record is bad if it has too few or too many fields, or one that isn't of
+    its column's type.  The quarantine holds it as it was written, in the column
+    ``record``; the other records are written to ``<out_dir>/rows`` and returned."""
+    whole = StructType([*schema, StructField(BAD_RECORD, StringType())])
+    parsed = (spark.read.schema(whole).options(**CSV_FORMAT).option("multiLine", True).option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", BAD_RECORD).csv(path))
+    # Spark parses only the columns that a query asks for, so all are stored before the records are told apart.
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    parsed, bad = spark.read.parquet(f"{out_dir}/parsed"), F.col(BAD_RECORD)
+    parsed.filter(bad.isNotNull()).select(bad.alias("record")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    parsed.filter(bad.isNull()).drop(BAD_RECORD).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    return spark.read.parquet(f"{out_dir}/rows")
 
 
 # ------------------------------------------------------------- incremental --

@@ -137,7 +137,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
     reason = F.lit("unknown feed")
     for feed, (name, kind, fields, _) in reversed(list(FEEDS.items())):
-        d, is_array = F.col(name), F.coalesce(F.ltrim("body").startswith("["), F.lit(False))
+        d, is_array = F.col(name), F.coalesce(F.col("body").rlike(r"^\s*\["), F.lit(False))
         if fields:
             r = F.when(d.isNull(), F.when(is_array, F.lit("not a JSON object")).otherwise(F.lit("not valid JSON")))
             for field in fields:

@@ -128,7 +128,7 @@ def test_ingest_writes_consistent_tables(spark, data_dir, tmp_path):
     direct = ingest.build_market_panel(pay)
     assert panel.exceptAll(direct).count() == 0 and direct.exceptAll(panel).count() == 0
     assert panel.filter(" OR ".join(f"{c} IS NULL" for c in panel.columns)).count() == 0
-    csv = ingest.read_csv_table(spark, paths["panel_csv"], panel.schema)
+    csv = ingest.read_csv_table(spark, paths["panel_csv"], panel.schema, str(tmp_path / "csv"))
     assert csv.exceptAll(panel).count() == 0 and panel.exceptAll(csv).count() == 0
     # A rerun into the same folder leaves the same tables.
     ingest.ingest(spark, pay, str(tmp_path / "ingest"))
@@ -238,3 +238,10 @@ def test_panel_gaps_explain_every_lost_panel_day(spark, data_dir):
     assert lost.count() > 0
     assert lost.exceptAll(gap_days).count() == 0 and gap_days.exceptAll(lost).count() == 0
     pts.unpersist()
+
+
+def test_white_space_before_an_array_is_valid(spark):
+    rows = [(k, "s", "defi_tvl", dt.datetime(2024, 1, 2), space + '[{"date": 1704067200, "tvl": 5.0}]')
+            for k, space in enumerate(["", " ", "\n", "\r\n\t "])]
+    pay = spark.createDataFrame(rows, "payload_id long, series_id string, feed string, fetched_at timestamp, body string")
+    assert feeds.quarantine(feeds.parse_payloads(pay)).count() == 0
