@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketsignals.models.forest import assemble
+from marketsignals.models.ledger import Ledger
 from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
+from marketsignals.session import materialize, work_dir
 
 KEYS = ("series_id",)
 SEED = 42
@@ -156,7 +159,8 @@ def sample_grid(n: int, seed: int = SEED, grid: dict = BOOST_GRID) -> list[dict]
 
 def tune_classifier(table: DataFrame, features: Sequence[str], n_iter: int = 25, folds: int = 5,
                     label: str = "target", seed: int = SEED, keys: Sequence[str] = KEYS, ts: str = "ts",
-                    balance: str = "weight", partitions: int | None = None):
+                    balance: str = "weight", partitions: int | None = None, ledger: Ledger | None = None,
+                    parallelism: int = 5):
     """Random search scored by mean ROC AUC over expanding time folds.
 
     Each fold trains on all rows before its test block (oversampled inside
@@ -164,39 +168,42 @@ def tune_classifier(table: DataFrame, features: Sequence[str], n_iter: int = 25,
     AUC is undefined (one class) are left out of the mean.  The best
     configuration (ties: earliest draw) is refitted on the whole table.
     Returns (trial table, refitted model, best parameters).
+
+    ``parallelism`` folds are fitted at once.  With a ``ledger``, which must
+    belong to this table, finished folds and the refitted model are taken from it.
     """
     spark = table.sparkSession
-    folded = W.expanding_folds(table, folds, keys, ts).persist()
+    ledger = ledger or Ledger(spark, work_dir(spark, "search"))
+    setting = {"features": list(features), "folds": folds, "seed": seed, "balance": balance}
+    folded = materialize(W.expanding_folds(table, folds, keys, ts))
     rows = []
-    try:
+
+    def fold_auc(cfg: dict, f: int) -> float | None:
+        tr = folded.filter((F.col("fold") == f) & (F.col("role") == "train"))
+        te = folded.filter((F.col("fold") == f) & (F.col("role") == "test"))
+        if balance == "smote":
+            tr = oversample_minority(tr, features, label, seed=seed, keys=keys).drop("synthetic")
+        model = fit_stress_classifier(tr, features, cfg, label, weighted=balance != "smote", keys=keys, partitions=partitions)
+        scores = score_classifier(model, te, features, keep=(*keys, ts, label)).select(
+            F.lit("cv").alias("run_id"), F.lit("cv").alias("feature_set"),
+            F.col(label).alias("label"), F.col("probability").alias("score"))
+        return EV.roc_auc(scores).first()["auc"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for i, cfg in enumerate(sample_grid(n_iter, seed)):
-            aucs = []
-            for f in range(folds):
-                tr = folded.filter((F.col("fold") == f) & (F.col("role") == "train"))
-                te = folded.filter((F.col("fold") == f) & (F.col("role") == "test"))
-                if balance == "smote":
-                    tr = oversample_minority(tr, features, label, seed=seed, keys=keys).drop("synthetic")
-                    model = fit_stress_classifier(tr, features, cfg, label, weighted=False, keys=keys, partitions=partitions)
-                else:
-                    model = fit_stress_classifier(tr, features, cfg, label, keys=keys, partitions=partitions)
-                sc = score_classifier(model, te, features, keep=(*keys, ts, label)).select(
-                    F.lit("cv").alias("run_id"), F.lit("cv").alias("feature_set"),
-                    F.col(label).alias("label"), F.col("probability").alias("score"))
-                auc = EV.roc_auc(sc).first()["auc"]
-                if auc is not None:
-                    aucs.append(auc)
+            found = pool.map(lambda f: ledger.score({**setting, "config": cfg, "fold": f}, lambda: fold_auc(cfg, f)), range(folds))
+            aucs = [auc for auc in found if auc is not None]
             rows.append((i, int(cfg["n_estimators"]), int(cfg["max_depth"]), float(cfg["learning_rate"]),
                          float(cfg["subsample"]), float(cfg["colsample_bytree"]), float(cfg["gamma"]),
                          float(np.mean(aucs)) if aucs else None, len(aucs)))
-    finally:
-        folded.unpersist()
     trials = spark.createDataFrame(rows, "trial_number INT, n_estimators INT, max_depth INT, learning_rate DOUBLE, "
                                          "subsample DOUBLE, colsample_bytree DOUBLE, gamma DOUBLE, "
                                          "objective DOUBLE, n_folds INT")
     scored = [r for r in rows if r[-2] is not None]
     best = max(scored, key=lambda r: (r[-2], -r[0])) if scored else rows[0]
     best_cfg = dict(zip(BOOST_GRID, best[1:1 + len(BOOST_GRID)]))
-    model = fit_stress_classifier(table, features, best_cfg, label, keys=keys, partitions=partitions)
+    model = ledger.model({**setting, "config": best_cfg}, GBTClassificationModel, lambda: fit_stress_classifier(
+        table, features, best_cfg, label, keys=keys, partitions=partitions))
     return trials, model, best_cfg
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketsignals.models import boosting as B
 from marketsignals.models import store
+from marketsignals.models.ledger import Ledger
 from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
 from marketsignals.plans import daily_jobs as DJ
@@ -54,10 +55,13 @@ def fit_stress_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.score_classifier(model, t.filter(F.col("split") == "test"), FT.BASE_FEATURES, keep=(*KEYS, "target"))
 
 
-def tune_classifier(spark: SparkSession, tables_dir: str, n_iter: int = 25) -> DataFrame:
-    """Search trials (mean fold ROC AUC) on the train rows of the base set."""
+def tune_classifier(spark: SparkSession, tables_dir: str, n_iter: int = 25, ledger: str | None = None) -> DataFrame:
+    """Search trials (mean fold ROC AUC) on the train rows of the base set.
+
+    A search that is given the ``ledger`` folder of a stopped one goes on where that was."""
     t = split_table(spark, tables_dir)
-    return B.tune_classifier(t.filter(F.col("split") != "test"), FT.BASE_FEATURES, n_iter=n_iter, partitions=FIT_PARTITIONS)[0]
+    return B.tune_classifier(t.filter(F.col("split") != "test"), FT.BASE_FEATURES, n_iter=n_iter, partitions=FIT_PARTITIONS,
+                             ledger=Ledger(spark, ledger) if ledger else None)[0]
 
 
 def save_classifier(spark: SparkSession, path: str, params: DataFrame, models: dict, thresholds: dict) -> DataFrame:
@@ -117,19 +121,24 @@ def outlook(labelled: DataFrame, model, features: list[str], threshold: float |
     return B.score_classifier(model, days, features, threshold)
 
 
-def stress_experiment(spark: SparkSession, tables_dir: str, n_iter: int = 25) -> DataFrame:
+def stress_experiment(spark: SparkSession, tables_dir: str, n_iter: int = 25, out_dir: str | None = None) -> DataFrame:
     """Base against semantic classifier.
 
     Per feature set: search the parameters on the train rows with class
     weights and refit the best; choose the F1 threshold on the validation rows
     and apply it to the test rows; PR and ROC AUC and the classification
     report of the test scores.  Trials, scores, reports and the bundle are
-    written.  Returns one row per feature set with the verdict.
+    written to ``out_dir``.  Returns one row per feature set with the verdict.
+
+    Finished fits are kept in ``out_dir``: an experiment that was stopped goes
+    on at the first open one when it is run again with the same folder.
     """
-    t, out_dir = split_table(spark, tables_dir), work_dir(spark, "stress-experiment")
+    t, out_dir = split_table(spark, tables_dir), out_dir or work_dir(spark, "stress-experiment")
+    ledger = Ledger(spark, f"{out_dir}/ledger")
     models, thresholds, scores, params = {}, {}, [], []
     for fs, features in FEATURE_SETS.items():
-        trials, models[fs], best = B.tune_classifier(t.filter(F.col("split") == "train"), features, n_iter=n_iter, partitions=FIT_PARTITIONS)
+        trials, models[fs], best = B.tune_classifier(t.filter(F.col("split") == "train"), features, n_iter=n_iter,
+                                                       partitions=FIT_PARTITIONS, ledger=ledger)
         trials.write.mode("overwrite").parquet(f"{out_dir}/trials/{fs}")
         found, thresholds[fs] = _thresholded(models[fs], t, fs)
         scores.append(found)

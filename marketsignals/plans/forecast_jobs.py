@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from marketsignals.functions.indicators import SEMANTIC_INDICATORS
 from marketsignals.models import forest as RF
 from marketsignals.models import store
+from marketsignals.models.ledger import Ledger
 from marketsignals.models.sequences import network_function
 from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
@@ -240,11 +241,14 @@ def fit_horizon_forest(spark: SparkSession, tables_dir: str, feature_set: str =
     return FC.inverse_scale(pred, FC.horizon_stats(tstats)).select(*KEYS, "horizon", "y", "yhat")
 
 
-def tune_forecaster(spark: SparkSession, tables_dir: str, feature_set: str = "baseline", n_trials: int = 30) -> DataFrame:
-    """The full search: a forest per horizon for each of ``n_trials`` configurations."""
+def tune_forecaster(spark: SparkSession, tables_dir: str, feature_set: str = "baseline", n_trials: int = 30,
+                    ledger: str | None = None) -> DataFrame:
+    """The full search: a forest per horizon for each of ``n_trials`` configurations.
+
+    A search that is given the ``ledger`` folder of a stopped one goes on where that was."""
     scaled, _, _ = FC.scaled_training_table(snapshots(spark, tables_dir), FEATURE_SETS[feature_set])
     return RF.tune_forecaster(materialize(scaled), FC.feature_names(FEATURE_SETS[feature_set]), range(1, HORIZON + 1),
-                              n_trials=n_trials, partitions=FIT_PARTITIONS)
+                              n_trials=n_trials, partitions=FIT_PARTITIONS, ledger=Ledger(spark, ledger) if ledger else None)
 
 
 # ------------------------------------------------------------------ bundles --
@@ -293,27 +297,34 @@ def load_model_bundle(spark: SparkSession, tables_dir: str, horizons: Sequence[i
     return score_with_bundle(store.load_model_bundle(spark, path), snapshots(spark, tables_dir))
 
 
-def forecast_experiment(spark: SparkSession, tables_dir: str, n_trials: int = 30) -> DataFrame:
-    """Baseline against semantic forest: search the parameters, fit on train +
-    validation rows, score the test rows in log-volume units, rank by MAE, and
-    save the bundle.  Returns the leaderboard.
+def forecast_experiment(spark: SparkSession, tables_dir: str, n_trials: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Baseline against semantic forecasters.
+
+    Forests: search the parameters, fit on train + validation rows and score
+    the test rows in log-volume units.  The stored LSTM and GRU networks score
+    their test windows.  Saves the bundle and returns one leaderboard of all.
 
-    The stored LSTM and GRU networks are ranked by ``sequence_model_scores``.
+    Finished fits are kept in ``out_dir``: an experiment that was stopped goes
+    on at the first open one when it is run again with the same folder.
     """
-    snap, path = snapshots(spark, tables_dir), work_dir(spark, "forecast-experiment")
+    snap, path = snapshots(spark, tables_dir), out_dir or work_dir(spark, "forecast-experiment")
+    ledger = Ledger(spark, f"{path}/ledger")
     fitted, stats, preds, best = {}, {}, [], []
     for fs, sem in FEATURE_SETS.items():
         scaled, fstats, tstats = FC.scaled_training_table(snap, sem)
         scaled, feats, horizons = materialize(scaled), FC.feature_names(sem), range(1, HORIZON + 1)
-        trials = RF.tune_forecaster(scaled, feats, horizons, n_trials=n_trials, partitions=FIT_PARTITIONS)
+        trials = RF.tune_forecaster(scaled, feats, horizons, n_trials=n_trials, partitions=FIT_PARTITIONS, ledger=ledger)
         trials.write.mode("overwrite").parquet(f"{path}/trials/{fs}")
         params = trials.filter("objective is not null").orderBy("objective", "trial_number").first().asDict()
-        models = RF.fit_horizon_forests(scaled.filter(F.col("split") != "test"), feats, horizons, params, partitions=FIT_PARTITIONS)
+        models = RF.fit_horizon_forests(scaled.filter(F.col("split") != "test"), feats, horizons, params,
+                                        partitions=FIT_PARTITIONS, ledger=ledger)
         fitted[(fs, "rf")], stats[fs] = {"models": models, "features": feats}, {"features": fstats, "targets": tstats}
         best.append((fs, "rf", {k: params[k] for k in RF.FOREST_SPACE}))
         found = FC.inverse_scale(RF.predict_horizons(models, scaled.filter(F.col("split") == "test"), feats), FC.horizon_stats(tstats))
         preds.append(found.select(F.lit("exp").alias("run_id"), F.lit("rf").alias("model"), F.lit(fs).alias("feature_set"),
                                   *KEYS, "horizon", "y", "yhat"))
+    networks = _network_forecasts(spark, tables_dir, snap).withColumnsRenamed({"origin_ts": "ts"})
+    preds.append(networks.select(F.lit("exp").alias("run_id"), *preds[0].columns[1:]))
     _union(preds).write.mode("overwrite").parquet(f"{path}/predictions")
     params = spark.createDataFrame(best, "feature_set string, model string, params struct<n_estimators:int,max_depth:int,"
                                          "min_samples_split:int,min_samples_leaf:int,max_features:string>")

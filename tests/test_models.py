@@ -7,8 +7,10 @@ import pytest
 
 from marketsignals.models import boosting as B
 from marketsignals.models import forest as RF
+from marketsignals.models.ledger import Ledger
 from marketsignals.models.sequences import network_function
 from marketsignals.plans import classifier_jobs as CJ
+from marketsignals.plans.features import BASE_FEATURES
 from marketsignals.sources.snapshots import MEASURE_COLUMNS, restated_metrics
 
 FEATURES = ["x", "y"]
@@ -138,3 +140,62 @@ def test_restated_metrics_match_pandas(spark):
         np.testing.assert_allclose(got[name].astype(float), values, rtol=1e-9, atol=1e-6, err_msg=name)
     assert got.zscore_12[41:46].isna().all() and np.isinf(got.total_volume_24h[20])
     np.testing.assert_allclose(got.zscore_12[59], (v[59] - v[48:60].mean()) / v[48:60].std())
+
+
+def test_stopped_search_goes_on_where_it_was(spark, planted, tmp_path, monkeypatch):
+    table, fitted = planted.filter("series_id < 'c'"), []
+    fit = B.fit_stress_classifier
+
+    def counted(*args, **kwargs):
+        if len(fitted) == stop:
+            raise RuntimeError("stopped")
+        fitted.append(args[2])
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(B, "BOOST_GRID", {**B.BOOST_GRID, "n_estimators": [2, 3], "max_depth": [1, 2]})
+    monkeypatch.setattr(B, "sample_grid", lambda n, seed, pick=B.sample_grid: pick(n, seed, B.BOOST_GRID))
+    monkeypatch.setattr(B, "fit_stress_classifier", counted)
+
+    def search(path):
+        return B.tune_classifier(table, FEATURES, n_iter=3, folds=2, partitions=1, ledger=Ledger(spark, str(path)), parallelism=1)
+
+    stop = 3
+    with pytest.raises(RuntimeError, match="stopped"):
+        search(tmp_path / "a")
+    stop = None
+    trials, model, best = search(tmp_path / "a")
+    assert len(fitted) == 3 * 2 + 1  # each fold once, and the best configuration on all rows
+    whole, again, same = search(tmp_path / "b")
+    assert trials.collect() == whole.collect() and best == same
+    assert model.toDebugString.splitlines()[1:] == again.toDebugString.splitlines()[1:]  # but for the model's own id
+    fitted.clear()
+    assert search(tmp_path / "a")[0].collect() == trials.collect() and not fitted
+
+
+def test_forest_search_fits_no_horizon_twice(spark, tmp_path, monkeypatch):
+    rows = [("a", i, "train" if i < 60 else "validation", float(i % 7), float(i % 7), float(-i % 7)) for i in range(80)]
+    table = spark.createDataFrame(rows, "series_id string, ts int, split string, f double, target_1 double, target_2 double")
+    monkeypatch.setattr(RF, "FOREST_SPACE", {**RF.FOREST_SPACE, "n_estimators": (2, 4), "max_depth": (2, 4)})
+    monkeypatch.setattr(RF, "sample_configs", lambda n, seed, pick=RF.sample_configs: pick(n, seed, RF.FOREST_SPACE))
+    ledger = Ledger(spark, str(tmp_path / "search"))
+    trials = RF.tune_forecaster(table, ["f"], [1, 2], n_trials=2, ledger=ledger).collect()
+    assert all(r.state == "COMPLETE" and r.objective < 3 for r in trials)
+    models = RF.fit_horizon_forests(table, ["f"], [1, 2], {"n_estimators": 2, "max_depth": 3}, ledger=ledger)
+
+    def refuse(*args):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(RF.RandomForestRegressor, "fit", refuse)
+    assert RF.tune_forecaster(table, ["f"], [1, 2], n_trials=2, ledger=ledger).collect() == trials
+    loaded = RF.fit_horizon_forests(table, ["f"], [1, 2], {"n_estimators": 2, "max_depth": 3}, ledger=ledger)
+    assert [loaded[h].toDebugString for h in (1, 2)] == [models[h].toDebugString for h in (1, 2)]
+
+
+def test_balanced_rows_keep_all_features(spark, small_dir):
+    rows = CJ.oversample_minority(spark, small_dir)
+    assert rows.columns == ["series_id", "synthetic", "target", *BASE_FEATURES]
+    counts = rows.groupBy("series_id").pivot("target", [0, 1]).count().collect()
+    minority = {r.series_id: r.n for r in rows.filter("target = 1 and not synthetic").groupBy("series_id").count()
+                .withColumnRenamed("count", "n").collect()}
+    assert all(r["0"] == r["1"] for r in counts if minority.get(r.series_id, 0) > 1)
+    assert rows.filter(" or ".join(f"`{c}` is null" for c in BASE_FEATURES)).count() == 0
