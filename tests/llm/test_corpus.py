@@ -51,6 +51,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_forms_filled_in_from_the_same_options_are_linked(spark):
+    rng = random.Random(12)
+    fields = [(words(rng, 20), words(rng, 20)) for _ in range(16)]
+    texts = {k: " ".join(rng.choice(options) for options in fields) for k in range(700)}  # all shingles are common
+    rows = near_text.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), width=3,
+                                     percent=85).collect()
+    low, _ = brute_components(texts, 3, 85)
+    assert len(set(low.values())) < 690
+    assert {r.doc_id: r.component_id for r in rows} == low
+
+
 def test_near_copies_within_a_template_family_are_found(spark):
     rng = random.Random(8)
     template, texts = words(rng, 270).split(), {}
