@@ -17,6 +17,7 @@ from marketsignals.llm.text import lower_parts, slices
 
 UNDETERMINED = "und"
 GRAM_BITS = 15
+GRAMS_AT_ONCE = 1 << 17
 AMBIGUOUS_BELOW = 0.05
 _SLICE = 1 << 18
 # Lower-case letters and all bytes of non-ASCII characters keep their value; the rest is a word border.
@@ -112,6 +113,18 @@ def decode(margins: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.nd
     return near.argmax(axis=1), top[:, 0], top[:, 0] - top[:, 1] < AMBIGUOUS_BELOW
 
 
+def _sums(grams: np.ndarray, firsts: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Sum of the log-odds of each text's n-grams, some at a time, so that memory does not grow with a text."""
+    out = np.zeros((len(firsts) - 1, odds.shape[1]))
+    for at in range(0, len(grams), GRAMS_AT_ONCE):
+        part = grams[at:at + GRAMS_AT_ONCE]
+        sums = np.zeros((len(part) + 1, odds.shape[1]))
+        np.cumsum(odds[part], axis=0, out=sums[1:])
+        ends = np.clip(firsts - at, 0, len(part))
+        out += sums[ends[1:]] - sums[ends[:-1]]
+    return out
+
+
 def _findings(langs, scores: np.ndarray, ambiguous: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(ambiguous)],
                                       ["lang", "score", "ambiguous"])
@@ -130,9 +143,7 @@ def identify(text: str | Column, model: LanguageModel) -> Column:
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         langs, scores, unsure = [], [], []
         for grams, firsts in _grams(texts):
-            sums = np.zeros((len(grams) + 1, model.log_odds.shape[1]))
-            np.cumsum(model.log_odds[grams], axis=0, out=sums[1:])
-            margins = (sums[firsts[1:]] - sums[firsts[:-1]]) / np.sqrt(np.maximum(1, np.diff(firsts)))[:, None]
+            margins = _sums(grams, firsts, model.log_odds) / np.sqrt(np.maximum(1, np.diff(firsts)))[:, None]
             best, score, close = decode(margins, model)
             langs.append(best), scores.append(score), unsure.append(close)
         names = np.array([*model.languages, UNDETERMINED], object)

@@ -23,8 +23,11 @@ TOXIC_ABOVE = 0.7
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: no text, no letter, or two languages equally near.
 
-    The languages are learned from the documents' own ``lang`` column."""
+    The languages are learned from the documents' own ``lang`` column.  If no
+    document has one, nothing can be told apart, and all with a letter stay."""
     model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (docs.withColumn("stage_found", language.identify("text", model))
             .where((F.col("stage_found.lang") != language.UNDETERMINED) & ~F.col("stage_found.ambiguous"))
             .drop("stage_found"))
@@ -58,9 +61,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     placed, pieces = mixing.mix_sources(docs)
     sources = placed.select("source_no", F.col("source").alias("stage_source")).distinct()
     runs = (pieces.join(F.broadcast(sources), "source_no")  # one row per source
-            .groupBy(F.col("doc_id").alias("stage_id"), "stage_source", "position", "round")
+            .withColumnsRenamed({"doc_id": "stage_id", "position": "stage_position"})
+            .groupBy("stage_id", "stage_source", "stage_position", "round")
             .agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("parts"))
-            .groupBy("stage_id", "stage_source", "position").agg(F.collect_list("parts").alias("stage_rounds")))
+            .groupBy("stage_id", "stage_source", "stage_position").agg(F.collect_list("parts").alias("stage_rounds")))
     taken = docs.join(runs, (F.col("doc_id") == F.col("stage_id")) & F.col("source").eqNullSafe(F.col("stage_source")))
     return (taken.withColumn("text", F.explode(_cut("text", "stage_rounds")))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))

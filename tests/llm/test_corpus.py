@@ -329,3 +329,22 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
         assert ids >= set(range(90)) or stage is stages.mix_sources and len(ids) > 60
         docs = kept
     assert not {100, 101, 102} & ids
+
+
+def test_long_texts_are_summed_in_parts_like_short_ones():
+    rng = np.random.default_rng(1)
+    odds, grams = rng.normal(size=(50, 3)), rng.integers(0, 50, 400_000)
+    firsts = np.array([0, 5, 5, 300_000, 400_000])
+    want = [odds[grams[a:b]].sum(axis=0) for a, b in zip(firsts[:-1], firsts[1:])]
+    np.testing.assert_allclose(language._sums(grams, firsts, odds), want, atol=1e-6)
+
+
+def test_documents_without_any_language_label_stay_if_they_have_letters(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "s", 9), (2, "123", None, "s", 3), (3, None, None, "s", 0)], DOCS)
+    assert [r.doc_id for r in stages.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_mixing_keeps_a_column_named_like_its_own(spark):
+    docs = spark.createDataFrame([(k, "some words here " * 50, "en", "ab"[k % 2], 800, k) for k in range(20)], DOCS + ", position int")
+    mixed = stages.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.count() > 0
