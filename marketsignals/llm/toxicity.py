@@ -69,8 +69,9 @@ def segments(scores: np.ndarray, places: np.ndarray, gap_cost: float) -> list[tu
     """All maximal segments with a positive score, in one scan: (first place, last place, score).
 
     ``places`` are the tokens with a score of their own; every token between
-    two of them costs ``gap_cost``."""
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    two of them costs ``gap_cost``.  Each segment knows the nearest one before it
+    that starts at a smaller sum, so no segment is passed over twice."""
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum after, nearest smaller start
     total, last = 0.0, None
     for place, score in zip(places.tolist(), scores.tolist()):
         total -= gap_cost * (place - last - 1) if last is not None else 0.0
@@ -78,16 +79,17 @@ def segments(scores: np.ndarray, places: np.ndarray, gap_cost: float) -> list[tu
         first = place
         if score <= 0:
             continue
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
-                found.append((first, place, before, total))
+                found.append((first, place, before, total, k))
                 break
-            first, before = found[k][0], found[k][2]
+            first, _, before, _, smaller = found[k]
             del found[k:]
-    return [(a, b, after - before) for a, b, before, after in found]
+            k = smaller
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def evidence(found: list[tuple[int, int, float]], tokens: int) -> float:
@@ -185,6 +187,8 @@ def _logistic(bins: pd.DataFrame) -> tuple[float, float]:
 def score(text: str | Column, model: ToxicityModel) -> Column:
     """A struct for each text: score (probability of being toxic) and passages (first word, last word, score).
 
+    Passages are the segments that score more than chance gives a text of that length.
+
     A null or empty text, or any without a telling word, gets the score of a
     text without evidence and no passages.  Equal texts have equal results."""
 
@@ -192,7 +196,7 @@ def score(text: str | Column, model: ToxicityModel) -> Column:
     def of(texts: pa.Array) -> pa.Array:
         found = list(_passages(texts, model.units, model.scores, model.cost))
         x = np.array([evidence(s, n) for n, s in found])
-        passages = [[{"first": a, "last": b, "score": s} for a, b, s in segs] for _, segs in found]
+        passages = [[{"first": a, "last": b, "score": s} for a, b, s in segs if s > np.log(n)] for n, segs in found]
         kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("score", pa.float64())]))
         chance = 1 / (1 + np.exp(-(model.slope * x + model.offset)))
         return pa.StructArray.from_arrays([pa.array(chance), pa.array(passages, kind)], ["score", "passages"])

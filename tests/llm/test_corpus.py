@@ -1,6 +1,7 @@
 """Corpus operators on small made-up tables, against plain versions of what they compute."""
 
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -348,3 +349,23 @@ def test_mixing_keeps_a_column_named_like_its_own(spark):
     docs = spark.createDataFrame([(k, "some words here " * 50, "en", "ab"[k % 2], 800, k) for k in range(20)], DOCS + ", position int")
     mixed = stages.mix_sources(spark, docs, "")
     assert mixed.columns == docs.columns and mixed.count() > 0
+
+
+def test_segments_are_the_maximal_ones_and_found_in_linear_time():
+    def plain(scores, first=0):
+        """The best segment, shortest and leftmost, then the same on both sides of it."""
+        sums = np.concatenate([[0], np.cumsum(scores)])
+        best = max(((sums[j] - sums[i], -(j - i), -i) for i in range(len(scores)) for j in range(i + 1, len(sums))), default=(0,))
+        if best[0] <= 0:
+            return []
+        i = -best[2]
+        j = i - best[1]
+        return plain(scores[:i], first) + [(first + i, first + j - 1, int(best[0]))] + plain(scores[j:], first + j)
+
+    rng = random.Random(9)
+    for _ in range(200):
+        scores = [rng.randint(-6, 5) for _ in range(rng.randint(1, 40))]
+        assert toxicity.segments(np.array(scores, float), np.arange(len(scores)), 1.0) == plain(scores)
+    start = time.process_time()
+    assert len(toxicity.segments(np.ones(200_000), np.arange(200_000) * 9, 1.0)) == 200_000
+    assert time.process_time() - start < 10
