@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from marketsignals.llm.ordering import in_slices
 
+# A quote opens a value only after "=", and a "<" outside one ends a tag that was never closed.  Nothing is tried twice.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|</?[a-z!?][^>]*>", re.S | re.I)
+    r"|<(/?)([a-z][^\s/<>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)>"
+    r"|</?[a-z!?][^<>]*+>", re.S | re.I)
 _ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _NAME = re.compile(r"[a-z]+")
 
@@ -41,8 +42,9 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
                "widget"}
 #: Words that such a name may have besides; any other makes it a remark on a layout, as in "no-comments".
-PART_NAMES = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "form", "inner",
-              "item", "items", "links", "list", "posts", "section", "slot", "unit", "wrap", "wrapper"}
+PART_NAMES = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form",
+              "global", "inner", "item", "items", "links", "list", "page", "posts", "section", "signup", "site", "slot",
+              "thread", "top", "unit", "user", "wrap", "wrapper"}
 
 
 def _named_aside(attributes: str) -> bool:

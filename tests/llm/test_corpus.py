@@ -369,3 +369,19 @@ def test_segments_are_the_maximal_ones_and_found_in_linear_time():
     start = time.process_time()
     assert len(toxicity.segments(np.ones(200_000), np.arange(200_000) * 9, 1.0)) == 200_000
     assert time.process_time() - start < 10
+
+
+def test_pages_with_broken_tags_are_read_in_linear_time_and_keep_their_text():
+    start = time.process_time()
+    pages.blocks("<a " * 100_000)
+    pages.blocks("<p class=\"x" * 50_000)
+    assert time.process_time() - start < 10
+    page = "<main><a href=/x title=don't>Two isn't here</a><p title='a > b' data-x=\"<i>\">kept</p></main>"
+    assert pages.main_text(pages.blocks(page), []) == "Two isn't here\nkept"
+
+
+@pytest.mark.parametrize("mark", ["class=user-comments", 'class="comment-thread"', "class='site-footer'",
+                                  'class="newsletter-signup wide"', "id=ad-top-1"])
+def test_parts_named_as_something_else_are_not_main_text(mark):
+    page = f"<main><p>The article.</p><div {mark}><p>Not part of it.</p></div><p>Its end.</p></main>"
+    assert pages.main_text(pages.blocks(page), []) == "The article.\nIts end."
