@@ -4,6 +4,7 @@ base-against-semantic experiment."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from marketsignals.operators import evaluation as EV
 from marketsignals.operators import windows as W
 from marketsignals.plans import daily_jobs as DJ
 from marketsignals.plans import features as FT
-from marketsignals.session import materialize, read_table, work_dir
+from marketsignals.session import checkpoint_root, materialize, read_table, work_dir
 
 KEYS = ["series_id", "ts"]
 #: Partitions of the training table in a fit; a fit runs a job per tree level and round with a task for each.
@@ -44,15 +45,25 @@ def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.oversample_minority(train, FT.BASE_FEATURES)
 
 
-def _fit(spark, tables_dir, train, feature_set="base"):
-    return B.fit_stress_classifier(train, FEATURE_SETS[feature_set], xgb_params(spark, tables_dir, feature_set), partitions=FIT_PARTITIONS)
+def stress_classifier(spark: SparkSession, tables_dir: str, t: DataFrame, feature_set: str = "semantic") -> GBTClassificationModel:
+    """The classifier of the train rows of ``t``, with the stored parameters.
+
+    A fit takes minutes.  So the model is kept under the checkpoint root, filed
+    by the rows, features and parameters that it was made from: jobs that need
+    the same model load it, and changed rows get a new one."""
+    features, params = FEATURE_SETS[feature_set], xgb_params(spark, tables_dir, feature_set)
+    train = t.filter(F.col("split") == "train").select(*KEYS, "target", *features)
+    rows = train.select(F.count("*"), F.sum(F.xxhash64(*train.columns).cast("decimal(20,0)"))).first()
+    return Ledger(spark, f"{checkpoint_root(spark)}/stress-classifiers").model(
+        {"rows": [str(v) for v in rows], "features": features, "params": params}, GBTClassificationModel,
+        lambda: B.fit_stress_classifier(train, features, params, partitions=FIT_PARTITIONS))
 
 
 def fit_stress_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit on the train rows; class-1 probabilities of the test rows."""
+    """Next-day stress of the test rows, which the classifier has not seen: label, probability and prediction."""
     t = split_table(spark, tables_dir)
-    model = _fit(spark, tables_dir, t.filter(F.col("split") != "test"))
-    return B.score_classifier(model, t.filter(F.col("split") == "test"), FT.BASE_FEATURES, keep=(*KEYS, "target"))
+    return B.score_classifier(stress_classifier(spark, tables_dir, t), t.filter(F.col("split") == "test"),
+                              FEATURE_SETS["semantic"], keep=(*KEYS, "target"))
 
 
 def tune_classifier(spark: SparkSession, tables_dir: str, n_iter: int = 25, ledger: str | None = None) -> DataFrame:
@@ -78,18 +89,17 @@ def load_classifier(spark: SparkSession, path: str, feature_set: str) -> tuple:
 
 
 def score_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the classifier, store it in a bundle, load it and score every feature row."""
+    """Store the classifier in a bundle, load it and score every feature row."""
     t, path = split_table(spark, tables_dir), work_dir(spark, "classifier")
-    model = _fit(spark, tables_dir, t.filter(F.col("split") != "test"))
-    save_classifier(spark, path, read_table(spark, tables_dir, "model_params"), {"base": model}, {})
-    model, features, _ = load_classifier(spark, path, "base")
+    save_classifier(spark, path, read_table(spark, tables_dir, "model_params"), {"semantic": stress_classifier(spark, tables_dir, t)}, {})
+    model, features, _ = load_classifier(spark, path, "semantic")
     return B.score_classifier(model, t, features)
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 25 features that the semantic classifier's trees split on most often."""
-    t, path = split_table(spark, tables_dir), work_dir(spark, "classifier")
-    _fit(spark, tables_dir, t.filter(F.col("split") != "test"), "semantic").write().overwrite().save(path)
+    """The 25 features that the classifier's trees split on most often."""
+    path = work_dir(spark, "classifier")
+    stress_classifier(spark, tables_dir, split_table(spark, tables_dir)).write().save(path)
     return B.split_counts(path, spark, FEATURE_SETS["semantic"])
 
 
@@ -109,7 +119,7 @@ def stress_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored, and loaded from the bundle.  A series whose newest day lacks a
     feature is left out."""
     t, path = split_table(spark, tables_dir), work_dir(spark, "stress-outlook")
-    model = _fit(spark, tables_dir, t.filter(F.col("split") == "train"), "semantic")
+    model = stress_classifier(spark, tables_dir, t)
     save_classifier(spark, path, read_table(spark, tables_dir, "model_params"), {"semantic": model}, {"semantic": _thresholded(model, t, "semantic")[1]})
     return outlook(DJ.labelled(spark, tables_dir), *load_classifier(spark, path, "semantic"))
 

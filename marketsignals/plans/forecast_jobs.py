@@ -252,48 +252,60 @@ def tune_forecaster(spark: SparkSession, tables_dir: str, feature_set: str = "ba
 
 
 # ------------------------------------------------------------------ bundles --
-def _train_all(spark: SparkSession, tables_dir: str, horizons: Sequence[int]):
-    """Scaled tables, statistics and fitted forests of both feature sets."""
+def save_forecasters(spark: SparkSession, tables_dir: str, path: str, horizons: Sequence[int] = ()) -> DataFrame:
+    """Store the forecasters of both feature sets in one bundle, with the scaling
+    statistics they need and the tuned parameters; returns the manifest.
+
+    The recurrent networks are always part of it.  ``horizons`` adds forests,
+    fitted here on the train and validation rows, about a minute for each
+    horizon and feature set."""
     snap = snapshots(spark, tables_dir)
-    fitted, stats, tables = {}, {}, {}
+    fitted, stats = {}, {}
     for fs, sem in FEATURE_SETS.items():
         scaled, fstats, tstats = FC.scaled_training_table(snap, sem)
-        scaled = materialize(scaled)
-        feats = FC.feature_names(sem)
-        models = RF.fit_horizon_forests(scaled.filter(F.col("split") != "test"), feats, horizons,
-                                        _rf_params(spark, tables_dir, fs), partitions=FIT_PARTITIONS)
-        fitted[(fs, "rf")] = {"models": models, "features": feats}
         stats[fs] = {"features": fstats, "targets": tstats}
-        tables[fs] = scaled
-    return fitted, stats, tables
+        if horizons:
+            feats = FC.feature_names(sem)
+            models = RF.fit_horizon_forests(materialize(scaled).filter(F.col("split") != "test"), feats, horizons,
+                                            _rf_params(spark, tables_dir, fs), partitions=FIT_PARTITIONS)
+            fitted[(fs, "rf")] = {"models": models, "features": feats}
+    return store.save_model_bundle(spark, path, read_table(spark, tables_dir, "model_params"), fitted, stats,
+                                   read_table(spark, tables_dir, "sequence_networks"))
 
 
-def save_model_bundle(spark: SparkSession, tables_dir: str, horizons: Sequence[int] = range(1, HORIZON + 1)) -> DataFrame:
-    """Fit and store the forecasters of both feature sets with their statistics and parameters; returns the manifest."""
-    fitted, stats, _ = _train_all(spark, tables_dir, horizons)
-    return store.manifest_rows(store.save_model_bundle(
-        spark, work_dir(spark, "bundle"), read_table(spark, tables_dir, "model_params"), fitted, stats))
+def save_model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the volume forecasters in one folder; returns what the manifest says of each."""
+    return store.manifest_rows(save_forecasters(spark, tables_dir, work_dir(spark, "bundle")))
 
 
 def score_with_bundle(bundle: dict, snap: DataFrame) -> DataFrame:
-    """Forecasts of every stored forest for each snapshot with complete features,
+    """Forecasts of every stored model for each snapshot with complete features,
     the newest included, in log-volume units: ``model, series_id, ts, horizon,
-    yhat`` (model is ``<model>/<feature set>``)."""
+    yhat`` (model is ``<model>/<feature set>``).
+
+    A network reads the ``sequence_length`` complete rows before a snapshot; the
+    first snapshots of a series, which have fewer, get no forecast from it."""
     outs = []
-    for (fs, model), entry in bundle["models"].items():
-        st = bundle["stats"][fs]
-        scaled = FC.apply_scaling(FC.feature_rows(snap, FEATURE_SETS[fs]), st["features"], entry["features"])
-        pred = RF.predict_horizons(entry["models"], scaled, entry["features"])
-        pred = FC.inverse_scale(pred, FC.horizon_stats(st["targets"]), cols=("yhat",))
-        outs.append(pred.select(F.lit(f"{model}/{fs}").alias("model"), *KEYS, "horizon", "yhat"))
+    used = {fs for fs, _ in bundle["models"]} | {n["feature_set"] for n in bundle["networks"]}
+    for fs in sorted(used):
+        features, st = FC.feature_names(FEATURE_SETS[fs]), bundle["stats"][fs]
+        scaled = materialize(FC.apply_scaling(FC.feature_rows(snap, FEATURE_SETS[fs]), st["features"], features))
+        found = {model: RF.predict_horizons(entry["models"], scaled, entry["features"])
+                 for (of, model), entry in bundle["models"].items() if of == fs}
+        for n in (n for n in bundle["networks"] if n["feature_set"] == fs):
+            windows = W.sequence_windows(scaled.withColumn("split", F.lit("all")), features, [], n["sequence_length"])
+            found[n["model"]] = score_sequences(windows.withColumn("targets", F.array().cast("array<double>")), network_function(n),
+                                                n["sequence_length"], len(features))
+        for model, pred in found.items():
+            pred = FC.inverse_scale(pred, FC.horizon_stats(st["targets"]), cols=("yhat",)).filter(F.col("yhat").isNotNull())
+            outs.append(pred.select(F.lit(f"{model}/{fs}").alias("model"), *KEYS, "horizon", "yhat"))
     return _union(outs)
 
 
-def load_model_bundle(spark: SparkSession, tables_dir: str, horizons: Sequence[int] = range(1, HORIZON + 1)) -> DataFrame:
-    """Save a bundle, load it again by its manifest and forecast every current snapshot."""
-    fitted, stats, _ = _train_all(spark, tables_dir, horizons)
+def load_model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the volume forecasters, load them by their manifest and forecast from every current snapshot."""
     path = work_dir(spark, "bundle")
-    store.save_model_bundle(spark, path, read_table(spark, tables_dir, "model_params"), fitted, stats)
+    save_forecasters(spark, tables_dir, path)
     return score_with_bundle(store.load_model_bundle(spark, path), snapshots(spark, tables_dir))
 
 

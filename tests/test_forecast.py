@@ -147,3 +147,15 @@ def test_stream_restart_gives_current_table(spark, odd_dir, tmp_path):
     assert got.count() == want.count() == want.select("series_id", "ts").distinct().count()
     cols = ["series_id", "ts", "snapshot_id", "received_at"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_stored_networks_forecast_as_before(spark, small_dir, tmp_path):
+    manifest = FJ.save_forecasters(spark, small_dir, str(tmp_path / "b"))
+    has_model = {(r.feature_set, r.model): r.has_model for r in manifest.collect()}
+    assert len(has_model) == manifest.count() and all(has == (m in ("lstm", "gru")) for (_, m), has in has_model.items())
+    found = FJ.score_with_bundle(store.load_model_bundle(spark, str(tmp_path / "b")), FJ.snapshots(spark, small_dir))
+    found = {(r.model, r.series_id, r.ts, r.horizon): r.yhat for r in found.collect()}
+    newest = FJ.volume_outlook(spark, small_dir).collect()
+    assert newest and len(found) > len(newest)
+    for r in newest:
+        assert close(found[f"{r.model}/{r.feature_set}", r.series_id, r.ts, r.horizon], r.yhat, 1e-6)

@@ -199,3 +199,29 @@ def test_balanced_rows_keep_all_features(spark, small_dir):
                 .withColumnRenamed("count", "n").collect()}
     assert all(r["0"] == r["1"] for r in counts if minority.get(r.series_id, 0) > 1)
     assert rows.filter(" or ".join(f"`{c}` is null" for c in BASE_FEATURES)).count() == 0
+
+
+def test_jobs_share_one_classifier(spark, small_dir, monkeypatch):
+    fitted, fit = [], B.fit_stress_classifier
+
+    def counted(*args, **kwargs):
+        fitted.append(args[2])
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(B, "fit_stress_classifier", counted)
+    monkeypatch.setattr(CJ, "xgb_params", lambda *args: {"n_estimators": 4, "max_depth": 3, "learning_rate": 0.3})
+    table = CJ.split_table(spark, small_dir)
+    scores = {(r.series_id, r.ts): r for r in CJ.score_classifier(spark, small_dir).collect()}
+    assert len(scores) == table.count() and all(r.prediction == int(r.probability > 0.5) for r in scores.values())
+    held = CJ.fit_stress_classifier(spark, small_dir).collect()
+    assert len(held) == table.filter("split = 'test'").count()
+    assert all(r.probability == scores[r.series_id, r.ts].probability for r in held)
+    ranked = CJ.feature_importance(spark, small_dir).collect()
+    assert [r.rank for r in ranked] == list(range(1, len(ranked) + 1)) and {r.feature for r in ranked} <= set(CJ.FEATURE_SETS["semantic"])
+    outlook = CJ.stress_outlook(spark, small_dir).collect()
+    assert outlook and all(0 <= r.probability <= 1 and r.prediction in (0, 1) for r in outlook)
+    assert not {(r.series_id, r.ts) for r in outlook} & set(scores)  # the newest day has no label yet
+    assert len(fitted) == 1
+    # Other training rows get a model of their own.
+    CJ.stress_classifier(spark, small_dir, table.withColumn("target", 1 - table.target))
+    assert len(fitted) == 2
