@@ -103,13 +103,15 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.split_counts(path, spark, FEATURE_SETS["semantic"])
 
 
-def _thresholded(model, t: DataFrame, feature_set: str) -> tuple[DataFrame, float | None]:
-    """Scores of the validation and test rows, and the threshold with the highest F1 on the validation rows."""
+def _thresholded(model, t: DataFrame, feature_set: str) -> tuple[DataFrame, float]:
+    """Scores of the validation and test rows, and the threshold with the highest F1 on the validation rows.
+
+    Validation rows in which no threshold finds a stress day tell nothing; the threshold is then 0.5."""
     scores = materialize(B.score_classifier(model, t.filter(F.col("split") != "train"), FEATURE_SETS[feature_set], keep=(*KEYS, "split", "target"))
                          .select(F.lit("experiment").alias("run_id"), F.lit(feature_set).alias("feature_set"), *KEYS, "split",
                                  F.col("target").alias("label"), F.col("probability").alias("score")))
     best = EV.best_f1_threshold(scores.filter(F.col("split") == "validation")).first()
-    return scores, best and best["threshold"]
+    return scores, best["threshold"] if best and best["f1"] > 0 else 0.5
 
 
 def stress_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:

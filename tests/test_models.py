@@ -225,3 +225,13 @@ def test_jobs_share_one_classifier(spark, small_dir, monkeypatch):
     # Other training rows get a model of their own.
     CJ.stress_classifier(spark, small_dir, table.withColumn("target", 1 - table.target))
     assert len(fitted) == 2
+
+
+def test_calm_validation_days_set_no_alarm_threshold(planted, monkeypatch):
+    monkeypatch.setitem(CJ.FEATURE_SETS, "base", FEATURES)
+    model = B.fit_stress_classifier(planted.filter("series_id = 'a'"), FEATURES, {"n_estimators": 3, "max_depth": 2}, partitions=1)
+    held = planted.filter("series_id = 'b'").selectExpr("*", "'validation' as split")
+    assert CJ._thresholded(model, held.filter("target = 0"), "base")[1] == 0.5
+    scores, threshold = CJ._thresholded(model, held, "base")
+    assert threshold == min(r.score for r in scores.collect() if r.score >= threshold)
+    assert {r.label for r in scores.collect() if r.score >= threshold} == {1}
