@@ -201,7 +201,7 @@ def test_balanced_rows_keep_all_features(spark, small_dir):
     assert rows.filter(" or ".join(f"`{c}` is null" for c in BASE_FEATURES)).count() == 0
 
 
-def test_jobs_share_one_classifier(spark, small_dir, monkeypatch):
+def test_jobs_share_one_classifier(spark, small_dir, tmp_path, monkeypatch):
     fitted, fit = [], B.fit_stress_classifier
 
     def counted(*args, **kwargs):
@@ -209,6 +209,7 @@ def test_jobs_share_one_classifier(spark, small_dir, monkeypatch):
         return fit(*args, **kwargs)
 
     monkeypatch.setattr(B, "fit_stress_classifier", counted)
+    monkeypatch.setattr(CJ, "checkpoint_root", lambda spark: str(tmp_path))  # no models of earlier runs
     monkeypatch.setattr(CJ, "xgb_params", lambda *args: {"n_estimators": 4, "max_depth": 3, "learning_rate": 0.3})
     table = CJ.split_table(spark, small_dir)
     scores = {(r.series_id, r.ts): r for r in CJ.score_classifier(spark, small_dir).collect()}
