@@ -60,7 +60,7 @@ def _draw(quota: np.ndarray, size: int, seed: int) -> np.ndarray:
             drawn += np.minimum(rng.multinomial(short, free / free.sum()), free)
         rows.append(drawn)
         left = left - drawn
-    return np.array(rows, np.int64).reshape(-1, len(quota))
+    return np.array(rows, np.int64).reshape(len(rows), len(quota))
 
 
 def _shard_draws(spark: SparkSession, quota: np.ndarray, shard_blocks: int, seed: int) -> DataFrame:
