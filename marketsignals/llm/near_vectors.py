@@ -111,8 +111,10 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, references:
     ``REFERENCES``), which are vectors of the table chosen by a hash, apart from each other.  Inverted
     lists bring together the vectors that share at least ``SHARED`` of them, and
     every such pair is verified by its cosine in double precision.  Links
-    between vectors that share fewer are missed: at most one in a hundred at a
-    cosine of 0.95 among 64 dimensions, and hardly any above 0.97.  A long list is compared block by block, in
+    between vectors that share fewer are missed.  For random vectors of 64
+    dimensions with a cosine of exactly 0.95, these are about 1 in 170 with 512
+    reference points, 1 in 60 with 2,048 and 1 in 23 with 8,192; more alike
+    vectors are missed less often.  A long list is compared block by block, in
     many tasks, and each task returns a row per vector, never pairs.
 
     Vectors that are null, empty or zero, or hold null or non-finite
