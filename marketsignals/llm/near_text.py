@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,12 @@ SIMILARITY = 0.8
 SKETCH_SIZE = 16
 #: Texts that share a value are compared pair by pair up to this number; beyond it, with hubs.
 LONG_LIST = 32
-#: The same for lists of rare shingles, in which only texts of different groups are compared.
-LONG_RARE_LIST = 128
 #: Long lists in which a text meets a hub: those of its smallest values.
 HUB_LISTS = 4
-#: A text's rarest shingles in long lists, and how many of them together make a list of its own.
-RARE = 8
-TOGETHER = 3
+#: 64-bit words of the parities that bound how far two sets differ.
+WORDS = 8
+#: Texts of a list of rare shingles that meet the others in one group.
+LIST_PART = 1000
 #: The share of common values in a sketch may fall short of the similarity by this much.  Of links at a similarity of
 #: 0.8, fewer than one in ten thousand fall further, and the full sets decide about all other pairs.
 ESTIMATE_SLACK = 0.45
@@ -80,19 +80,17 @@ def _pairs(met: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
-def _meet(entries: DataFrame, similarity: float, limit: int = LONG_LIST, apart: bool = False) -> DataFrame:
-    """Pairs of texts that share a value in a short list; with ``apart`` only those of different components."""
-    short = entries.where(F.col("length") <= limit)
-    others = short.select("value", *(F.col(c).alias(f"other_{c}") for c in ("n", *(["component_id"] if apart else []))),
-                          F.col("node").alias("other"))
-    met = short.join(others, "value").where("node < other")
-    return _pairs(met.where("component_id != other_component_id") if apart else met, similarity)
+def _meet(entries: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts that share a value in a short list."""
+    short = entries.where(F.col("length") <= LONG_LIST)
+    met = short.join(short.select("value", F.col("node").alias("other"), F.col("n").alias("other_n")), "value")
+    return _pairs(met.where("node < other"), similarity)
 
 
-def _meet_hubs(entries: DataFrame, similarity: float, rank: Column, limit: int = LONG_LIST) -> DataFrame:
+def _meet_hubs(entries: DataFrame, similarity: float, rank: Column) -> DataFrame:
     """Pairs of each text in a long list with the list's hubs: the highest by ``rank`` of its size class and the next ones."""
     chosen = F.slice(F.array_sort(F.collect_set("value")), 1, HUB_LISTS)
-    long = (entries.where(F.col("length") > limit)
+    long = (entries.where(F.col("length") > LONG_LIST)
             .withColumn("class", F.floor(F.log("n") / -float(np.log(similarity)))))
     members = (long.groupBy("node", "n", "class").agg(F.explode(chosen).alias("value"))
                .withColumn("class", F.explode(F.expr("array(class - 1, class, class + 1)"))))
@@ -109,21 +107,30 @@ def _estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataF
             .where(F.col("alike") >= similarity - ESTIMATE_SLACK).groupBy("a", "b").agg(F.max("alike").alias("alike")))
 
 
+def _parities(values: np.ndarray) -> np.ndarray:
+    """For each of 64 * ``WORDS`` classes of hashes, whether the set holds an odd number of them, as ``WORDS`` integers.
+
+    Two sets differ in at least as many hashes as their parities in bits."""
+    return np.packbits(np.bincount(values % (64 * WORDS), minlength=64 * WORDS) % 2 == 1).view(np.int64)
+
+
 def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Node and all shingles of the documents whose doc_id is in ``nodes``."""
+    """Node, all shingles, their parities and an id of the set for the documents whose doc_id is in ``nodes``."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
-            yield pa.record_batch({"node": batch.column(0), "shingles": _lists([v for _, v in _sets(batch.column(1), width)])})
+            found = list(_sets(batch.column(1), width))
+            yield pa.record_batch({"node": batch.column(0), "set_id": pa.array([set_id for set_id, _ in found], pa.string()),
+                                   "shingles": _lists([v for _, v in found]), "parities": _lists([_parities(v) for _, v in found])})
 
     # Stored, the ids have a size that Spark knows: if it is small, the texts are not shuffled.
     return (docs.join(materialize(nodes.toDF("doc_id")), "doc_id", "left_semi").select("doc_id", "text")
-            .mapInArrow(expand, "node long, shingles array<long>"))
+            .mapInArrow(expand, "node long, set_id string, shingles array<long>, parities array<long>"))
 
 
 def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that are alike on their full sets."""
-    sets = _whole_sets(docs, pairs.select("a").union(pairs.select("b")).distinct(), width)
+    sets = _whole_sets(docs, pairs.select("a").union(pairs.select("b")).distinct(), width).select("node", "shingles")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     joint = F.size("shingles_a") + F.size("shingles_b") - both
     return materialize(pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
@@ -140,32 +147,71 @@ def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return both.where("in_a != in_b").select("a", "b")
 
 
-def _rare_entries(entries: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
+def _closest_first(found: DataFrame, links: DataFrame | None, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``links`` and those among the pairs ``found`` (a, b, alike) that connect more texts.
+
+    Each text is compared with the one that seems most alike, then with those that are not connected to it yet."""
+    # A draw among equals keeps one text from being everyone's partner.
+    closest = F.max_by("other", F.struct("alike", F.xxhash64("node", "other")))
+    best = materialize(found.selectExpr("a as node", "b as other", "alike").union(found.selectExpr("b", "a", "alike"))
+                       .groupBy("node").agg(closest.alias("other"))
+                       .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    first = _links(best, docs, width, percent)
+    links = links.union(first) if links else first
+    rest = materialize(_between(found.join(best, ["a", "b"], "left_anti"), connected_components(links)))
+    return links.union(_links(rest, docs, width, percent))
+
+
+def _rare_entries(entries: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Lists by rare shingles, for texts that may be alike only by values in long lists.
 
     ``entries`` holds the long lists with each text's component.  A list whose
     texts are all connected has nothing more to find.  The shingles of the other
     texts are ordered from rare to common.  Of n shingles at most
     (1 - similarity) * n are missing in a text that is alike, so both have the
-    rarest one they share among their first (1 - similarity) * n + 1.  Where these
-    are common too, ``TOGETHER`` of the ``RARE`` rarest make a list."""
+    rarest one they share among their first (1 - similarity) * n + 1.  ``place``
+    is the number of rarer shingles in the text."""
     open_ = (entries.groupBy("value").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
              .where("low < high").select("value"))
     crowded = materialize(entries.join(open_, "value").groupBy("node", "n", "component_id").agg(F.count("*").alias("long"))
-                          .where(F.col("long") >= (similarity - ESTIMATE_SLACK) * F.least("n", F.lit(SKETCH_SIZE))).drop("long"))
-    values = materialize(_whole_sets(docs, crowded.select("node"), width).select("node", F.explode("shingles").alias("value")))
+                          .where(F.col("long") >= (percent / 100 - ESTIMATE_SLACK) * F.least("n", F.lit(SKETCH_SIZE)))
+                          .select("node", "component_id").distinct())
+    sets = materialize(_whole_sets(docs, crowded.select("node").distinct(), width).where("set_id is not null"))
+    values = sets.select("node", "set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
     lengths = values.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    first = F.slice(F.array_sort(F.collect_list(F.struct("length", "value"))), 1,
-                    F.floor((1 - similarity) * F.first("n") + 1e-6).cast("int") + 1)
-    rare = (values.join(lengths, "value").join(crowded, "node").groupBy("node", "n", "component_id").agg(first.alias("first"))
-            .withColumn("common", F.slice(F.filter("first", lambda e: e["length"] > LONG_RARE_LIST), 1, RARE)["value"]))
-    several = F.array(*[F.when(F.size("common") > max(places), F.xxhash64(*[F.get("common", F.lit(p)) for p in places]))
-                        for places in combinations(range(RARE), TOGETHER)])
-    keys = F.array_distinct(F.concat(F.col("first")["value"], F.filter(several, lambda key: key.isNotNull())))
-    keyed = materialize(rare.select("node", "n", "component_id", F.explode(keys).alias("value")))
-    lists = (keyed.groupBy("value").agg(F.count("*").alias("length"), F.min("component_id").alias("low"),
-                                        F.max("component_id").alias("high")).where("low < high").drop("low", "high"))
-    return materialize(keyed.join(lists, "value"))
+    # Shingles of one text only are the rarest; they come first and bring nothing together.
+    shared = (values.join(lengths, "value").groupBy("node", "set_id", "n")
+              .agg(F.array_sort(F.collect_set(F.struct("length", "value"))).alias("shared")))
+    first = (shared.select("node", "set_id", "n", F.size("shared").alias("m"), F.posexplode("shared").alias("at", "e"))
+             .select("node", "set_id", "n", (F.col("n") - F.col("m") + F.col("at")).alias("place"), "e.value")
+             .where((F.col("n") - F.col("place")) * 100 >= F.col("n") * percent))
+    keyed = materialize(first.join(crowded, "node"))
+    lists = (keyed.groupBy("value", "component_id").agg(F.count("*").alias("size"))
+             .groupBy("value").agg(F.sum("size").alias("length"), F.count("*").alias("components"),
+                                   F.max_by("component_id", F.struct("size", "component_id")).alias("main")).where("components > 1"))
+    parities = sets.select("node", "set_id", *[F.col("parities")[i].alias(f"p{i}") for i in range(WORDS)]).distinct()
+    return materialize(keyed.join(lists.drop("components"), "value").join(parities, ["node", "set_id"]).drop("set_id"))
+
+
+def _meet_apart(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components in the lists of ``_rare_entries`` that may be alike, with ``alike``.
+
+    Two bounds leave out only pairs that cannot be alike: by the shingles after
+    the rarest common one, and by the parities.  In each list, the texts outside
+    its largest component meet all others, a part of the list at a time."""
+    parts = F.ceil(F.col("length") / LIST_PART)
+    names = ["node", "n", "place", "component_id", *[f"p{i}" for i in range(WORDS)]]
+    outside = (rare.where("component_id != main").select("value", "main", *names, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
+    others = rare.select("value", F.pmod(F.xxhash64("node"), parts).alias("part"), *[F.col(c).alias(f"other_{c}") for c in names])
+    sizes = F.col("n") + F.col("other_n")
+    left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    differ = reduce(add, [F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"other_p{i}"))) for i in range(WORDS)])
+    return (outside.join(others, ["value", "part"])
+            .where((F.col("component_id") != F.col("other_component_id"))
+                   & ((F.col("other_component_id") == F.col("main")) | (F.col("node") < F.col("other_node")))
+                   & (left * (100 + percent) >= sizes * percent) & (differ * (100 + percent) <= sizes * (100 - percent)))
+            .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+            .agg(F.max(1 - differ / sizes).alias("alike")))
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = round(100 * SIMILARITY)) -> DataFrame:
@@ -186,10 +232,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = round(10
     A list of more than ``LONG_LIST`` texts is not paired up: its texts are
     compared with hubs, first with drawn ones, then with those that are most
     like others.  Texts that remain apart in such a list may still be alike by
-    what they share besides: they get lists for their rarest shingles, alone and
-    several together, taken from their full sets.  Only a link between texts
-    that share every such list with more than ``LONG_RARE_LIST`` others depends on
-    hubs.  The work so grows with the rows, not with the square of a group.
+    what they share besides: they get lists for their rarest shingles, taken from
+    their full sets, and in these every pair of texts that are not connected yet
+    is considered, however long the list.  Bounds on the common shingles leave
+    few of these pairs to compare on the full sets.
 
     A null text, or one without words, has no shingles and no links.  Rows with
     a null doc_id are dropped.  An empty table gives an empty table.  Repeated
@@ -213,21 +259,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = round(10
     more = _meet_hubs(long.join(central, "node", "left"), similarity, F.struct(F.coalesce("central", F.lit(0.0)), "node"))
     found = found.union(materialize(_estimated(more.join(found, ["a", "b"], "left_anti"), classes, similarity)))
 
-    # A draw among equals keeps one text from being everyone's partner.
-    closest = F.max_by("other", F.struct("alike", F.xxhash64("node", "other")))
-    best = (found.selectExpr("a as node", "b as other", "alike").union(found.selectExpr("b", "a", "alike"))
-            .groupBy("node").agg(closest.alias("other")).select(F.least("node", "other").alias("a"),
-                                                                F.greatest("node", "other").alias("b")).distinct())
-    links = _links(materialize(best), docs, width, percent)
-    rest = materialize(_between(found.join(best, ["a", "b"], "left_anti"), connected_components(links)))
-    links = links.union(_links(rest, docs, width, percent))
-
-    groups = connected_components(links)
-    rare = _rare_entries(_with_components(long, groups), docs, width, similarity)
-    apart = _meet(rare, similarity, LONG_RARE_LIST, apart=True).union(
-        _between(_meet_hubs(rare, similarity, F.xxhash64("value", "node"), LONG_RARE_LIST), groups)).distinct()
-    last = materialize(_estimated(apart, classes, similarity).select("a", "b"))
-    groups = connected_components(links.union(_links(last, docs, width, percent)))
+    links = _closest_first(found, None, docs, width, percent)
+    rare = _rare_entries(_with_components(long, connected_components(links)), docs, width, percent)
+    groups = connected_components(_closest_first(materialize(_meet_apart(rare, percent)), links, docs, width, percent))
     return (profiles.join(classes.select("set_id", "node"), "set_id", "left").join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "node", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

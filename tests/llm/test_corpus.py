@@ -80,6 +80,18 @@ def test_near_copies_within_a_template_family_are_found(spark):
     assert {r.doc_id: r.component_id for r in rows} == brute_components(texts, 3, 85)[0]
 
 
+def test_excerpts_of_one_text_are_linked_wherever_they_are_alike(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(100)]
+    # Every word is in most excerpts, and an excerpt is like only the few that leave out nearly the same words.
+    texts = {k: " ".join(w for w in base if w not in left_out) for k in range(600) for left_out in [set(rng.sample(base, 12))]}
+    rows = near_text.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), width=1,
+                                     percent=86).collect()
+    low, _ = brute_components(texts, 1, 86)
+    assert 20 < len(set(low.values())) < 580
+    assert {r.doc_id: r.component_id for r in rows} == low
+
+
 def test_pairs_at_the_limit_are_all_linked(spark):
     rows = []
     for k in range(0, 8000, 2):  # 80 shared words of 100
