@@ -125,11 +125,13 @@ def fit_stress_classifier(train: DataFrame, features: Sequence[str], params: dic
                           partitions: int | None = None) -> GBTClassificationModel:
     """Boosted trees for next-day stress, positives weighted by the class ratio.
 
-    ``partitions`` merges a small table's partitions before the fit, which runs
-    a job per tree level with one task per partition."""
+    ``partitions`` deals the rows out evenly to so many tasks before the fit,
+    which runs a job per tree level with a task for each; a small table needs one."""
     data = with_class_weight(train, label, keys) if weighted else train
     data = assemble(data.withColumn(label, F.col(label).cast("double")), features)
-    return gbt_for(params, label, "weight" if weighted else None).fit(data.coalesce(partitions) if partitions else data)
+    if partitions:
+        data = data.coalesce(1) if partitions == 1 else data.repartition(partitions)
+    return gbt_for(params, label, "weight" if weighted else None).fit(data)
 
 
 def score_classifier(model: GBTClassificationModel, df: DataFrame, features: Sequence[str],

@@ -18,8 +18,8 @@ from marketsignals.plans import features as FT
 from marketsignals.session import checkpoint_root, materialize, read_table, work_dir
 
 KEYS = ["series_id", "ts"]
-#: Partitions of the training table in a fit; a fit runs a job per tree level and round with a task for each.
-FIT_PARTITIONS = 1
+#: Training rows for each task of a fit; a fit runs a job per tree level and round, so small tables take one task.
+FIT_ROWS = 20_000
 FEATURE_SETS = {"base": FT.BASE_FEATURES, "semantic": FT.BASE_FEATURES + FT.SEMANTIC_FEATURES}
 PARAM_SET = {"base": "baseline", "semantic": "semantic"}
 
@@ -31,6 +31,11 @@ def split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(W.chronological_split(DJ.feature_table(spark, tables_dir)))
 
 
+def fit_partitions(spark: SparkSession, rows: int) -> int:
+    """Parts in which a fit reads ``rows`` training rows: no more than the cluster can read at once."""
+    return max(1, min(rows // FIT_ROWS, spark.sparkContext.defaultParallelism))
+
+
 def xgb_params(spark: SparkSession, tables_dir: str, feature_set: str) -> dict:
     row = (read_table(spark, tables_dir, "model_params")
            .filter((F.col("model") == "xgb") & (F.col("feature_set") == PARAM_SET[feature_set]))
@@ -56,7 +61,7 @@ def stress_classifier(spark: SparkSession, tables_dir: str, t: DataFrame, featur
     rows = train.select(F.count("*"), F.sum(F.xxhash64(*train.columns).cast("decimal(20,0)"))).first()
     return Ledger(spark, f"{checkpoint_root(spark)}/stress-classifiers").model(
         {"rows": [str(v) for v in rows], "features": features, "params": params}, GBTClassificationModel,
-        lambda: B.fit_stress_classifier(train, features, params, partitions=FIT_PARTITIONS))
+        lambda: B.fit_stress_classifier(train, features, params, partitions=fit_partitions(spark, rows[0])))
 
 
 def fit_stress_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,8 +76,8 @@ def tune_classifier(spark: SparkSession, tables_dir: str, n_iter: int = 25, ledg
 
     A search that is given the ``ledger`` folder of a stopped one goes on where that was."""
     t = split_table(spark, tables_dir)
-    return B.tune_classifier(t.filter(F.col("split") != "test"), FT.BASE_FEATURES, n_iter=n_iter, partitions=FIT_PARTITIONS,
-                             ledger=Ledger(spark, ledger) if ledger else None)[0]
+    return B.tune_classifier(t.filter(F.col("split") != "test"), FT.BASE_FEATURES, n_iter=n_iter,
+                             partitions=fit_partitions(spark, t.count()), ledger=Ledger(spark, ledger) if ledger else None)[0]
 
 
 def save_classifier(spark: SparkSession, path: str, params: DataFrame, models: dict, thresholds: dict) -> DataFrame:
@@ -150,7 +155,7 @@ def stress_experiment(spark: SparkSession, tables_dir: str, n_iter: int = 25, ou
     models, thresholds, scores, params = {}, {}, [], []
     for fs, features in FEATURE_SETS.items():
         trials, models[fs], best = B.tune_classifier(t.filter(F.col("split") == "train"), features, n_iter=n_iter,
-                                                       partitions=FIT_PARTITIONS, ledger=ledger)
+                                                       partitions=fit_partitions(spark, t.count()), ledger=ledger)
         trials.write.mode("overwrite").parquet(f"{out_dir}/trials/{fs}")
         found, thresholds[fs] = _thresholded(models[fs], t, fs)
         scores.append(found)

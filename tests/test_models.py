@@ -236,3 +236,8 @@ def test_calm_validation_days_set_no_alarm_threshold(planted, monkeypatch):
     scores, threshold = CJ._thresholded(model, held, "base")
     assert threshold == min(r.score for r in scores.collect() if r.score >= threshold)
     assert {r.label for r in scores.collect() if r.score >= threshold} == {1}
+
+
+def test_a_fit_of_many_rows_is_spread_over_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [classifier_jobs.fit_partitions(spark, n) for n in (0, 500, 40_000, 10 ** 9)] == [1, 1, min(2, cores), cores]
