@@ -1,5 +1,6 @@
 """Forecast-table operators, model bundle round trip and the snapshot stream."""
 
+from marketsignals.operators import windows as W
 import datetime as dt
 import os
 
@@ -159,3 +160,19 @@ def test_stored_networks_forecast_as_before(spark, small_dir, tmp_path):
     assert newest and len(found) > len(newest)
     for r in newest:
         assert close(found[f"{r.model}/{r.feature_set}", r.series_id, r.ts, r.horizon], r.yhat, 1e-6)
+
+
+def test_split_by_time_equals_the_split_by_position(spark):
+    rows = [(s, dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i)) for s, n in (("a", 1), ("b", 2), ("c", 7), ("d", 53)) for i in range(n)]
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp")
+    found = {(r.series_id, r.ts): r.split for r in W.split_by_time(df).collect()}
+    assert found == {(r.series_id, r.ts): r.split for r in W.chronological_split(df).collect()}
+    assert len(found) == len(rows)
+
+
+def test_forecasts_are_not_shuffled_to_be_scaled_back(spark):
+    pred = spark.createDataFrame([("a", 1, 2.0, 0.0), ("b", 1, 1.0, 1.0)], "series_id string, horizon int, y double, yhat double")
+    stats = spark.createDataFrame([("a", 1, 5.0, 2.0)], "series_id string, horizon int, mean double, std double")
+    found = FC.inverse_scale(pred, stats.groupBy("series_id", "horizon").agg(F.max("mean").alias("mean"), F.max("std").alias("std")))
+    assert [tuple(r) for r in found.collect()] == [("a", 1, 9.0, 5.0)]
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
