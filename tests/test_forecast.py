@@ -176,3 +176,10 @@ def test_forecasts_are_not_shuffled_to_be_scaled_back(spark):
     found = FC.inverse_scale(pred, stats.groupBy("series_id", "horizon").agg(F.max("mean").alias("mean"), F.max("std").alias("std")))
     assert [tuple(r) for r in found.collect()] == [("a", 1, 9.0, 5.0)]
     assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_windows_tell_what_was_last_seen(spark):
+    rows = [("a", dt.datetime(2024, 1, 1, h), "test", float(h)) for h in range(5)]
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp, split string, x double")
+    found = W.sequence_windows(df, ["x"], ["x"], 2, last={"seen_ts": "ts", "seen": "x"}).orderBy("ts").collect()
+    assert [(r.features[-1][0], r.seen, r.seen_ts) for r in found] == [(x, x, ts) for _, ts, _, x in rows[1:4]]
