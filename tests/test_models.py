@@ -240,4 +240,4 @@ def test_calm_validation_days_set_no_alarm_threshold(planted, monkeypatch):
 
 def test_a_fit_of_many_rows_is_spread_over_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert [classifier_jobs.fit_partitions(spark, n) for n in (0, 500, 40_000, 10 ** 9)] == [1, 1, min(2, cores), cores]
+    assert [CJ.fit_partitions(spark, n) for n in (0, 500, 40_000, 10 ** 9)] == [1, 1, min(2, cores), cores]
