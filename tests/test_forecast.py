@@ -59,6 +59,15 @@ def test_forecast_table_rows_and_split(spark):
     assert counts == {"train": int(0.85 * m), "validation": m - int(0.85 * m), "test": 104 - m}
 
 
+def test_wanted_columns_do_not_change_the_rows(spark):
+    snap = complete_snapshots(spark).withColumn("alt_std_12", F.when(F.minute("received_at") + F.hour("ts") != 10, F.col("alt_std_12")))
+    whole = FC.forecast_table(snap)
+    for columns in ([], ["log_total_cap", "target_1"]):
+        found = FC.forecast_table(snap, columns=columns)
+        assert found.columns == ["series_id", "ts", "split", *columns]
+        assert found.count() == whole.count() and found.exceptAll(whole.select(found.columns)).count() == 0
+
+
 def test_history_features_match_pandas(spark, odd_dir):
     mm = spark.read.parquet(f"{odd_dir}/market_metrics.parquet")
     snap = current_snapshots(mm)
