@@ -68,6 +68,25 @@ def test_wanted_columns_do_not_change_the_rows(spark):
         assert found.count() == whole.count() and found.exceptAll(whole.select(found.columns)).count() == 0
 
 
+def test_both_feature_sets_come_from_one_table(spark):
+    snap = complete_snapshots(spark, 160)
+    # The second series has no cap at all, so its indicators on caps have no median.
+    snap = snap.union(snap.withColumn("series_id", F.lit("b")).withColumn("altcoin_volume_24h", F.lit(0.0)).select(snap.columns))
+    rows = FC.complete_rows(snap, 5)
+    stats = FC.fit_scaling(W.split_by_time(rows.filter("trains")), 5)
+    for semantic in (False, True):
+        features = FC.feature_names(semantic)
+        for horizon, found in ((0, rows), (5, rows.filter("trains"))):
+            want = FC.feature_rows(snap, semantic, horizon)
+            found = FC.of_feature_set(found, semantic).select(want.columns)
+            assert found.count() == want.count() > 0 and found.exceptAll(want).count() == 0
+        _, *apart = FC.scaled_training_table(snap, semantic, 5)
+        for one, other in zip(stats[semantic], apart):
+            one, other = ({(r.series_id, r.column): (r.center, r.scale) for r in t.collect()} for t in (one, other))
+            assert one.keys() == other.keys() and len(one) >= len(features[:5])
+            assert all(close(a, b, 1e-9) for k in one for a, b in zip(one[k], other[k]))
+
+
 def test_history_features_match_pandas(spark, odd_dir):
     mm = spark.read.parquet(f"{odd_dir}/market_metrics.parquet")
     snap = current_snapshots(mm)
