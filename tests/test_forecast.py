@@ -211,3 +211,15 @@ def test_windows_tell_what_was_last_seen(spark):
     df = spark.createDataFrame(rows, "series_id string, ts timestamp, split string, x double")
     found = W.sequence_windows(df, ["x"], ["x"], 2, last={"seen_ts": "ts", "seen": "x"}).orderBy("ts").collect()
     assert [(r.features[-1][0], r.seen, r.seen_ts) for r in found] == [(x, x, ts) for _, ts, _, x in rows[1:4]]
+
+
+def test_windows_reach_over_blocks_and_shuffle_rows_once(spark):
+    # Days of one row, of many rows, and with gaps between them.
+    hours = [0, 24, 25, 26, 27, 28, 29, 48, 72, 73, 240, 264, 288, 289, 290, 291, 292, 293, 294, 312]
+    rows = [("a", dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), "test", float(i)) for i, h in enumerate(hours)]
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp, split string, x double")
+    for length, block_rows in ((1, 1), (3, 2), (4, 5), (9, 3), (5, 100)):
+        found = W.sequence_windows(df, ["x"], ["x"], length, block_rows=block_rows)
+        assert sorted((r.targets[0], [x for x, in r.features]) for r in found.collect()) == [
+            (float(i), [float(k) for k in range(i - length, i)]) for i in range(length, len(rows))]
+        assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
