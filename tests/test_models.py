@@ -1,6 +1,7 @@
 """Classifier, oversampling, stored bundles and recurrent networks."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -241,3 +242,20 @@ def test_calm_validation_days_set_no_alarm_threshold(planted, monkeypatch):
 def test_a_fit_of_many_rows_is_spread_over_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [CJ.fit_partitions(spark, n) for n in (0, 500, 40_000, 10 ** 9)] == [1, 1, min(2, cores), cores]
+
+
+@pytest.mark.parametrize("kind,blocks", [("lstm", 4), ("gru", 3)])
+def test_memory_of_a_network_does_not_grow_with_the_steps(kind, blocks):
+    units = 16
+    shapes = {"w1": (1, blocks * units), "w2": (units, blocks * units), "w3": (units, 5), "b3": (5,), "w4": (5, 48), "b4": (48,)}
+    shapes |= {f"{name}{i}": (units if name == "u" else 1, blocks * units) for name in "ubd" for i in (1, 2)}
+    network = {k: np.ones(v).ravel().tolist() for k, v in shapes.items()} | {
+        "model": kind, "n_features": 1, "n_units_1": units, "n_units_2": units}
+    predict, peaks = network_function(network)(), []
+    for steps in (10, 200):
+        x = np.ones((64, steps, 1))
+        tracemalloc.start()
+        predict(x)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
