@@ -223,3 +223,17 @@ def test_windows_reach_over_blocks_and_shuffle_rows_once(spark):
         assert sorted((r.targets[0], [x for x, in r.features]) for r in found.collect()) == [
             (float(i), [float(k) for k in range(i - length, i)]) for i in range(length, len(rows))]
         assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_windows_of_few_small_rows_are_dealt_to_all_cores(spark):
+    rows = [(f"s{i}", dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), "test", float(h)) for i in range(60) for h in range(4)]
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp, split string, x double")
+    tasks = W.sequence_windows(df, ["x"], ["x"], 2).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks >= spark.sparkContext.defaultParallelism
+
+
+def test_reloaded_forecasters_read_the_snapshots_once(spark, small_dir, monkeypatch):
+    calls, complete_rows = [], FJ.FC.complete_rows
+    monkeypatch.setattr(FJ.FC, "complete_rows", lambda *args: calls.append(args) or complete_rows(*args))
+    assert FJ.load_model_bundle(spark, small_dir).columns == ["model", "series_id", "ts", "horizon", "yhat"]
+    assert len(calls) == 1
