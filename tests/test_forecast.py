@@ -232,8 +232,15 @@ def test_windows_of_few_small_rows_are_dealt_to_all_cores(spark):
     assert tasks >= spark.sparkContext.defaultParallelism
 
 
-def test_reloaded_forecasters_read_the_snapshots_once(spark, small_dir, monkeypatch):
-    calls, complete_rows = [], FJ.FC.complete_rows
-    monkeypatch.setattr(FJ.FC, "complete_rows", lambda *args: calls.append(args) or complete_rows(*args))
-    assert FJ.load_model_bundle(spark, small_dir).columns == ["model", "series_id", "ts", "horizon", "yhat"]
+def test_reloaded_forecasters_read_the_snapshots_once(spark, tmp_path, monkeypatch):
+    calls, complete_rows = [], FC.complete_rows
+    monkeypatch.setattr(FC, "complete_rows", lambda *args: calls.append(args) or complete_rows(*args))
+    complete_snapshots(spark).write.parquet(str(tmp_path / "market_metrics.parquet"))
+    spark.createDataFrame([("baseline", "gru", (2, 0.1))], "feature_set string, model string, params struct<sequence_length:int,learning_rate:double>"
+                          ).write.parquet(str(tmp_path / "model_params.parquet"))
+    n = len(FC.BASE_FEATURES)
+    weights = {"w1": 3 * n, "u1": 3, "b1": 3, "d1": 3, "w2": 3, "u2": 3, "b2": 3, "d2": 3, "w3": 1, "b3": 1, "w4": 48, "b4": 48}
+    network = {"network_id": 1, "feature_set": "baseline", "model": "gru", "sequence_length": 2, "n_features": n, "n_units_1": 1, "n_units_2": 1}
+    spark.createDataFrame([network | {k: [0.1] * v for k, v in weights.items()}]).write.parquet(str(tmp_path / "sequence_networks.parquet"))
+    assert FJ.load_model_bundle(spark, str(tmp_path)).count() == (200 - 48 - 2) * 48
     assert len(calls) == 1
