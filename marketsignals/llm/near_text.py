@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import add
 
@@ -27,6 +27,8 @@ HUB_LISTS = 4
 WORDS = 8
 #: Texts of a list of rare shingles that meet the others in one group.
 LIST_PART = 1000
+#: Texts of a list of rare shingles that are drawn to meet each other before all that are still apart do.
+DRAWN_PART = 16
 #: The share of common values in a sketch may fall short of the similarity by this much.  Of links at a similarity of
 #: 0.8, fewer than one in ten thousand fall further, and the full sets decide about all other pairs.
 ESTIMATE_SLACK = 0.45
@@ -128,9 +130,9 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             .mapInArrow(expand, "node long, set_id string, shingles array<long>, parities array<long>"))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs that are alike on their full sets."""
-    sets = _whole_sets(docs, pairs.select("a").union(pairs.select("b")).distinct(), width).select("node", "shingles")
+def _links(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs that are alike on their full sets, which ``sets_of`` gives for a table of nodes."""
+    sets = sets_of(pairs.select("a").union(pairs.select("b")).distinct()).select("node", "shingles")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     joint = F.size("shingles_a") + F.size("shingles_b") - both
     return materialize(pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
@@ -147,7 +149,7 @@ def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return both.where("in_a != in_b").select("a", "b")
 
 
-def _closest_first(found: DataFrame, links: DataFrame | None, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _closest_first(found: DataFrame, links: DataFrame | None, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``links`` and those among the pairs ``found`` (a, b, alike) that connect more texts.
 
     Each text is compared with the one that seems most alike, then with those that are not connected to it yet."""
@@ -156,36 +158,44 @@ def _closest_first(found: DataFrame, links: DataFrame | None, docs: DataFrame, w
     best = materialize(found.selectExpr("a as node", "b as other", "alike").union(found.selectExpr("b", "a", "alike"))
                        .groupBy("node").agg(closest.alias("other"))
                        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    first = _links(best, docs, width, percent)
+    first = _links(best, sets_of, percent)
     links = links.union(first) if links else first
     rest = materialize(_between(found.join(best, ["a", "b"], "left_anti"), connected_components(links)))
-    return links.union(_links(rest, docs, width, percent))
+    return links.union(_links(rest, sets_of, percent))
 
 
-def _rare_entries(entries: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Lists by rare shingles, for texts that may be alike only by values in long lists.
+def _crowded_sets(entries: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Full sets of the texts that may be alike only by values in long lists.
 
     ``entries`` holds the long lists with each text's component.  A list whose
-    texts are all connected has nothing more to find.  The shingles of the other
-    texts are ordered from rare to common.  Of n shingles at most
-    (1 - similarity) * n are missing in a text that is alike, so both have the
-    rarest one they share among their first (1 - similarity) * n + 1.  ``place``
-    is the number of rarer shingles in the text."""
+    texts are all connected has nothing more to find."""
     open_ = (entries.groupBy("value").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
              .where("low < high").select("value"))
-    crowded = materialize(entries.join(open_, "value").groupBy("node", "n", "component_id").agg(F.count("*").alias("long"))
-                          .where(F.col("long") >= (percent / 100 - ESTIMATE_SLACK) * F.least("n", F.lit(SKETCH_SIZE)))
-                          .select("node", "component_id").distinct())
-    sets = materialize(_whole_sets(docs, crowded.select("node").distinct(), width).where("set_id is not null"))
+    crowded = (entries.join(open_, "value").groupBy("node", "n").agg(F.count("*").alias("long"))
+               .where(F.col("long") >= (percent / 100 - ESTIMATE_SLACK) * F.least("n", F.lit(SKETCH_SIZE))))
+    return materialize(_whole_sets(docs, crowded.select("node").distinct(), width).where("set_id is not null"))
+
+
+def _rare_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """Lists by rare shingles.
+
+    The shingles of the texts are ordered from rare to common.  Of n shingles at
+    most (1 - similarity) * n are missing in a text that is alike, so both have
+    the rarest one they share among their first (1 - similarity) * n + 1.
+    ``place`` is the number of rarer shingles in the text."""
     values = sets.select("node", "set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
     lengths = values.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     # Shingles of one text only are the rarest; they come first and bring nothing together.
     shared = (values.join(lengths, "value").groupBy("node", "set_id", "n")
               .agg(F.array_sort(F.collect_set(F.struct("length", "value"))).alias("shared")))
     first = (shared.select("node", "set_id", "n", F.size("shared").alias("m"), F.posexplode("shared").alias("at", "e"))
-             .select("node", "set_id", "n", (F.col("n") - F.col("m") + F.col("at")).alias("place"), "e.value")
-             .where((F.col("n") - F.col("place")) * 100 >= F.col("n") * percent))
-    keyed = materialize(first.join(crowded, "node"))
+             .select("node", "set_id", "n", (F.col("n") - F.col("m") + F.col("at")).alias("place"), "e.value"))
+    return materialize(first.where((F.col("n") - F.col("place")) * 100 >= F.col("n") * percent))
+
+
+def _apart(rare: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists of ``_rare_entries`` whose texts are not all connected, with components, the largest one and parities."""
+    keyed = _with_components(rare, groups)
     lists = (keyed.groupBy("value", "component_id").agg(F.count("*").alias("size"))
              .groupBy("value").agg(F.sum("size").alias("length"), F.count("*").alias("components"),
                                    F.max_by("component_id", F.struct("size", "component_id")).alias("main")).where("components > 1"))
@@ -193,25 +203,29 @@ def _rare_entries(entries: DataFrame, docs: DataFrame, width: int, percent: int)
     return materialize(keyed.join(lists.drop("components"), "value").join(parities, ["node", "set_id"]).drop("set_id"))
 
 
-def _meet_apart(rare: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components in the lists of ``_rare_entries`` that may be alike, with ``alike``.
+def _meet_apart(apart: DataFrame, percent: int, drawn: bool = False) -> DataFrame:
+    """All pairs of different components in the lists of ``_apart`` that may be alike, with ``alike``.
 
     Two bounds leave out only pairs that cannot be alike: by the shingles after
     the rarest common one, and by the parities.  In each list, the texts outside
-    its largest component meet all others, a part of the list at a time."""
-    parts = F.ceil(F.col("length") / LIST_PART)
+    its largest component meet all others, a part of the list at a time.  If
+    ``drawn``, they meet only those of their own small part, so that the pairs
+    grow with the texts and not with the square of a list."""
+    parts = F.ceil(F.col("length") / (DRAWN_PART if drawn else LIST_PART))
+    own = F.pmod(F.xxhash64("value", "node"), parts)
     names = ["node", "n", "place", "component_id", *[f"p{i}" for i in range(WORDS)]]
-    outside = (rare.where("component_id != main").select("value", "main", *names, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
-    others = rare.select("value", F.pmod(F.xxhash64("node"), parts).alias("part"), *[F.col(c).alias(f"other_{c}") for c in names])
+    outside = apart.where("component_id != main").select(
+        "value", "main", *names, (own if drawn else F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).alias("part"))
+    others = apart.select("value", own.alias("part"), *[F.col(c).alias(f"other_{c}") for c in names])
     sizes = F.col("n") + F.col("other_n")
     left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
     differ = reduce(add, [F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"other_p{i}"))) for i in range(WORDS)])
-    return (outside.join(others, ["value", "part"])
-            .where((F.col("component_id") != F.col("other_component_id"))
-                   & ((F.col("other_component_id") == F.col("main")) | (F.col("node") < F.col("other_node")))
-                   & (left * (100 + percent) >= sizes * percent) & (differ * (100 + percent) <= sizes * (100 - percent)))
-            .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-            .agg(F.max(1 - differ / sizes).alias("alike")))
+    return materialize(outside.join(others, ["value", "part"])
+                       .where((F.col("component_id") != F.col("other_component_id"))
+                              & ((F.col("other_component_id") == F.col("main")) | (F.col("node") < F.col("other_node")))
+                              & (left * (100 + percent) >= sizes * percent) & (differ * (100 + percent) <= sizes * (100 - percent)))
+                       .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+                       .agg(F.max(1 - differ / sizes).alias("alike")))
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = round(100 * SIMILARITY)) -> DataFrame:
@@ -233,9 +247,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = round(10
     compared with hubs, first with drawn ones, then with those that are most
     like others.  Texts that remain apart in such a list may still be alike by
     what they share besides: they get lists for their rarest shingles, taken from
-    their full sets, and in these every pair of texts that are not connected yet
-    is considered, however long the list.  Bounds on the common shingles leave
-    few of these pairs to compare on the full sets.
+    their full sets.  There each text first meets a few drawn ones, which
+    connects most groups.  Then every pair of texts that are not connected yet is
+    considered, however long the list.  Bounds on the common shingles leave few of
+    these pairs to compare on the full sets.
 
     A null text, or one without words, has no shingles and no links.  Rows with
     a null doc_id are dropped.  An empty table gives an empty table.  Repeated
@@ -259,9 +274,16 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = round(10
     more = _meet_hubs(long.join(central, "node", "left"), similarity, F.struct(F.coalesce("central", F.lit(0.0)), "node"))
     found = found.union(materialize(_estimated(more.join(found, ["a", "b"], "left_anti"), classes, similarity)))
 
-    links = _closest_first(found, None, docs, width, percent)
-    rare = _rare_entries(_with_components(long, connected_components(links)), docs, width, percent)
-    groups = connected_components(_closest_first(materialize(_meet_apart(rare, percent)), links, docs, width, percent))
+    links = _closest_first(found, None, lambda nodes: _whole_sets(docs, nodes, width), percent)
+    groups = connected_components(links)
+    sets = _crowded_sets(_with_components(long, groups), docs, width, percent)
+    rare = _rare_entries(sets, percent)
+    for drawn in (True, False):
+        apart = _apart(rare, sets, groups)
+        if apart.isEmpty():
+            break
+        links = _closest_first(_meet_apart(apart, percent, drawn), links, lambda _: sets, percent)
+        groups = connected_components(links)
     return (profiles.join(classes.select("set_id", "node"), "set_id", "left").join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "node", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -92,6 +92,28 @@ def test_excerpts_of_one_text_are_linked_wherever_they_are_alike(spark):
     assert {r.doc_id: r.component_id for r in rows} == low
 
 
+def test_pairs_considered_grow_with_the_texts_of_a_large_group(spark, monkeypatch):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for k in range(800):  # each is like about one in sixteen of the others, and all are connected
+        text = list(base)
+        for i in rng.sample(range(200), 9):
+            text[i] = f"own{k}x{i}"
+        rows.append((k, " ".join(text)))
+    meet, considered = near_text._meet_apart, []
+
+    def counted(*args):
+        pairs = meet(*args)
+        considered.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_text, "_meet_apart", counted)
+    found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=85)
+    assert found.where("component_id = 0").count() == len(rows)
+    assert 0 < sum(considered) < 60 * len(rows)
+
+
 def test_pairs_at_the_limit_are_all_linked(spark):
     rows = []
     for k in range(0, 8000, 2):  # 80 shared words of 100
